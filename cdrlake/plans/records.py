@@ -9,7 +9,7 @@ from cdrlake.sources.landing_log import read_tariff, records_from_dir
 
 # DuckDB statement of the record frame: latest delivery per station file name,
 # one row per non-empty line, fields split at commas, time from the file name.
-RECORDS_SQL = r"""
+RECORDS_TEMPLATE = r"""
 SELECT
   src_file, line_no,
   nullif(f[1], '') AS call_id,
@@ -42,11 +42,20 @@ FROM (
         PARTITION BY file_name ORDER BY landed_at DESC, delivery_id DESC) AS rn
       FROM landed_files
       WHERE starts_with(file_name, 'Telecom-') AND ends_with(file_name, '.csv')
+        AND {landed_filter}
     ) WHERE rn = 1)
 )
 """
 
 
+def records_sql(landed_filter: str = "TRUE") -> str:
+    """The record frame in DuckDB, over deliveries passing ``landed_filter``."""
+    return RECORDS_TEMPLATE.replace("{landed_filter}", landed_filter)
+
+
+RECORDS_SQL = records_sql()
+
+
 def with_records(query: str) -> str:
     """Prefix a DuckDB query with the ``records`` CTE."""
     return f"WITH records AS ({RECORDS_SQL})\n{query}"
