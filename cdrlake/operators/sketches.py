@@ -1,8 +1,10 @@
 """Approximate answers with stated error: distinct counts, quantiles, heavy
 hitters and sampled totals.
 
-* Distinct counts use HyperLogLog++ (``approx_count_distinct``); registers
-  merge in the partial aggregation, so each group costs a fixed few KB.
+* Distinct counts use the DataSketches HLL aggregate (``hll_sketch_agg``):
+  exact list/set modes for small groups, at most ``2^lgK`` one-byte
+  registers for large ones, merged in the partial aggregation. Sketches can
+  also be kept and unioned later for roll-ups.
 * Quantiles use ``percentile_approx`` (Greenwald-Khanna summaries merged per
   group); its rank error is ``1 / accuracy`` of the group size.
 * Heavy hitters use a Misra-Gries summary per partition (``mapInPandas``,
@@ -25,18 +27,19 @@ from cdrlake.functions.periods import month_label
 from cdrlake.session import checkpoint_dir
 
 
-def _rsd_for(max_rel_error: float) -> float:
-    # Five standard errors inside the stated bound.
-    return max(max_rel_error / 5.0, 0.004)
+def lg_k_for(max_rel_error: float) -> int:
+    """Smallest HLL size whose standard error (1.04 / sqrt(2^lgK)) is a fifth of the bound."""
+    needed = (1.04 * 5.0 / max_rel_error) ** 2
+    return min(max(math.ceil(math.log2(needed)), 4), 21)
 
 
 def approx_distinct_by(cdr: DataFrame, keys: list[str], value: str,
                        max_rel_error: float) -> DataFrame:
     """Exact record count and estimated distinct non-NULL ``value`` per group."""
+    sketch = F.hll_sketch_agg(value, lg_k_for(max_rel_error))
     return cdr.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_records"),
-        F.approx_count_distinct(value, _rsd_for(max_rel_error)).cast("double")
-        .alias("n_callers_est"))
+        F.hll_sketch_estimate(sketch).cast("double").alias("n_callers_est"))
 
 
 def dated(cdr: DataFrame) -> DataFrame:
