@@ -75,12 +75,23 @@ def superseded_deliveries(landed: DataFrame) -> DataFrame:
 
 
 def loaded_lines(landed: DataFrame, lines: DataFrame,
-                 landed_before: dt.datetime | None = None) -> DataFrame:
+                 landed_before: dt.datetime | None = None, complete: bool = True) -> DataFrame:
     """Lines (empty ones included) of the loaded deliveries.
 
     With ``landed_before``, the raw store is taken as it stood at that moment:
     only deliveries that had landed count, and the latest of those wins.
+
+    ``complete`` states that ``landed`` lists every delivery present in
+    ``lines`` (true for the log as stored). Then only the superseded
+    deliveries are removed, an anti-join against the small side. Pass
+    ``complete=False`` for a filtered delivery list: lines are then kept by a
+    semi-join with the loaded deliveries themselves.
     """
+    if not complete:
+        source = landed if landed_before is None else landed.where(
+            F.col("landed_at") < F.lit(landed_before))
+        return lines.join(loaded_deliveries(source).select("delivery_id"), "delivery_id",
+                          "left_semi")
     excluded = superseded_deliveries(
         landed if landed_before is None
         else landed.where(F.col("landed_at") < F.lit(landed_before)))
@@ -104,9 +115,9 @@ def parse_records(lines: DataFrame) -> DataFrame:
 
 
 def cdr_records(landed: DataFrame, lines: DataFrame,
-                landed_before: dt.datetime | None = None) -> DataFrame:
+                landed_before: dt.datetime | None = None, complete: bool = True) -> DataFrame:
     """The canonical record frame of the raw store (see ``schema.RECORD_SCHEMA``)."""
-    return parse_records(loaded_lines(landed, lines, landed_before))
+    return parse_records(loaded_lines(landed, lines, landed_before, complete))
 
 
 def records_from_dir(spark: SparkSession, data_dir: str,
