@@ -20,7 +20,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdrlake.session import checkpoint_dir
+from cdrlake.session import checkpoint_dir, partitioned_checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -36,8 +36,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
         edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
     mins = sym.groupBy("u").agg(F.min("v").alias("mv")).select(
         "u", F.least("u", "mv").alias("m"))
-    out = sym.join(mins, "u").where(F.col("v") > F.col("u")).select("v", "m")
-    return _normalized(out, "v", "m")
+    out = sym.join(mins, "u").where(F.col("v") > F.col("u"))
+    # v > u >= m, so no self-links; repeats are removed after the small star.
+    return out.select(F.col("m").alias("a"), F.col("v").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -50,11 +51,17 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every edge joins a root (no smaller neighbour) to a leaf with one root."""
-    inner = edges.alias("x").join(edges.alias("y"), F.col("x.a") == F.col("y.b"), "left_semi")
-    if not inner.isEmpty():
-        return False
-    return edges.groupBy("b").count().where(F.col("count") > 1).isEmpty()
+    """True when every edge joins a root (no smaller neighbour) to a leaf with one root.
+
+    One aggregation: per vertex, how often it is the smaller end (a) and the
+    larger end (b) of an edge. A star forest has no vertex on both sides and
+    no vertex that is the larger end twice.
+    """
+    ends = (edges.select(F.col("a").alias("x"), F.lit(1).alias("as_a"), F.lit(0).alias("as_b"))
+            .unionByName(edges.select(F.col("b").alias("x"), F.lit(0).alias("as_a"),
+                                      F.lit(1).alias("as_b"))))
+    per_vertex = ends.groupBy("x").agg(F.sum("as_a").alias("na"), F.sum("as_b").alias("nb"))
+    return per_vertex.where(((F.col("na") > 0) & (F.col("nb") > 0)) | (F.col("nb") > 1)).isEmpty()
 
 
 def connected_components(pairs: DataFrame, src: str, dst: str,
@@ -66,9 +73,10 @@ def connected_components(pairs: DataFrame, src: str, dst: str,
     """
     spark = pairs.sparkSession
     checkpoint_dir(spark)
-    vertices = (pairs.select(F.col(src).alias("vertex"))
-                .unionByName(pairs.select(F.col(dst).alias("vertex"))).distinct())
-    edges = _normalized(pairs, src, dst).checkpoint()
+    pairs = pairs.select(F.col(src).alias("s"), F.col(dst).alias("d")).checkpoint()
+    vertices = (pairs.select(F.col("s").alias("vertex"))
+                .unionByName(pairs.select(F.col("d").alias("vertex"))).distinct())
+    edges = _normalized(pairs, "s", "d").checkpoint()
     for round_no in range(1, max_rounds + 1):
         edges = _small_star(_large_star(edges)).checkpoint()
         if _is_star_forest(edges):
@@ -88,45 +96,59 @@ def with_component_size(labels: DataFrame) -> DataFrame:
 
 
 def pagerank(pairs: DataFrame, src: str, dst: str, damping: float = 0.85,
-             tol: float = 1e-7, max_iter: int = 500) -> DataFrame:
+             tol: float = 1e-5, max_iter: int = 500) -> DataFrame:
     """PageRank of a weighted directed graph given one row per (src, dst) event.
 
     Weights count events per ordered pair (self-links dropped). Vertices with
     no out-links spread their rank evenly over all vertices. Iterates until
-    the largest relative change of any rank is below ``tol``.
+    the largest relative change of any rank is below ``tol``; the remaining
+    error is then about ``tol * damping / (1 - damping)``.
+
+    The transition table and the rank table are hash-partitioned by source
+    vertex into the same number of partitions and checkpointed, which keeps
+    that partitioning: each iteration joins them without moving the edges,
+    and only the per-target contributions (combined map-side) are shuffled.
     """
     spark = pairs.sparkSession
     checkpoint_dir(spark)
-    vertices = (pairs.select(F.col(src).alias("vertex"))
-                .unionByName(pairs.select(F.col(dst).alias("vertex"))).distinct())
-    weights = (pairs.where(F.col(src) != F.col(dst))
-               .groupBy(F.col(src).alias("u"), F.col(dst).alias("v"))
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pairs = pairs.select(F.col(src).alias("s"), F.col(dst).alias("d")).checkpoint()
+    vertices = (pairs.select(F.col("s").alias("vertex"))
+                .unionByName(pairs.select(F.col("d").alias("vertex"))).distinct())
+    weights = (pairs.where(F.col("s") != F.col("d"))
+               .groupBy(F.col("s").alias("u"), F.col("d").alias("v"))
                .agg(F.count(F.lit(1)).alias("w")))
     out_weight = weights.groupBy("u").agg(F.sum("w").alias("wu"))
     transitions = (weights.join(out_weight, "u")
-                   .select("u", "v", (F.col("w") / F.col("wu")).alias("p")).checkpoint())
-    n = vertices.count()
-    if n == 0:
-        return vertices.select("vertex", F.lit(0.0).alias("rank"))
+                   .select("u", "v", (F.col("w") / F.col("wu")).alias("p")))
+    transitions = partitioned_checkpoint(transitions, n_parts, "u")
     rank = (vertices.join(out_weight.select(F.col("u").alias("vertex"), F.lit(False).alias("x")),
                           "vertex", "left")
-            .select("vertex", F.col("x").isNull().alias("dangling"),
-                    F.lit(1.0 / n).alias("rank")).checkpoint())
+            .select("vertex", F.col("x").isNull().alias("dangling")))
+    rank = partitioned_checkpoint(rank, n_parts, "vertex")
+    n = rank.count()
+    if n == 0:
+        return rank.select("vertex", F.lit(0.0).alias("rank"))
+    rank = rank.withColumn("rank", F.lit(1.0 / n))
     dangling_mass = rank.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0
     base = (1.0 - damping) / n
+    change = float("inf")
     for it in range(1, max_iter + 1):
         contrib = (transitions.join(rank.select(F.col("vertex").alias("u"), "rank"), "u")
                    .groupBy(F.col("v").alias("vertex"))
                    .agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
         new_rank = F.lit(base) + F.lit(damping) * (
             F.coalesce(F.col("c"), F.lit(0.0)) + F.lit(dangling_mass / n))
-        rank = (rank.join(contrib, "vertex", "left")
-                .select("vertex", "dangling", new_rank.alias("rank"),
-                        F.col("rank").alias("old")).checkpoint())
-        stats = rank.agg(F.sum(F.when(F.col("dangling"), F.col("rank"))),
-                         F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old"))).first()
+        step = partitioned_checkpoint(
+            rank.join(contrib, "vertex", "left")
+            .select("vertex", "dangling", new_rank.alias("rank"),
+                    (F.abs(new_rank - F.col("rank")) / F.col("rank")).alias("change")),
+            n_parts, "vertex")
+        stats = step.agg(F.sum(F.when(F.col("dangling"), F.col("rank"))),
+                         F.max("change")).first()
         dangling_mass, change = stats[0] or 0.0, stats[1] or 0.0
-        rank = rank.drop("old")
+        rank = step.drop("change")
+        log.debug("pagerank iteration %d: largest relative change %.3g", it, change)
         if change < tol:
             log.info("pagerank converged after %d iterations", it)
             break

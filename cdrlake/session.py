@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed around. Adaptive execution re-plans joins
 # from runtime sizes (broadcasting only what turned out small), coalesces
@@ -66,3 +66,23 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the session's warehouse for a job's own tables."""
     root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     return f"{root}/cdrlake_work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def partitioned_checkpoint(df: DataFrame, n_parts: int, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` and checkpoint it, keeping that partitioning.
+
+    A checkpoint remembers its output partitioning only when the plan is
+    fixed before it runs, so adaptive execution is paused for this one
+    action. Later joins on ``keys`` with another frame partitioned the same
+    way then need no shuffle. Other threads sharing the session see the
+    setting change for the duration of the call.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        return df.repartition(n_parts, *keys).checkpoint()
+    finally:
+        spark.conf.set(key, before)
