@@ -7,8 +7,9 @@ appended by the upload agent in arrival order; station CSV folders can be
 turned into the same rows with ``feed.station_file_stream``.
 
 Every job runs ``foreachBatch``: the batch's deliveries are appended to the
-raw store (one folder per batch id) and each report's state is advanced by a
-signed delta (+ new content, - content a re-sent file replaces) into a new
-version folder named by the batch id. Re-running a batch after a failure
-rewrites the same folders, so results are exactly-once across restarts.
+raw store (folders by file date and batch id) and each report gets a signed
+delta (+ new content, - content a re-sent file replaces) written under the
+batch id, folded into snapshots now and then. Re-running a batch after a
+failure rewrites the same folders, so results are exactly-once across
+restarts, and a batch's cost follows its own size rather than the history.
 """

@@ -13,6 +13,7 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cdrlake.functions.names import file_time_columns, is_station_file
@@ -21,7 +22,7 @@ from cdrlake.operators.topk import check_k, top_k
 from cdrlake.schema import CDR_LINES_SCHEMA, LANDED_FILES_SCHEMA
 from cdrlake.sources.landing_log import loaded_deliveries, parse_records
 from cdrlake.streaming.feed import feed_stream
-from cdrlake.streaming.state import VersionedTable, numbered_children
+from cdrlake.streaming.state import DeltaLogTable, numbered_children
 
 DELIVERY_COLUMNS = ["delivery_id", "file_name", "landed_at", "line_end"]
 
@@ -44,7 +45,13 @@ class Batch:
 
 @dataclass
 class RawStore:
-    """Loaded deliveries and their lines, one partition folder per batch."""
+    """Loaded deliveries and their lines, partitioned by file date and batch.
+
+    A re-sent file keeps its name and therefore its date, so the content it
+    replaces is found by reading only the batch's dates. Each batch writes
+    its own (date, batch) folders with dynamic overwrite, so a replay
+    rewrites exactly what it wrote before.
+    """
     root: str
 
     @property
@@ -55,25 +62,39 @@ class RawStore:
     def lines_path(self) -> str:
         return f"{self.root.rstrip('/')}/cdr_lines"
 
-    def _read(self, spark: SparkSession, path: str, schema, before: int | None) -> DataFrame:
-        batches = numbered_children(spark, path, "batch_id=")
-        if before is not None:
-            batches = [b for b in batches if b < before]
-        if not batches:
+    def _read(self, spark: SparkSession, path: str, schema, before: int | None,
+              dates: list | None) -> DataFrame:
+        fs_schema = T.StructType(list(schema.fields) + [
+            T.StructField("file_date", T.DateType()), T.StructField("batch_id", T.IntegerType())])
+        fs, p = _fs_path(spark, path)
+        if not fs.exists(p):
             return spark.createDataFrame([], schema)
-        df = spark.read.schema(schema).option("basePath", path).parquet(
-            *[f"{path}/batch_id={b}" for b in batches])
+        df = spark.read.schema(fs_schema).parquet(path)
+        if before is not None:
+            df = df.where(F.col("batch_id") < before)
+        if dates is not None:
+            known = [d for d in dates if d is not None]
+            cond = F.col("file_date").isin(*known) if known else F.lit(False)
+            if len(known) < len(dates):
+                cond = cond | F.col("file_date").isNull()
+            df = df.where(cond)
         return df.select(*schema.fieldNames())
 
-    def deliveries(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        return self._read(spark, self.deliveries_path, LANDED_FILES_SCHEMA, before)
+    def deliveries(self, spark: SparkSession, before: int | None = None,
+                   dates: list | None = None) -> DataFrame:
+        return self._read(spark, self.deliveries_path, LANDED_FILES_SCHEMA, before, dates)
 
-    def lines(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        return self._read(spark, self.lines_path, CDR_LINES_SCHEMA, before)
+    def lines(self, spark: SparkSession, before: int | None = None,
+              dates: list | None = None) -> DataFrame:
+        return self._read(spark, self.lines_path, CDR_LINES_SCHEMA, before, dates)
 
     def append(self, batch_id: int, deliveries: DataFrame, lines: DataFrame) -> None:
-        deliveries.write.mode("overwrite").parquet(f"{self.deliveries_path}/batch_id={batch_id}")
-        lines.write.mode("overwrite").parquet(f"{self.lines_path}/batch_id={batch_id}")
+        for df, path, name in ((deliveries, self.deliveries_path, "file_name"),
+                               (lines, self.lines_path, "src_file")):
+            (df.withColumn("file_date", file_time_columns(F.col(name))["file_date"])
+             .withColumn("batch_id", F.lit(batch_id))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("file_date", "batch_id").parquet(path))
 
     def current_files(self, spark: SparkSession) -> DataFrame:
         """Latest delivery of every loaded name with all its lines (empty ones included)."""
@@ -83,6 +104,12 @@ class RawStore:
                 .select(F.col("src_file").alias("file_name"), "line_no", "line", "line_end"))
 
 
+def _fs_path(spark: SparkSession, root: str):
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
 def _prepare(spark: SparkSession, feed: DataFrame, batch_id: int, store: RawStore) -> Batch:
     station = feed.where(is_station_file(F.col("file_name")))
     deliveries = station.select(*DELIVERY_COLUMNS).distinct()
@@ -90,9 +117,12 @@ def _prepare(spark: SparkSession, feed: DataFrame, batch_id: int, store: RawStor
     lines = (station.where(F.col("line_no").isNotNull())
              .select("delivery_id", F.col("file_name").alias("src_file"), "line_no", "line"))
     win_lines = lines.join(winners.select("delivery_id"), "delivery_id", "left_semi")
-    before = loaded_deliveries(store.deliveries(spark, before=batch_id))
+    # The batch's file dates: one small distinct list that prunes the store.
+    dates = [r[0] for r in winners.select(
+        file_time_columns(F.col("file_name"))["file_date"]).distinct().collect()]
+    before = loaded_deliveries(store.deliveries(spark, before=batch_id, dates=dates))
     replaced = before.join(winners.select("file_name"), "file_name", "left_semi")
-    replaced_lines = store.lines(spark, before=batch_id).join(
+    replaced_lines = store.lines(spark, before=batch_id, dates=dates).join(
         replaced.select("delivery_id"), "delivery_id", "left_semi")
     store.append(batch_id, deliveries, lines)
     return Batch(spark, batch_id, feed, parse_records(win_lines), parse_records(replaced_lines),
@@ -102,7 +132,7 @@ def _prepare(spark: SparkSession, feed: DataFrame, batch_id: int, store: RawStor
 @dataclass
 class View:
     """A report kept up to date: a signed delta per batch into a versioned table."""
-    table: VersionedTable
+    table: DeltaLogTable
     delta: Callable[[Batch], DataFrame]
     finish: Callable[[DataFrame], DataFrame]
     appends: bool = False  # True: the delta is appended per batch (never summed)
@@ -175,7 +205,7 @@ def station_totals_view(work_dir: str) -> View:
                             F.when(F.col("dur_n") > 0, F.col("dur_sum")).cast("bigint")
                             .alias("total_duration_sec"))
 
-    table = VersionedTable(_view_root(work_dir, "station_totals"), ["station_id"],
+    table = DeltaLogTable(_view_root(work_dir, "station_totals"), ["station_id"],
                            ["n_records", "dur_sum", "dur_n"], "n_records")
     return View(table, delta, finish,
                 empty="station_id string, n_records bigint, dur_sum bigint, dur_n bigint")
@@ -196,7 +226,7 @@ def monthly_revenue_view(work_dir: str) -> View:
         return state.select("report_month", "service_type", F.col("n_records").cast("bigint"),
                             F.when(F.col("rev_n") > 0, F.col("rev_sum")).alias("total_revenue"))
 
-    table = VersionedTable(_view_root(work_dir, "monthly_revenue"),
+    table = DeltaLogTable(_view_root(work_dir, "monthly_revenue"),
                            ["report_month", "service_type"], ["n_records", "rev_sum", "rev_n"],
                            "n_records")
     return View(table, delta, finish, empty="report_month string, service_type string, "
@@ -220,7 +250,7 @@ def hourly_arrivals_view(work_dir: str, expected: int = 150) -> View:
                 .withColumn("is_complete", F.col("n_files") >= F.col("expected"))
                 .orderBy("file_date", "file_hour"))
 
-    table = VersionedTable(_view_root(work_dir, "hourly_arrivals"), ["file_date", "file_hour"],
+    table = DeltaLogTable(_view_root(work_dir, "hourly_arrivals"), ["file_date", "file_hour"],
                            ["n_files"], "n_files")
     return View(table, delta, finish, empty="file_date date, file_hour int, n_files bigint")
 
@@ -241,7 +271,7 @@ def caller_counts_view(work_dir: str, k: int = 10) -> View:
                               F.col("total_calls").cast("bigint"))
         return top_k(counts, ["total_transactions"], ["caller_prefix_full"], k)
 
-    table = VersionedTable(_view_root(work_dir, "caller_counts"), ["caller_prefix_full"],
+    table = DeltaLogTable(_view_root(work_dir, "caller_counts"), ["caller_prefix_full"],
                            ["total_transactions", "total_calls"], "total_transactions")
     return View(table, delta, finish, empty="caller_prefix_full string, "
                 "total_transactions bigint, total_calls bigint")
@@ -260,7 +290,7 @@ def late_file_alerts_view(work_dir: str) -> View:
     def finish(alerts: DataFrame) -> DataFrame:
         return alerts.select("delivery_id", "file_name", "landed_at", "report_month")
 
-    table = VersionedTable(_view_root(work_dir, "late_file_alerts"), ["delivery_id"], [], "")
+    table = DeltaLogTable(_view_root(work_dir, "late_file_alerts"), ["delivery_id"], [], "")
     return View(table, delta, finish, appends=True, empty="delivery_id bigint, "
                 "file_name string, landed_at timestamp_ntz, report_month string")
 
@@ -278,7 +308,7 @@ def landed_volume_view(work_dir: str) -> View:
         return state.select("window_start", F.col("n_deliveries").cast("bigint"),
                             F.col("n_lines").cast("bigint")).orderBy("window_start")
 
-    table = VersionedTable(_view_root(work_dir, "landed_volume"), ["window_start"],
+    table = DeltaLogTable(_view_root(work_dir, "landed_volume"), ["window_start"],
                            ["n_deliveries", "n_lines"], "n_deliveries")
     return View(table, delta, finish,
                 empty="window_start timestamp_ntz, n_deliveries bigint, n_lines bigint")

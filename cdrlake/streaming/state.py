@@ -1,10 +1,12 @@
-"""Versioned state folders: ``<root>/v=<batch id>``, one full version per batch.
-
-A batch reads the newest version older than itself and writes its own; a
-replayed batch overwrites its own version, so applying a delta is idempotent.
-Versions written earlier by the same table object (in this process) are
-removed once ``keep`` newer ones are complete; folders from other runs are
-left alone.
+"""Additive state kept as a log of per-batch deltas plus periodic snapshots.
+
+``<root>/deltas/batch_id=<k>`` holds what batch ``k`` adds (signed), and
+``<root>/snapshots/v=<k>`` the folded state up to batch ``k``. A batch writes
+only its own delta, so its cost follows the batch, not the history; every
+``snapshot_every`` batches the deltas since the last snapshot are folded in.
+Re-running a batch overwrites its own delta (and snapshot), so replays after
+a failure are idempotent. Reading sums the newest snapshot with the later
+deltas.
 """
 
 from __future__ import annotations
@@ -35,49 +37,57 @@ def numbered_children(spark: SparkSession, root: str, prefix: str) -> list[int]:
     return sorted(ids)
 
 
-def remove_children(spark: SparkSession, root: str, prefix: str, ids: list[int]) -> None:
-    fs, path = _fs(spark, root)
-    jvm = spark.sparkContext._jvm
-    for i in ids:
-        fs.delete(jvm.org.apache.hadoop.fs.Path(path, f"{prefix}{i}"), True)
-
-
-class VersionedTable:
-    """A small keyed aggregate advanced by additive deltas, one version per batch."""
+class DeltaLogTable:
+    """A keyed aggregate advanced by additive, signed per-batch deltas."""
 
     def __init__(self, root: str, keys: list[str], measures: list[str], count_column: str,
-                 keep: int = 2):
+                 snapshot_every: int = 20):
         self.root = root.rstrip("/")
         self.keys = keys
         self.measures = measures
         self.count_column = count_column
-        self.keep = keep
-        self._written: list[int] = []
-
-    def _path(self, version: int) -> str:
-        return f"{self.root}/v={version}"
-
-    def previous(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        older = [v for v in numbered_children(spark, self.root, "v=") if v < batch_id]
-        return spark.read.parquet(self._path(older[-1])) if older else None
+        self.snapshot_every = snapshot_every
+
+    @property
+    def _deltas(self) -> str:
+        return f"{self.root}/deltas"
+
+    @property
+    def _snapshots(self) -> str:
+        return f"{self.root}/snapshots"
+
+    def _fold(self, parts: list[DataFrame]) -> DataFrame | None:
+        if not parts:
+            return None
+        merged = parts[0]
+        for p in parts[1:]:
+            merged = merged.unionByName(p)
+        return (merged.groupBy(*self.keys)
+                .agg(*[F.sum(m).alias(m) for m in self.measures])
+                .where(F.col(self.count_column) != 0))
+
+    def _state_upto(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        cols = self.keys + self.measures
+        snaps = [v for v in numbered_children(spark, self._snapshots, "v=") if v <= batch_id]
+        base = snaps[-1] if snaps else -1
+        parts = [spark.read.parquet(f"{self._snapshots}/v={base}").select(*cols)] if snaps else []
+        later = [b for b in numbered_children(spark, self._deltas, "batch_id=")
+                 if base < b <= batch_id]
+        if later:
+            parts.append(spark.read.parquet(
+                *[f"{self._deltas}/batch_id={b}" for b in later]).select(*cols))
+        return self._fold(parts)
 
     def apply(self, spark: SparkSession, batch_id: int, delta: DataFrame) -> None:
-        """Write version ``batch_id`` = previous version + ``delta`` (summed by key)."""
         cols = self.keys + self.measures
-        merged = delta.select(*cols)
-        prev = self.previous(spark, batch_id)
-        if prev is not None:
-            merged = prev.select(*cols).unionByName(merged)
-        out = (merged.groupBy(*self.keys)
-               .agg(*[F.sum(m).alias(m) for m in self.measures])
-               .where(F.col(self.count_column) != 0))
-        out.write.mode("overwrite").parquet(self._path(batch_id))
-        if batch_id not in self._written:
-            self._written.append(batch_id)
-        stale = self._written[:-self.keep]
-        remove_children(spark, self.root, "v=", stale)
-        self._written = self._written[-self.keep:]
+        (delta.select(*cols).groupBy(*self.keys)
+         .agg(*[F.sum(m).alias(m) for m in self.measures])
+         .write.mode("overwrite").parquet(f"{self._deltas}/batch_id={batch_id}"))
+        if (batch_id + 1) % self.snapshot_every == 0:
+            state = self._state_upto(spark, batch_id)
+            if state is not None:
+                state.write.mode("overwrite").parquet(f"{self._snapshots}/v={batch_id}")
 
     def current(self, spark: SparkSession) -> DataFrame | None:
-        versions = numbered_children(spark, self.root, "v=")
-        return spark.read.parquet(self._path(versions[-1])) if versions else None
+        batches = numbered_children(spark, self._deltas, "batch_id=")
+        return self._state_upto(spark, batches[-1]) if batches else None

@@ -92,3 +92,18 @@ def test_station_csv_folder_feeds_the_same_rows(spark):
     q.awaitTermination()
     assert sorted((r.file_name, r.line_no, r.line, r.line_end) for r in rows) == [
         (A, 1, L1, "CRLF"), (A, 2, "", "CRLF"), (A, 3, L2, "CRLF")]
+
+
+def test_delta_log_folds_snapshots_and_replays_idempotently(spark):
+    from cdrlake.streaming.state import DeltaLogTable
+
+    table = DeltaLogTable(tempfile.mkdtemp(prefix="state-"), ["k"], ["n", "s"], "n",
+                          snapshot_every=2)
+    deltas = [[("a", 1, 5), ("b", 2, 1)], [("a", 1, 1)], [("b", -2, -1), (None, 1, 1)],
+              [("a", -1, 0)]]
+    for batch_id, rows in enumerate(deltas):
+        table.apply(spark, batch_id, spark.createDataFrame(rows, "k string, n int, s int"))
+        if batch_id == 2:  # the same batch once more, as after a failure
+            table.apply(spark, batch_id, spark.createDataFrame(rows, "k string, n int, s int"))
+    got = sorted((r.k or "", r.n, r.s) for r in table.current(spark).collect())
+    assert got == [("", 1, 1), ("a", 1, 6)]
