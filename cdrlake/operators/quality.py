@@ -153,3 +153,52 @@ def resend_comparison(landed: DataFrame, lines: DataFrame) -> DataFrame:
                     F.coalesce("latest_records", F.lit(0)).cast("bigint").alias("latest_records"),
                     "first_revenue", "latest_revenue",
                     F.coalesce("changed_lines", F.lit(0)).cast("bigint").alias("changed_lines")))
+
+
+def outage_spans(cdr: DataFrame) -> DataFrame:
+    """Runs of consecutive clock hours without a delivery, between two delivered hours.
+
+    Hours are numbered from the epoch (date * 24 + hour); the previous
+    delivered hour of the same station comes from ``lag`` over that station's
+    distinct delivered hours, a partition bounded by the hours in the data.
+    """
+    from pyspark.sql import Window
+
+    hours = (cdr.where(F.col("file_hour").isNotNull())
+             .select("file_station",
+                     (F.unix_date("file_date") * 24 + F.col("file_hour")).alias("h"))
+             .distinct())
+    prev = F.lag("h").over(Window.partitionBy("file_station").orderBy("h"))
+    gaps = hours.withColumn("prev", prev).where(F.col("h") - F.col("prev") > 1)
+
+    def day(h):
+        return F.date_from_unix_date(F.floor(h / 24).cast("int"))
+
+    start, end = F.col("prev") + 1, F.col("h") - 1
+    return gaps.select(
+        "file_station",
+        day(start).alias("start_date"), (start % 24).cast("int").alias("start_hour"),
+        day(end).alias("end_date"), (end % 24).cast("int").alias("end_hour"),
+        (F.col("h") - F.col("prev") - 1).cast("bigint").alias("n_hours"))
+
+
+def duplicate_revenue(loaded: DataFrame) -> DataFrame:
+    """Per month, records and revenue that repeated line texts add to the reports.
+
+    A text stored n times adds n - 1 extra records, each with its cost.
+    """
+    t = file_time_columns(F.col("src_file"))
+    cost = parse_decimal(F.nullif(F.get(F.split("line", ",", -1), 5), F.lit("")))
+    rows = (loaded.where(F.col("line") != "")
+            .select(month_label(t["file_date"]).alias("report_month"), "line",
+                    cost.alias("cost"))
+            .where(F.col("report_month").isNotNull()))
+    per_text = rows.groupBy("report_month", "line").agg(
+        F.count(F.lit(1)).alias("n"), F.first("cost").alias("cost"))
+    return per_text.groupBy("report_month").agg(
+        F.sum("n").alias("n_records"),
+        F.sum(F.col("n") - 1).alias("n_extra_records"),
+        F.sum(F.col("n") * F.col("cost")).alias("total_revenue"),
+        F.sum((F.col("n") - 1) * F.col("cost")).alias("extra_revenue"),
+    ).withColumn("extra_share", F.when(F.col("total_revenue") != 0,
+                                       F.col("extra_revenue") / F.col("total_revenue")))

@@ -190,3 +190,44 @@ SELECT nm.file_name, nm.n_deliveries,
      AND r.line NOT IN (SELECT line FROM rec r2 WHERE r2.delivery_id = nm.first_id)) AS changed_lines
 FROM names nm LEFT JOIN st f ON f.delivery_id = nm.first_id LEFT JOIN st l ON l.delivery_id = nm.latest_id
 """
+
+
+def station_outage_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, each run of consecutive hours it did not deliver between two that it did."""
+    return Q.outage_spans(records_from_dir(spark, data_dir))
+
+
+STATION_OUTAGE_SPANS_SQL = with_records("""
+, p AS (SELECT DISTINCT file_station, date_diff('day', DATE '1970-01-01', file_date) * 24 + file_hour AS h
+        FROM records WHERE file_hour IS NOT NULL),
+g AS (SELECT file_station, h, lag(h) OVER (PARTITION BY file_station ORDER BY h) AS prev FROM p)
+SELECT file_station,
+  CAST(DATE '1970-01-01' + CAST(floor((prev + 1) / 24) AS INTEGER) AS DATE) AS start_date,
+  CAST((prev + 1) % 24 AS INTEGER) AS start_hour,
+  CAST(DATE '1970-01-01' + CAST(floor((h - 1) / 24) AS INTEGER) AS DATE) AS end_date,
+  CAST((h - 1) % 24 AS INTEGER) AS end_hour,
+  CAST(h - prev - 1 AS BIGINT) AS n_hours
+FROM g WHERE h - prev > 1
+""")
+
+
+def duplicate_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the extra records and revenue that repeated lines add to the reports."""
+    lines = loaded_lines(read_landed_files(spark, data_dir), read_cdr_lines(spark, data_dir))
+    return Q.duplicate_revenue(lines)
+
+
+DUPLICATE_REVENUE_BY_MONTH_SQL = with_records("""
+, t AS (SELECT l.line, r.file_date, r.cost FROM records r
+        JOIN cdr_lines l ON l.src_file = r.src_file AND l.line_no = r.line_no
+        JOIN (SELECT delivery_id FROM (SELECT delivery_id, row_number() OVER (
+                PARTITION BY file_name ORDER BY landed_at DESC, delivery_id DESC) AS rn
+              FROM landed_files) WHERE rn = 1) d ON d.delivery_id = l.delivery_id
+        WHERE r.file_date IS NOT NULL),
+g AS (SELECT strftime(file_date, '%Y-%m') AS report_month, line, count(*) AS n, first(cost) AS cost
+      FROM t GROUP BY 1, 2)
+SELECT report_month, CAST(sum(n) AS BIGINT) AS n_records, CAST(sum(n - 1) AS BIGINT) AS n_extra_records,
+       sum(n * cost) AS total_revenue, sum((n - 1) * cost) AS extra_revenue,
+       CASE WHEN sum(n * cost) <> 0 THEN sum((n - 1) * cost) / sum(n * cost) END AS extra_share
+FROM g GROUP BY 1
+""")
