@@ -101,8 +101,11 @@ GROUP BY station_id ORDER BY total_revenue DESC NULLS LAST, station_id ASC NULLS
 
 
 def report_preview(spark: SparkSession, data_dir: str, month: str = "2025-06",
-                   n: int = 20, show: bool = False) -> DataFrame:
-    """First ``n`` rows of one month's revenue-by-station report, values untruncated."""
+                   n: int = 20, show: bool = True) -> DataFrame:
+    """Print the first ``n`` rows of one month's revenue-by-station report untruncated.
+
+    Returns the same rows as a DataFrame.
+    """
     head = monthly_station_revenue_report(spark, data_dir, month).limit(n)
     if show:
         show_whole(head, n)
