@@ -96,7 +96,8 @@ def with_component_size(labels: DataFrame) -> DataFrame:
 
 
 def pagerank(pairs: DataFrame, src: str, dst: str, damping: float = 0.85,
-             tol: float = 1e-5, max_iter: int = 500) -> DataFrame:
+             tol: float = 1e-5, max_iter: int = 500,
+             max_edges_per_task: int = 1_000_000) -> DataFrame:
     """PageRank of a weighted directed graph given one row per (src, dst) event.
 
     Weights count events per ordered pair (self-links dropped). Vertices with
@@ -104,10 +105,14 @@ def pagerank(pairs: DataFrame, src: str, dst: str, damping: float = 0.85,
     the largest relative change of any rank is below ``tol``; the remaining
     error is then about ``tol * damping / (1 - damping)``.
 
-    The transition table and the rank table are hash-partitioned by source
-    vertex into the same number of partitions and checkpointed, which keeps
-    that partitioning: each iteration joins them without moving the edges,
-    and only the per-target contributions (combined map-side) are shuffled.
+    Layout: transitions are keyed by (source, salt) and checkpointed once,
+    hash-partitioned on that key. A source with more than
+    ``max_edges_per_task`` targets (the bulk-SMS gateway) has its edges
+    split over ``ceil(out_degree / max_edges_per_task)`` salts by target
+    hash, and its rank row is sent to each salt, so no task carries a hot
+    source alone. Per iteration only the ranks of sources and the
+    contributions (combined map-side per target) are shuffled; the edges
+    never move again, and the rank table stays partitioned by vertex.
     """
     spark = pairs.sparkSession
     checkpoint_dir(spark)
@@ -118,12 +123,17 @@ def pagerank(pairs: DataFrame, src: str, dst: str, damping: float = 0.85,
     weights = (pairs.where(F.col("s") != F.col("d"))
                .groupBy(F.col("s").alias("u"), F.col("d").alias("v"))
                .agg(F.count(F.lit(1)).alias("w")))
-    out_weight = weights.groupBy("u").agg(F.sum("w").alias("wu"))
-    transitions = (weights.join(out_weight, "u")
-                   .select("u", "v", (F.col("w") / F.col("wu")).alias("p")))
-    transitions = partitioned_checkpoint(transitions, n_parts, "u")
-    rank = (vertices.join(out_weight.select(F.col("u").alias("vertex"), F.lit(False).alias("x")),
-                          "vertex", "left")
+    out = weights.groupBy("u").agg(
+        F.sum("w").alias("wu"),
+        F.ceil(F.count(F.lit(1)) / F.lit(float(max_edges_per_task))).cast("int").alias("salts"))
+    sources = partitioned_checkpoint(
+        out.select(F.col("u").alias("vertex"), "salts"), n_parts, "vertex")
+    transitions = partitioned_checkpoint(
+        weights.join(out, "u").select(
+            "u", F.pmod(F.xxhash64("v"), F.col("salts")).cast("int").alias("salt"), "v",
+            (F.col("w") / F.col("wu")).alias("p")),
+        n_parts, "u", "salt")
+    rank = (vertices.join(sources.select("vertex", F.lit(False).alias("x")), "vertex", "left")
             .select("vertex", F.col("x").isNull().alias("dangling")))
     rank = partitioned_checkpoint(rank, n_parts, "vertex")
     n = rank.count()
@@ -134,7 +144,11 @@ def pagerank(pairs: DataFrame, src: str, dst: str, damping: float = 0.85,
     base = (1.0 - damping) / n
     change = float("inf")
     for it in range(1, max_iter + 1):
-        contrib = (transitions.join(rank.select(F.col("vertex").alias("u"), "rank"), "u")
+        sent = (rank.join(sources, "vertex")
+                .select(F.col("vertex").alias("u"),
+                        F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"),
+                        "rank"))
+        contrib = (transitions.join(sent, ["u", "salt"])
                    .groupBy(F.col("v").alias("vertex"))
                    .agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
         new_rank = F.lit(base) + F.lit(damping) * (
@@ -143,7 +157,7 @@ def pagerank(pairs: DataFrame, src: str, dst: str, damping: float = 0.85,
             rank.join(contrib, "vertex", "left")
             .select("vertex", "dangling", new_rank.alias("rank"),
                     (F.abs(new_rank - F.col("rank")) / F.col("rank")).alias("change")),
-            n_parts, "vertex")
+            None, "vertex")
         stats = step.agg(F.sum(F.when(F.col("dangling"), F.col("rank"))),
                          F.max("change")).first()
         dangling_mass, change = stats[0] or 0.0, stats[1] or 0.0

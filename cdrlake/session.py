@@ -68,14 +68,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/cdrlake_work/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def partitioned_checkpoint(df: DataFrame, n_parts: int, *keys: str) -> DataFrame:
-    """Hash-partition ``df`` by ``keys`` and checkpoint it, keeping that partitioning.
-
-    A checkpoint remembers its output partitioning only when the plan is
-    fixed before it runs, so adaptive execution is paused for this one
-    action. Later joins on ``keys`` with another frame partitioned the same
-    way then need no shuffle. Other threads sharing the session see the
-    setting change for the duration of the call.
+def partitioned_checkpoint(df: DataFrame, n_parts: int | None, *keys: str) -> DataFrame:
+    """Checkpoint ``df`` keeping its hash partitioning by ``keys``.
+
+    With ``n_parts``, ``df`` is first hash-partitioned by ``keys``; without,
+    it must already be (for example the output of a join on ``keys``). A
+    checkpoint remembers its output partitioning only when the plan is fixed
+    before it runs, so adaptive execution is paused for this one action.
+    Later joins on ``keys`` with another frame partitioned the same way then
+    need no shuffle. Other threads sharing the session see the setting
+    change for the duration of the call.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
@@ -83,6 +85,8 @@ def partitioned_checkpoint(df: DataFrame, n_parts: int, *keys: str) -> DataFrame
     before = spark.conf.get(key)
     spark.conf.set(key, "false")
     try:
-        return df.repartition(n_parts, *keys).checkpoint()
+        if n_parts:
+            df = df.repartition(n_parts, *keys)
+        return df.checkpoint()
     finally:
         spark.conf.set(key, before)

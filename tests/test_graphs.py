@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from cdrlake.operators import graph as G
 from cdrlake.plans import graphs as GR
@@ -75,9 +76,11 @@ def test_components_small(spark):
     assert got["04"] == ("04", 1)
 
 
-def test_pagerank_small(spark):
+@pytest.mark.parametrize("max_edges", [1, 2, 1_000_000])
+def test_pagerank_small(spark, max_edges):
     df = spark.createDataFrame(SMALL, "a string, b string")
-    got = {r.vertex: r.rank for r in G.pagerank(df, "a", "b").collect()}
+    got = {r.vertex: r.rank
+           for r in G.pagerank(df, "a", "b", max_edges_per_task=max_edges).collect()}
     want = dense_pagerank(SMALL)
     assert set(got) == set(want)
     assert abs(sum(got.values()) - 1) < 1e-6
