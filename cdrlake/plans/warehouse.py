@@ -7,6 +7,7 @@ new folder under the session's warehouse (shared storage on a cluster).
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,9 +100,15 @@ ORDER BY total_revenue DESC NULLS LAST, service_type ASC NULLS LAST
 
 
 def registered_table(spark: SparkSession, data_dir: str, target: str | None = None,
-                     table: str = "cdr_monthly") -> str:
-    """Load all records and register the partitioned folder as a catalog table."""
-    return W.register_partitioned(spark, table, load_all(spark, data_dir, target))
+                     table: str | None = None) -> str:
+    """Load all records and register the partitioned folder as a catalog table.
+
+    Without a name, the table is named after its folder, so loads into
+    different folders never collide.
+    """
+    path = load_all(spark, data_dir, target)
+    name = table or "cdr_monthly_" + hashlib.sha1(path.encode()).hexdigest()[:12]
+    return W.register_partitioned(spark, name, path)
 
 
 def sql_top_stations(spark: SparkSession, data_dir: str, k: int = 10,

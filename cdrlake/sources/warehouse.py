@@ -54,19 +54,33 @@ def read_partitioned(spark: SparkSession, target: str, year: str | None = None,
 
 
 def register_partitioned(spark: SparkSession, table: str, target: str) -> str:
-    """Register (or re-point) a catalog table over the partitioned folder.
+    """Register a catalog table over the partitioned folder, if absent.
 
     The table reads the folder in place; partitions are discovered from it.
+    An existing table of that name must already point at ``target``;
+    nothing is ever dropped.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    cols = ", ".join(f"{f.name} {f.dataType.simpleString().upper()}"
-                     for f in PARTITIONED_SCHEMA.fields)
-    spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet "
-              f"PARTITIONED BY (year, month) LOCATION '{target}'")
+    if spark.catalog.tableExists(table):
+        rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+        location = next((r.data_type for r in rows if r.col_name == "Location"), None)
+        if location is None or location.rstrip("/") != _qualified(spark, target).rstrip("/"):
+            raise ValueError(f"table {table} exists at {location}, not at {target}")
+    else:
+        cols = ", ".join(f"{f.name} {f.dataType.simpleString().upper()}"
+                         for f in PARTITIONED_SCHEMA.fields)
+        spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet "
+                  f"PARTITIONED BY (year, month) LOCATION '{target}'")
     refresh_partitions(spark, table)
     return table
 
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(p).toString()
+
+
 def refresh_partitions(spark: SparkSession, table: str) -> None:
     """Make the catalog see partition folders written since the table was registered."""
     spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")

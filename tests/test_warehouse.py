@@ -118,3 +118,14 @@ def test_report_round_trip(spark, edge):
                            if n != "report_month"])
     back = read_report(spark, path, schema)
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in report.collect())
+
+
+def test_registration_never_repoints_or_drops(spark, edge):
+    first, second = tempfile.mkdtemp(prefix="wh-"), tempfile.mkdtemp(prefix="wh-")
+    W.load_partitioned(edge, first)
+    W.load_partitioned(edge, second)
+    assert W.register_partitioned(spark, "kept_cdr", first) == "kept_cdr"
+    assert W.register_partitioned(spark, "kept_cdr", first) == "kept_cdr"
+    with pytest.raises(ValueError):
+        W.register_partitioned(spark, "kept_cdr", second)
+    assert spark.table("kept_cdr").count() == 9
