@@ -188,3 +188,36 @@ def service_rate_estimate(cdr: DataFrame, year: str = "2025") -> DataFrame:
     rate = (F.when(st == "Call", b * 60).when(st == "Data", b)
             .otherwise(F.col("mean_cost")))
     return fit.select("service_type", "n_records", rate.alias("rate"))
+
+
+def caller_churn(cdr: DataFrame) -> DataFrame:
+    """Per month: active callers, those silent in the next calendar month, and their revenue.
+
+    Only months whose next month has records are reported, so the last
+    month is not read as everyone leaving. The anti-join is keyed by caller;
+    each caller brings at most one row per month, so the hot caller is no
+    heavier than any other.
+    """
+    monthly = (_dated(cdr).where(F.col("caller_prefix_full").isNotNull())
+               .groupBy("caller_prefix_full", "report_month")
+               .agg(F.coalesce(F.sum("cost"), F.lit(0.0)).alias("revenue")))
+    months = _dated(cdr).select("report_month").distinct()
+    following = F.date_format(F.add_months(F.to_date(F.concat("report_month", F.lit("-01"))), 1),
+                              "yyyy-MM")
+    seen_next = monthly.select("caller_prefix_full", F.col("report_month").alias("next_month"))
+    churned = (monthly.withColumn("next_month", following)
+               .join(seen_next, ["caller_prefix_full", "next_month"], "left_anti"))
+    active = monthly.groupBy("report_month").agg(
+        F.count(F.lit(1)).alias("n_active"), F.sum("revenue").alias("active_revenue"))
+    lost = churned.groupBy("report_month").agg(
+        F.count(F.lit(1)).alias("n_churned"), F.sum("revenue").alias("churned_revenue"))
+    has_next = months.select(F.date_format(
+        F.add_months(F.to_date(F.concat("report_month", F.lit("-01"))), -1),
+        "yyyy-MM").alias("report_month"))
+    return (active.join(has_next, "report_month", "left_semi")
+            .join(lost, "report_month", "left")
+            .select("report_month", "n_active",
+                    F.coalesce("n_churned", F.lit(0)).cast("bigint").alias("n_churned"),
+                    "active_revenue",
+                    F.coalesce("churned_revenue", F.lit(0.0)).alias("churned_revenue"))
+            .orderBy("report_month"))

@@ -202,3 +202,31 @@ def duplicate_revenue(loaded: DataFrame) -> DataFrame:
         F.sum((F.col("n") - 1) * F.col("cost")).alias("extra_revenue"),
     ).withColumn("extra_share", F.when(F.col("total_revenue") != 0,
                                        F.col("extra_revenue") / F.col("total_revenue")))
+
+
+def delivery_timeliness(landed: DataFrame, on_time_minutes: int = 60) -> DataFrame:
+    """Per station and month: delivered hours, on time or late by their first delivery.
+
+    A station-hour is on time when its first delivery landed within
+    ``on_time_minutes`` after the hour ended. Works on the delivery list
+    only (one row per file), never on lines.
+    """
+    t = file_time_columns(F.col("file_name"))
+    hourly = (landed.where(is_station_file(F.col("file_name")))
+              .select("file_name", "landed_at", t["file_station"].alias("file_station"),
+                      t["file_date"].alias("file_date"), t["file_hour"].alias("file_hour"))
+              .where(F.col("file_hour").isNotNull()))
+    first = hourly.groupBy("file_name", "file_station", "file_date", "file_hour").agg(
+        F.min("landed_at").alias("first_landed"))
+    hour_end = F.make_timestamp_ntz(F.year("file_date"), F.month("file_date"),
+                                    F.dayofmonth("file_date"), F.col("file_hour"),
+                                    F.lit(0), F.lit(0)) + F.expr("INTERVAL 1 HOUR")
+    lateness = (F.unix_timestamp(F.col("first_landed").cast("timestamp"))
+                - F.unix_timestamp(hour_end.cast("timestamp"))) / 60.0
+    on_time = lateness <= on_time_minutes
+    return (first.groupBy(month_label(F.col("file_date")).alias("report_month"), "file_station")
+            .agg(F.count(F.lit(1)).alias("n_hours"),
+                 F.count_if(on_time).alias("n_on_time"),
+                 F.count_if(~on_time).alias("n_late"),
+                 F.max(lateness).alias("max_late_minutes"))
+            .withColumn("on_time_share", F.col("n_on_time") / F.col("n_hours")))

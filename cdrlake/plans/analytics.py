@@ -230,3 +230,27 @@ WHERE year = '2025' AND service_type IN ('Call', 'SMS', 'Data') AND duration IS
   AND cost IS NOT NULL AND (service_type = 'SMS' OR duration > 0)
 GROUP BY 1
 """)
+
+
+def caller_churn_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Callers active in a month and silent in the next, with the revenue they carried."""
+    return A.caller_churn(_records(spark, data_dir))
+
+
+CALLER_CHURN_BY_MONTH_SQL = with_records("""
+, m AS (SELECT caller_prefix_full, strftime(file_date, '%Y-%m') AS report_month,
+               coalesce(sum(cost), 0.0) AS revenue
+        FROM records WHERE file_date IS NOT NULL AND caller_prefix_full IS NOT NULL GROUP BY 1, 2),
+months AS (SELECT DISTINCT strftime(file_date, '%Y-%m') AS report_month FROM records
+           WHERE file_date IS NOT NULL),
+c AS (SELECT * FROM m WHERE NOT EXISTS (
+        SELECT 1 FROM m n WHERE n.caller_prefix_full = m.caller_prefix_full
+          AND n.report_month = strftime(CAST(m.report_month || '-01' AS DATE) + INTERVAL 1 MONTH, '%Y-%m')))
+SELECT a.report_month, a.n_active, coalesce(l.n_churned, 0) AS n_churned, a.active_revenue,
+       coalesce(l.churned_revenue, 0.0) AS churned_revenue
+FROM (SELECT report_month, count(*) AS n_active, sum(revenue) AS active_revenue FROM m GROUP BY 1) a
+LEFT JOIN (SELECT report_month, count(*) AS n_churned, sum(revenue) AS churned_revenue FROM c GROUP BY 1) l
+  USING (report_month)
+WHERE strftime(CAST(a.report_month || '-01' AS DATE) + INTERVAL 1 MONTH, '%Y-%m') IN (SELECT report_month FROM months)
+ORDER BY a.report_month
+""")

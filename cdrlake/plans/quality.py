@@ -231,3 +231,28 @@ SELECT report_month, CAST(sum(n) AS BIGINT) AS n_records, CAST(sum(n - 1) AS BIG
        CASE WHEN sum(n * cost) <> 0 THEN sum((n - 1) * cost) / sum(n * cost) END AS extra_share
 FROM g GROUP BY 1
 """)
+
+
+def station_sla_report(spark: SparkSession, data_dir: str, on_time_minutes: int = 60) -> DataFrame:
+    """Per station and month, delivered hours on time (first delivery within the limit) or late."""
+    return Q.delivery_timeliness(read_landed_files(spark, data_dir), on_time_minutes)
+
+
+STATION_SLA_REPORT_SQL = r"""
+WITH h AS (
+  SELECT file_name,
+    CAST(regexp_extract(file_name, '^Telecom-([0-9]+)-', 1) AS INTEGER) AS file_station,
+    CAST(try_strptime(regexp_extract(file_name, '-([0-9]{8})-[0-9]{2}\.csv$', 1), '%Y%m%d') AS DATE) AS file_date,
+    CAST(regexp_extract(file_name, '-([0-9]{2})\.csv$', 1) AS INTEGER) AS file_hour,
+    min(landed_at) AS first_landed
+  FROM landed_files
+  WHERE regexp_full_match(file_name, 'Telecom-[0-9]+-[0-9]{8}-([01][0-9]|2[0-3])\.csv')
+  GROUP BY ALL),
+d AS (SELECT *, date_diff('second', file_date + INTERVAL (file_hour + 1) HOUR, first_landed) / 60.0 AS late
+      FROM h WHERE file_date IS NOT NULL)
+SELECT strftime(file_date, '%Y-%m') AS report_month, file_station, count(*) AS n_hours,
+       count(*) FILTER (WHERE late <= 60) AS n_on_time, count(*) FILTER (WHERE late > 60) AS n_late,
+       max(late) AS max_late_minutes,
+       (count(*) FILTER (WHERE late <= 60)) / count(*) AS on_time_share
+FROM d GROUP BY 1, 2
+"""
