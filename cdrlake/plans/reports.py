@@ -14,6 +14,20 @@ from cdrlake.operators.topk import check_k
 from cdrlake.plans.records import with_records
 from cdrlake.sources.landing_log import records_from_dir
 from cdrlake.sources.report_files import show_whole, write_report
+from cdrlake.sources.warehouse import read_partitioned
+
+
+def _source(spark: SparkSession, data_dir: str, table: str | None, year: str | None = None,
+            month: str | None = None) -> DataFrame:
+    """Records from the raw log, or from the partitioned table when ``table`` is given.
+
+    The table route reads only the partitions of the requested period, so a
+    month's report touches a twelfth of a year's data; use it for repeated
+    reporting once the data is loaded.
+    """
+    if table is None:
+        return records_from_dir(spark, data_dir)
+    return read_partitioned(spark, table, year=year, month=month)
 
 
 def _save(df: DataFrame, report_root: str | None, name: str, period: str | None = None):
@@ -23,10 +37,10 @@ def _save(df: DataFrame, report_root: str | None, name: str, period: str | None
 
 
 def top_callers_report(spark: SparkSession, data_dir: str, k: int = 10,
-                       report_root: str | None = None) -> DataFrame:
+                       report_root: str | None = None, table: str | None = None) -> DataFrame:
     """K callers with the most records of any service, with their voice-call count."""
     check_k(k)
-    df = reports.top_callers(records_from_dir(spark, data_dir), k)
+    df = reports.top_callers(_source(spark, data_dir, table), k)
     return _save(df, report_root, "top_callers")
 
 
@@ -39,10 +53,10 @@ ORDER BY total_transactions DESC, caller_prefix_full ASC NULLS LAST LIMIT 10
 
 
 def top_stations_report(spark: SparkSession, data_dir: str, k: int = 10,
-                        report_root: str | None = None) -> DataFrame:
+                        report_root: str | None = None, table: str | None = None) -> DataFrame:
     """K stations with the most records, with the seconds of all their services."""
     check_k(k)
-    df = reports.top_stations(records_from_dir(spark, data_dir), k)
+    df = reports.top_stations(_source(spark, data_dir, table), k)
     return _save(df, report_root, "top_stations")
 
 
@@ -54,10 +68,10 @@ ORDER BY total_records DESC, station_id ASC NULLS LAST LIMIT 10
 
 
 def monthly_traffic_report(spark: SparkSession, data_dir: str, month: str = "2025-06",
-                           report_root: str | None = None) -> DataFrame:
+                           report_root: str | None = None, table: str | None = None) -> DataFrame:
     """One month's records per service with voice-call seconds and minutes."""
     y, m = parse_month(month)
-    df = reports.traffic_by_month(records_from_dir(spark, data_dir), month)
+    df = reports.traffic_by_month(_source(spark, data_dir, table, month=month), month)
     return _save(df, report_root, "traffic", y + m)
 
 
@@ -71,10 +85,11 @@ GROUP BY service_type
 
 
 def yearly_service_revenue_report(spark: SparkSession, data_dir: str, year: str = "2025",
-                                  report_root: str | None = None) -> DataFrame:
+                                  report_root: str | None = None,
+                                  table: str | None = None) -> DataFrame:
     """One year's revenue and record count per service, highest revenue first."""
     parse_year(year)
-    df = reports.revenue_by_service(records_from_dir(spark, data_dir), year)
+    df = reports.revenue_by_service(_source(spark, data_dir, table, year=year), year)
     return _save(df, report_root, "revenue_by_service", year)
 
 
@@ -86,10 +101,11 @@ GROUP BY service_type ORDER BY total_revenue DESC NULLS LAST, service_type ASC N
 
 
 def monthly_station_revenue_report(spark: SparkSession, data_dir: str, month: str = "2025-06",
-                                   report_root: str | None = None) -> DataFrame:
+                                   report_root: str | None = None,
+                                   table: str | None = None) -> DataFrame:
     """One month's revenue and record count per station, highest first, no limit."""
     y, m = parse_month(month)
-    df = reports.revenue_by_station(records_from_dir(spark, data_dir), month)
+    df = reports.revenue_by_station(_source(spark, data_dir, table, month=month), month)
     return _save(df, report_root, "revenue_by_station", y + m)
 
 

@@ -26,6 +26,25 @@ RECOMMENDED_CONF = {
 }
 
 
+def sized_conf(input_bytes: int, executors: int, cores_per_executor: int,
+               partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Shuffle and scan settings for an input of ``input_bytes`` on a given cluster.
+
+    Shuffle partitions start at about one per ``partition_bytes`` of input
+    (at least two waves of tasks) and adaptive execution coalesces them when
+    a stage turns out smaller; skewed partitions are split at the same size.
+    """
+    slots = max(1, executors * cores_per_executor)
+    partitions = max(2 * slots, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(16 << 20),
+    }
+
+
 def build_session(app_name: str = "cdrlake", master: str | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings applied."""

@@ -129,3 +129,26 @@ def test_registration_never_repoints_or_drops(spark, edge):
     with pytest.raises(ValueError):
         W.register_partitioned(spark, "kept_cdr", second)
     assert spark.table("kept_cdr").count() == 9
+
+
+def test_reports_from_the_partitioned_table_read_one_month(spark, sf001):
+    from cdrlake.plans import reports as RP
+    from cdrlake.plans.warehouse import load_all
+
+    path = load_all(spark, sf001, tempfile.mkdtemp(prefix="wh-"))
+    from_log = RP.monthly_station_revenue_report(spark, sf001, "2025-06").collect()
+    from_table = RP.monthly_station_revenue_report(spark, sf001, "2025-06", table=path)
+    assert from_table.collect() == from_log
+    plan = from_table._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "isnotnull(month" in plan
+    assert RP.yearly_service_revenue_report(spark, sf001, "2025", table=path).collect() == \
+        RP.yearly_service_revenue_report(spark, sf001, "2025").collect()
+
+
+def test_sized_conf_scales_with_input():
+    from cdrlake.session import sized_conf
+
+    big = sized_conf(100 * (1 << 40), executors=1000, cores_per_executor=4)
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    small = sized_conf(1 << 30, executors=2, cores_per_executor=4)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
