@@ -6,7 +6,6 @@ new folder under the session's warehouse (shared storage on a cluster).
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
