@@ -221,8 +221,7 @@ def delivery_timeliness(landed: DataFrame, on_time_minutes: int = 60) -> DataFra
     hour_end = F.make_timestamp_ntz(F.year("file_date"), F.month("file_date"),
                                     F.dayofmonth("file_date"), F.col("file_hour"),
                                     F.lit(0), F.lit(0)) + F.expr("INTERVAL 1 HOUR")
-    lateness = (F.unix_timestamp(F.col("first_landed").cast("timestamp"))
-                - F.unix_timestamp(hour_end.cast("timestamp"))) / 60.0
+    lateness = F.timestamp_diff("SECOND", hour_end, F.col("first_landed")) / 60.0
     on_time = lateness <= on_time_minutes
     return (first.groupBy(month_label(F.col("file_date")).alias("report_month"), "file_station")
             .agg(F.count(F.lit(1)).alias("n_hours"),
