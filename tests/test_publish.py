@@ -32,7 +32,8 @@ def test_export_reads_back_exactly_what_was_saved(spark, sf001):
                            T.StructField("total_revenue", T.DoubleType()),
                            T.StructField("total_records", T.LongType())])
     back = read_report(spark, os.path.join(root, "revenue_by_station_202506"), schema)
-    assert sorted(back.collect()) == sorted(reports.revenue_by_station(cdr, "2025-06").collect())
+    assert_same_rows(back.collect(), reports.revenue_by_station(cdr, "2025-06").collect(),
+                     ordered=False)
 
 
 def test_top_callers_rows_carry_the_run_date(spark, sf001):
