@@ -114,3 +114,28 @@ def test_segments_cover_every_caller(spark):
     assert len({got[f"08{i:08d}"] for i in range(30)}) == 1
     assert got["0900000000"] != got["0800000000"]
     assert seg.where(F.col("segment").isNull()).count() == 0
+
+
+def test_forecast_beats_a_flat_mean_on_a_held_out_day(spark):
+    # Made-up traffic: an evening peak, a weekly swing and deterministic noise.
+    import math
+
+    rows, actual = [], {}
+    start = dt.date(2025, 3, 1)
+    for d in range(43):
+        day = start + dt.timedelta(days=d)
+        for h in range(24):
+            level = 20 + 60 * math.exp(-((h - 19) ** 2) / 8) + 5 * math.sin(d * 0.9)
+            n = max(1, int(level * (1 + 0.1 * math.sin(d * 7 + h * 3))))
+            if d == 42:
+                actual[h] = n
+            else:
+                rows.extend([("BTS-005", 5, day, h)] * n)
+    history = spark.createDataFrame(rows, "station_id string, file_station int, "
+                                          "file_date date, file_hour int")
+    got = {r.file_hour: r.forecast_records for r in M.next_day_forecast(history).collect()}
+    flat = len(rows) / (42 * 24)
+    err = sum(abs(got[h] - actual[h]) / actual[h] for h in range(24)) / 24
+    flat_err = sum(abs(flat - actual[h]) / actual[h] for h in range(24)) / 24
+    assert set(got) == set(range(24))
+    assert err < 0.15 < flat_err
