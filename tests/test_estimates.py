@@ -11,14 +11,21 @@ from cdrlake.plans.records import with_records
 from tests.conftest import duck_for
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request):
+    import os
+
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
 @pytest.fixture(scope="module")
-def con(sf001):
-    return duck_for(sf001)
+def con(folder):
+    return duck_for(folder)
 
 
-def test_distinct_callers_by_station_month_within_five_percent(spark, sf001, con):
+def test_distinct_callers_by_station_month_within_five_percent(spark, folder, con):
     got = {(r.report_month, r.station_id): (r.n_records, r.n_callers_est)
-           for r in ES.approx_distinct_callers_by_station_month(spark, sf001).collect()}
+           for r in ES.approx_distinct_callers_by_station_month(spark, folder).collect()}
     exact = con.execute(with_records("""
         SELECT strftime(file_date, '%Y-%m'), station_id, count(*), count(DISTINCT caller_prefix_full)
         FROM records WHERE file_date IS NOT NULL GROUP BY 1, 2""")).fetchall()
@@ -30,8 +37,8 @@ def test_distinct_callers_by_station_month_within_five_percent(spark, sf001, con
         assert (est == 0) == (callers == 0)
 
 
-def test_monthly_active_callers_within_two_percent(spark, sf001, con):
-    rows = ES.approx_monthly_active_callers(spark, sf001).collect()
+def test_monthly_active_callers_within_two_percent(spark, folder, con):
+    rows = ES.approx_monthly_active_callers(spark, folder).collect()
     exact = dict((m, (n, c)) for m, n, c in con.execute(with_records("""
         SELECT strftime(file_date, '%Y-%m'), count(*), count(DISTINCT caller_prefix_full)
         FROM records WHERE file_date IS NOT NULL GROUP BY 1""")).fetchall())
@@ -41,8 +48,8 @@ def test_monthly_active_callers_within_two_percent(spark, sf001, con):
         assert r.n_records == n and abs(r.n_callers_est - c) <= 0.02 * c
 
 
-def test_duration_percentiles_have_bounded_rank_error(spark, sf001, con):
-    rows = ES.approx_duration_percentiles(spark, sf001).collect()
+def test_duration_percentiles_have_bounded_rank_error(spark, folder, con):
+    rows = ES.approx_duration_percentiles(spark, folder).collect()
     values = {}
     for st, d in con.execute(with_records(
             "SELECT service_type, duration FROM records WHERE duration IS NOT NULL")).fetchall():
@@ -59,8 +66,8 @@ def test_duration_percentiles_have_bounded_rank_error(spark, sf001, con):
             assert min(abs(i - target) for i in ok) <= 0.01 * n + 1e-9
 
 
-def test_heavy_hitters_meet_share_bounds(spark, sf001, con):
-    rows = {r.caller_prefix_full: r.est_share for r in ES.approx_top_callers(spark, sf001).collect()}
+def test_heavy_hitters_meet_share_bounds(spark, folder, con):
+    rows = {r.caller_prefix_full: r.est_share for r in ES.approx_top_callers(spark, folder).collect()}
     total = con.execute(with_records("SELECT count(*) FROM records")).fetchall()[0][0]
     counts = dict(con.execute(with_records("""
         SELECT caller_prefix_full, count(*) FROM records
@@ -89,8 +96,8 @@ def test_heavy_hitters_on_skewed_rows(spark):
     assert all(abs(got[f"warm{i}"] - 200 / n) <= 0.001 for i in range(5))
 
 
-def test_sampling_everything_gives_exact_totals(spark, sf001, con):
-    rows = ES.sampled_station_revenue(spark, sf001, fraction=1.0).collect()
+def test_sampling_everything_gives_exact_totals(spark, folder, con):
+    rows = ES.sampled_station_revenue(spark, folder, fraction=1.0).collect()
     exact = {(m, s): (n, r) for m, s, n, r in con.execute(with_records("""
         SELECT strftime(file_date, '%Y-%m'), station_id, count(*), coalesce(sum(cost), 0)
         FROM records WHERE file_date IS NOT NULL GROUP BY 1, 2""")).fetchall()}
@@ -100,8 +107,8 @@ def test_sampling_everything_gives_exact_totals(spark, sf001, con):
         assert r.est_records == n and r.est_revenue == pytest.approx(rev) and r.est_revenue_se == 0
 
 
-def test_sampled_revenue_is_close_for_the_year(spark, sf001, con):
-    rows = ES.sampled_station_revenue(spark, sf001, fraction=0.2, seed=3).collect()
+def test_sampled_revenue_is_close_for_the_year(spark, folder, con):
+    rows = ES.sampled_station_revenue(spark, folder, fraction=0.2, seed=3).collect()
     est = sum(r.est_revenue for r in rows)
     se = math.sqrt(sum(r.est_revenue_se ** 2 for r in rows))
     exact = con.execute(with_records(
