@@ -21,7 +21,7 @@ from cdrlake.functions.periods import month_label
 from cdrlake.operators.topk import check_k, top_k
 from cdrlake.schema import CDR_LINES_SCHEMA, LANDED_FILES_SCHEMA
 from cdrlake.sources.landing_log import loaded_deliveries, parse_records
-from cdrlake.streaming.feed import feed_stream
+from cdrlake.streaming.feed import feed_stream, station_file_stream
 from cdrlake.streaming.state import DeltaLogTable, numbered_children
 
 DELIVERY_COLUMNS = ["delivery_id", "file_name", "landed_at", "line_end"]
@@ -343,6 +343,25 @@ def ingest(spark: SparkSession, feed_dir: str, work_dir: str, views: list[str] |
     return p, query
 
 
+def ingest_station_files(spark: SparkSession, landing_dir: str, work_dir: str,
+                         views: list[str] | None = None, once: bool = True,
+                         interval: str | None = None, glob: str = "Telecom-*.csv",
+                         max_files_per_trigger: int | None = None,
+                         archive_dir: str | None = None) -> tuple[Pipeline, StreamingQuery]:
+    """Start loading station CSV files dropped in ``landing_dir`` (subfolders included
+    when the path is a glob such as ``landing/*``).
+
+    Only names matching ``glob`` are read; others stay where they are. With
+    ``archive_dir`` each loaded file is moved there after its batch. A later
+    upload of a name must land under a new path (for example a new upload
+    folder) to be seen as a re-send; it then replaces the earlier content.
+    """
+    p = pipeline(work_dir, views or [])
+    stream = station_file_stream(spark, landing_dir, glob, max_files_per_trigger, archive_dir)
+    query = p.start(stream, f"{work_dir.rstrip('/')}/checkpoint", once, interval)
+    return p, query
+
+
 def run_to_end(spark: SparkSession, feed_dir: str, work_dir: str,
                views: list[str] | None = None, max_files_per_trigger: int | None = 1,
                archive_dir: str | None = None) -> Pipeline:

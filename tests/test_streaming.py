@@ -107,3 +107,36 @@ def test_delta_log_folds_snapshots_and_replays_idempotently(spark):
             table.apply(spark, batch_id, spark.createDataFrame(rows, "k string, n int, s int"))
     got = sorted((r.k or "", r.n, r.s) for r in table.current(spark).collect())
     assert got == [("", 1, 1), ("a", 1, 6)]
+
+
+def test_station_csv_drops_load_and_archive(spark):
+    from cdrlake.streaming.jobs import ingest_station_files
+
+    work = tempfile.mkdtemp(prefix="csvstream-")
+    landing, archive = os.path.join(work, "landing"), os.path.join(work, "archive")
+    os.makedirs(os.path.join(landing, "upload-1"))
+
+    def drop(upload, name, lines):
+        folder = os.path.join(landing, upload)
+        os.makedirs(folder, exist_ok=True)
+        with open(os.path.join(folder, name), "w", newline="") as f:
+            f.write("".join(line + "\r\n" for line in lines))
+
+    def run():
+        p, q = ingest_station_files(spark, f"{landing}/*", f"{work}/job",
+                                    ["station_totals"], archive_dir=archive)
+        q.awaitTermination()
+        return p
+
+    drop("upload-1", A, [L1, L2])
+    drop("upload-1", "notes.txt", ["not a station file"])
+    p = run()
+    assert [tuple(r) for r in p.views["station_totals"].read(spark).collect()] == [
+        ("BTS-001", 2, 60)]
+    drop("upload-2", A, [L1])  # a re-send in a later upload replaces the first content
+    drop("upload-2", "Telecom-2-20250131-23.csv", [L3])
+    p = run()
+    final = {r.station_id: (r.n_records, r.total_duration_sec)
+             for r in p.views["station_totals"].read(spark).collect()}
+    assert final == {"BTS-001": (1, 60), "BTS-002": (1, 10)}
+    assert os.path.exists(os.path.join(landing, "upload-1", "notes.txt"))
