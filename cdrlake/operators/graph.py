@@ -96,7 +96,7 @@ def with_component_size(labels: DataFrame) -> DataFrame:
 
 
 def pagerank(pairs: DataFrame, src: str, dst: str, damping: float = 0.85,
-             tol: float = 1e-5, max_iter: int = 500,
+             tol: float = 5e-5, max_iter: int = 500,
              max_edges_per_task: int = 1_000_000) -> DataFrame:
     """PageRank of a weighted directed graph given one row per (src, dst) event.
 
