@@ -208,14 +208,22 @@ def hourly_station_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     t = file_time_columns(F.col("src_file"))
     return (lines.where(F.col("line") != "")
             .select(t["file_date"].alias("file_date"), t["file_hour"].alias("file_hour"),
-                    t["file_station"].alias("file_station"), "line")
+                    t["file_station"].alias("file_station"), "src_file", "line_no", "line")
             .where(F.col("file_hour").isNotNull()))
 
 
-def daily_compaction(spark: SparkSession, data_dir: str, dst: str | None = None) -> DataFrame:
-    """Compact hourly station files into one partition per day and read it back."""
+def daily_compaction(spark: SparkSession, data_dir: str, dst: str | None = None,
+                     csv_dst: str | None = None) -> DataFrame:
+    """Compact hourly station files into one partition per day and read it back.
+
+    With ``csv_dst``, each day is also written as ``Telecom-ALL-<YYYYMMDD>.csv``
+    there, its lines in file-name order (the hour is then only implied).
+    """
     path = _target(spark, dst, "daily")
-    W.compact_daily(hourly_station_lines(spark, data_dir), path, [data_dir])
+    lines = hourly_station_lines(spark, data_dir)
+    W.compact_daily(lines, path, [data_dir])
+    if csv_dst is not None:
+        W.compact_daily_csv(lines, csv_dst, [data_dir])
     return W.read_compacted(spark, path)
 
 

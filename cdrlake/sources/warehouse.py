@@ -156,3 +156,53 @@ def directory_inventory(spark: SparkSession, path: str, glob: str | None = None)
     files = reader.load(path).select("path", "length")
     return files.agg(F.count(F.lit(1)).alias("n_files"),
                      F.coalesce(F.sum("length"), F.lit(0)).cast("bigint").alias("n_bytes"))
+
+
+def compact_daily_csv(hourly_lines: DataFrame, dst: str, inputs: list[str],
+                      n_ranges: int | None = None,
+                      max_lines_per_file: int = 2_000_000) -> list[str]:
+    """Write each day's hourly lines as ``Telecom-ALL-<YYYYMMDD>.csv`` files under ``dst``.
+
+    ``hourly_lines`` has file_date, src_file, line_no and line. Within a day,
+    lines follow file-name order, then line order, as a plain concatenation
+    of the hourly files would. Rows are range-partitioned on (day, file,
+    line), so a large day is split into consecutive parts instead of one
+    task; a day written as several parts gets ``-<k>`` suffixes in order.
+    Without ``n_ranges``, one counting pass sizes the ranges at about
+    ``max_lines_per_file`` lines, so only days larger than that are split.
+    Lines end with CRLF. Returns the written file paths.
+    """
+    check_outside(dst, inputs)
+    spark = hourly_lines.sparkSession
+    n = n_ranges or max(1, -(-hourly_lines.count() // max_lines_per_file))
+    staging = dst.rstrip("/") + "/_staging"
+    # The writer needs rows grouped by day; sorting on (day, file, line)
+    # already satisfies that, so Spark adds no sort of its own that could
+    # reorder the lines of a day.
+    (hourly_lines.select(F.date_format("file_date", "yyyyMMdd").alias("day"),
+                         "src_file", "line_no", "line")
+     .repartitionByRange(n, "day", "src_file", "line_no")
+     .sortWithinPartitions("day", "src_file", "line_no")
+     .select("day", "line")
+     .write.mode("overwrite").option("lineSep", "\r\n").partitionBy("day").text(staging))
+    jvm = spark.sparkContext._jvm
+    Path = jvm.org.apache.hadoop.fs.Path
+    root = Path(staging)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    written = []
+    for day_dir in sorted(fs.listStatus(root), key=lambda s: s.getPath().getName()):
+        name = day_dir.getPath().getName()
+        if not day_dir.isDirectory() or not name.startswith("day="):
+            continue
+        parts = sorted((s.getPath() for s in fs.listStatus(day_dir.getPath())
+                        if s.getPath().getName().startswith("part-")),
+                       key=lambda p: p.getName())
+        day = name[len("day="):]
+        for k, part in enumerate(parts, start=1):
+            suffix = "" if len(parts) == 1 else f"-{k}"
+            target = Path(dst.rstrip("/") + f"/Telecom-ALL-{day}{suffix}.csv")
+            fs.delete(target, False)
+            fs.rename(part, target)
+            written.append(target.toString())
+    fs.delete(root, True)
+    return written

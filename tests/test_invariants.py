@@ -52,3 +52,17 @@ def test_cross_check_matches_and_flags_a_planted_difference(spark, sf001):
     got = {(r.key, r.status) for r in reconcile(long_form(left, "t", "k", {"v": "v"}),
                                                 long_form(right, "t", "k", {"v": "v"})).collect()}
     assert got == {("a", "match"), ("b", "mismatch"), (None, "match"), ("c", "right_only")}
+
+
+def test_daily_csv_files_hold_every_hourly_line(spark, sf001):
+    import os
+
+    csv_dst = tempfile.mkdtemp(prefix="daily-csv-")
+    daily = WH.daily_compaction(spark, sf001, tempfile.mkdtemp(prefix="daily-"), csv_dst=csv_dst)
+    per_day = {r.file_date.strftime("%Y%m%d"): r.n for r in
+               daily.groupBy("file_date").agg(F.count(F.lit(1)).alias("n")).collect()}
+    names = sorted(n for n in os.listdir(csv_dst) if not n.startswith("."))
+    assert names == [f"Telecom-ALL-{d}.csv" for d in sorted(per_day)]
+    for day, n in per_day.items():
+        with open(os.path.join(csv_dst, f"Telecom-ALL-{day}.csv"), "rb") as f:
+            assert f.read().count(b"\r\n") == n

@@ -152,3 +152,34 @@ def test_sized_conf_scales_with_input():
     assert int(big["spark.sql.shuffle.partitions"]) == 409600
     small = sized_conf(1 << 30, executors=2, cores_per_executor=4)
     assert int(small["spark.sql.shuffle.partitions"]) == 16
+
+
+def test_daily_csv_files_keep_file_order(spark):
+    import datetime as dt
+
+    rows = [(dt.date(2025, 1, 1), "Telecom-2-20250101-00.csv", 1, "b1"),
+            (dt.date(2025, 1, 1), "Telecom-10-20250101-00.csv", 2, "a2"),
+            (dt.date(2025, 1, 1), "Telecom-10-20250101-00.csv", 1, "a1"),
+            (dt.date(2025, 1, 2), "Telecom-1-20250102-05.csv", 1, "c1"),
+            (dt.date(2025, 1, 2), "Telecom-1-20250102-05.csv", 2, "c1")]
+    lines = spark.createDataFrame(rows, "file_date date, src_file string, line_no int, line string")
+    src = tempfile.mkdtemp(prefix="raw-")
+    with pytest.raises(ValueError):
+        W.compact_daily_csv(lines, os.path.join(src, "out"), [src])
+    dst = tempfile.mkdtemp(prefix="daily-csv-")
+    written = W.compact_daily_csv(lines, dst, [src], n_ranges=1)
+    visible = sorted(n for n in os.listdir(dst) if not n.startswith("."))
+    assert visible == ["Telecom-ALL-20250101.csv", "Telecom-ALL-20250102.csv"]
+    assert len(written) == 2
+    with open(os.path.join(dst, "Telecom-ALL-20250101.csv"), "rb") as f:
+        assert f.read() == b"a1\r\na2\r\nb1\r\n"
+    with open(os.path.join(dst, "Telecom-ALL-20250102.csv"), "rb") as f:
+        assert f.read() == b"c1\r\nc1\r\n"
+    many = tempfile.mkdtemp(prefix="daily-csv-")
+    W.compact_daily_csv(lines, many, [src], n_ranges=4)
+    text = b""
+    for name in sorted(os.listdir(many)):
+        if name.startswith("Telecom-ALL-20250101"):
+            with open(os.path.join(many, name), "rb") as f:
+                text += f.read()
+    assert text == b"a1\r\na2\r\nb1\r\n"
