@@ -1,13 +1,14 @@
 """Streaming jobs over the landing feed.
 
-``run`` starts one query whose micro-batches update the raw store and the
-chosen views. Each view defines the signed delta a batch contributes; the
-store tells which earlier content a re-sent name replaces.
+``ingest`` (landing feed) and ``ingest_station_files`` (station CSV drops)
+start one query whose micro-batches update the raw store and the chosen
+views; ``run_to_end`` runs once over what has landed. Each view defines the
+signed delta a batch contributes; the store tells which earlier content a
+re-sent name replaces.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass, field
 from typing import Callable
 
@@ -372,7 +373,3 @@ def run_to_end(spark: SparkSession, feed_dir: str, work_dir: str,
     if q.exception():
         raise q.exception()
     return p
-
-
-def landed_before(cutoff: dt.datetime) -> F.Column:
-    return F.col("landed_at") < F.lit(cutoff)
