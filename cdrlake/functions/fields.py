@@ -27,9 +27,22 @@ def parse_decimal(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
 
 
+def split_line(line: Column) -> Column:
+    """The comma-separated fields of a raw line as an array (no quoting)."""
+    return F.split(line, ",", -1)
+
+
 def parse_fields(line: Column) -> list[Column]:
-    """The seven typed record columns of a raw line, named as in the record schema."""
-    parts = F.split(line, ",", -1)
+    """The seven typed record columns of a raw line, named as in the record schema.
+
+    For many rows, select ``split_line`` into a column first and pass it to
+    ``fields_from_parts``: the line is then split once instead of per field.
+    """
+    return fields_from_parts(split_line(line))
+
+
+def fields_from_parts(parts: Column) -> list[Column]:
+    """The seven typed record columns from an already split line."""
     out = []
     for i, (name, dtype) in enumerate(RECORD_FIELDS):
         raw = F.nullif(F.get(parts, i), F.lit(""))

@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cdrlake.functions.fields import parse_fields
+from cdrlake.functions.fields import fields_from_parts, split_line
 from cdrlake.functions.names import file_time_columns, is_station_file
 from cdrlake.schema import CDR_LINES_SCHEMA, LANDED_FILES_SCHEMA, TARIFF_SCHEMA
 
@@ -109,8 +109,11 @@ def parse_records(lines: DataFrame) -> DataFrame:
     header lines and repeated lines are ordinary records.
     """
     name = F.col("src_file")
-    return (lines.where(F.col("line") != "")
-            .select("src_file", "line_no", *parse_fields(F.col("line")))
+    # Splitting in its own projection makes Spark split each line once; the
+    # optimizer keeps the two projections apart rather than repeat the split.
+    split = (lines.where(F.col("line") != "")
+             .select("src_file", "line_no", split_line(F.col("line")).alias("_parts")))
+    return (split.select("src_file", "line_no", *fields_from_parts(F.col("_parts")))
             .withColumns(file_time_columns(name)))
 
 
