@@ -26,13 +26,26 @@ def to_minutes(seconds: F.Column) -> F.Column:
     return F.round(seconds / 60.0, 2)
 
 
+def _name_prefilter(cdr: DataFrame, digits: str) -> DataFrame:
+    """Keep rows whose source file name could carry the period (``-<digits>``).
+
+    Every name dated in the period contains it, so this cheap string test
+    only skips the file-name parsing for rows of other periods; the exact
+    period filter still decides.
+    """
+    if "src_file" not in cdr.columns:
+        return cdr
+    return cdr.where(F.col("src_file").contains(f"-{digits}"))
+
+
 def in_year(cdr: DataFrame, year: str) -> DataFrame:
-    return cdr.where(F.col("year") == parse_year(year))
+    y = parse_year(year)
+    return _name_prefilter(cdr, y).where(F.col("year") == y)
 
 
 def in_month(cdr: DataFrame, month: str) -> DataFrame:
     y, m = parse_month(month)
-    return cdr.where((F.col("year") == y) & (F.col("month") == m))
+    return _name_prefilter(cdr, y + m).where((F.col("year") == y) & (F.col("month") == m))
 
 
 def top_callers(cdr: DataFrame, k: int = 10) -> DataFrame:
