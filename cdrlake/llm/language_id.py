@@ -103,23 +103,23 @@ def has_letter(text: pa.Array) -> np.ndarray:
     return pc.fill_null(pc.match_substring_regex(text, r"\p{L}"), False).to_numpy(zero_copy_only=False)
 
 
-def fit_languages(labelled: DataFrame, max_texts: int = 4000, windows_per_text: int = 4,
+def fit_languages(labelled: DataFrame, max_texts: int = 4000, max_windows: int = 16_000,
                   epochs: int = 6) -> ByteNetwork:
     """Train on at most ``max_texts`` rows of text and lang, chosen by hash, with a language each.
 
-    Rows without a letter or a language teach nothing; without any row left,
+    Of all windows of those texts, ``max_windows`` at random are used. Rows without a letter or a language teach nothing; without any row left,
     every prediction is ``und``.
     """
     rows = (labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
             .select("text", "lang").orderBy(F.xxhash64("text", "lang"), "lang")
-            .limit(max_texts).select(F.substring("text", 1, WINDOW * windows_per_text).alias("text"), "lang").toArrow())
+            .limit(max_texts).toArrow())
     languages = sorted(set(rows["lang"].to_pylist()))
     network = ByteNetwork(languages)
     if languages:
         windows, text = cut_windows(*utf8(rows["text"].combine_chunks()))
         target = np.array([languages.index(x) for x in rows["lang"].to_pylist()])[text]
-        full = windows[:, WINDOW // 4] > 0
-        network.train(windows[full], target[full], epochs) if full.any() else network.train(windows, target, epochs)
+        chosen = np.random.default_rng(7).permutation(len(windows))[:max_windows]
+        network.train(windows[chosen], target[chosen], epochs)
     return network
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdrlake.llm.words import LOWER, RangeHash, distinct, small_batches, utf8, word_spans
+from cdrlake.llm.words import LOWER, RangeHash, small_batches, utf8, word_spans
 from cdrlake.session import checkpoint_dir
 
 BITS = 18
@@ -28,8 +28,9 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(before))
     words = RangeHash(LOWER[data])(starts, ends)
     tails = RangeHash(data)(np.maximum(starts, ends - 2), ends) ^ np.uint64(1 << 63)
-    found = np.concatenate([words, tails]) >> np.uint64(64 - BITS)
-    return distinct(np.concatenate([text, text]), found)
+    found = (np.concatenate([words, tails]) >> np.uint64(64 - BITS)).astype(np.int64)
+    both = np.unique((np.concatenate([text, text]) << BITS) | found)
+    return both >> BITS, both & ((1 << BITS) - 1)
 
 
 class WordEvidence:
@@ -40,8 +41,7 @@ class WordEvidence:
 
     def fit(self, texts: pa.Array, good: np.ndarray, min_texts: int = 8, steps: int = 150) -> None:
         text, feature = features(texts)
-        feature = feature.astype(np.int64)
-        often = np.bincount(feature, minlength=1 << BITS) >= min_texts
+            often = np.bincount(feature, minlength=1 << BITS) >= min_texts
         text, feature = text[often[feature]], feature[often[feature]]
         share = np.clip(good.mean(), 0.01, 0.99) if len(good) else 0.5
         self.bias = float(np.log(share / (1 - share)))
@@ -53,7 +53,7 @@ class WordEvidence:
             self.weights += 0.15 * slope / np.sqrt(speed)
 
     def logits(self, text: np.ndarray, feature: np.ndarray, texts: int) -> np.ndarray:
-        return np.clip(np.bincount(text, self.weights[feature.astype(np.int64)], texts) + self.bias, -12, 12)
+        return np.clip(np.bincount(text, self.weights[feature], texts) + self.bias, -12, 12)
 
 
 def fit_evidence(labelled: DataFrame, max_texts: int = 6000) -> WordEvidence:

@@ -95,30 +95,32 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def windows(hashes: np.ndarray, before: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and text number of each run of ``width`` words inside one text.
+    """Hashes of each run of ``width`` words inside one text, and where each text's begin.
 
     A text with fewer words, but at least one, has a single window: all of them.
     """
     counts = np.diff(before)
-    text = np.repeat(np.arange(len(counts)), counts)
-    n = max(0, len(hashes) - width + 1)
-    total = np.zeros(n, np.uint64)
+    left = np.repeat(before[1:], counts) - np.arange(len(hashes))  # words from here to the text's end
+    padded = np.concatenate([hashes, np.zeros(width, np.uint64)])
+    total = np.zeros(len(hashes), np.uint64)
     for i in range(width):
-        total = mixed(total * np.uint64(3) + hashes[i: i + n])
-    inside = text[:n] == text[width - 1: width - 1 + n]
+        total = mixed(total * np.uint64(3) + padded[i: i + len(hashes)])
     short = np.flatnonzero((counts > 0) & (counts < width))
     rest = np.full(len(short), width, np.uint64)
     for i in range(width - 1):
         more = counts[short] > i
-        at = before[short][more] + i
-        rest[more] = mixed(rest[more] * np.uint64(5) + hashes[at])
-    return np.concatenate([total[inside], rest]), np.concatenate([text[:n][inside], short])
-
-
-def distinct(text: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (text, hash) pairs in order; ``text`` numbers stay below 2**12 to 2**20."""
-    order = np.lexsort((hashes, text))
-    text, hashes = text[order], hashes[order]
-    new = np.ones(len(text), bool)
-    new[1:] = (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1])
-    return text[new], hashes[new]
+        rest[more] = mixed(rest[more] * np.uint64(5) + hashes[before[short][more] + i])
+    inside = left >= width
+    total[before[short]], inside[before[short]] = rest, True
+    return total[inside], np.concatenate([[0], np.cumsum(np.where(counts < width, counts > 0, counts - width + 1))])
+
+
+def distinct(hashes: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different hashes of each text, in order, and where each text's begin."""
+    hashes = hashes.copy()
+    for a, b in zip(edges[:-1], edges[1:], strict=True):
+        hashes[a:b].sort()
+    new = np.ones(len(hashes), bool)
+    new[1:] = hashes[1:] != hashes[:-1]
+    new[edges[:-1][np.diff(edges) > 0]] = True
+    return hashes[new], np.concatenate([[0], np.cumsum(new)])[edges]
