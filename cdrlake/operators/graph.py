@@ -1,9 +1,8 @@
 """Graph algorithms on the call graph, as iterated DataFrame joins.
 
-Connected components use the large-star / small-star alternation (Kiveris
-et al., "Connected Components in MapReduce and Beyond", SoCC 2014), which
-converges in O(log^2 n) rounds and leaves every component as a star around
-its smallest vertex. PageRank is plain power iteration with dangling mass
+Connected components hook every vertex to its smallest neighbour, follow these
+parents to their roots by pointer jumping, and contract the edges to the roots,
+until no edge is left. PageRank is plain power iteration with dangling mass
 spread evenly. Every round checkpoints its edge or rank table to the
 session's checkpoint folder, so lineage stays one round deep and a lost
 executor costs at most one round.
@@ -25,68 +24,44 @@ from cdrlake.session import checkpoint_dir, partitioned_checkpoint
 log = logging.getLogger(__name__)
 
 
-def _normalized(pairs: DataFrame, a: str, b: str) -> DataFrame:
-    """Undirected edges as (a, b) with a < b, self-loops dropped, no repeats."""
-    return (pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-            .where(F.col("a") != F.col("b")).distinct())
+def _to_roots(parent: DataFrame) -> DataFrame:
+    """Follow (vertex, parent) up to the vertices that are their own parents."""
+    while True:
+        above = parent.select(F.col("vertex").alias("parent"), F.col("parent").alias("above"))
+        step = parent.join(above, "parent").select(
+            "vertex", F.col("above").alias("parent"), (F.col("above") != F.col("parent")).alias("moved")).checkpoint()
+        parent = step.drop("moved")
+        if step.where("moved").isEmpty():
+            return parent
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    sym = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
-        edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
-    mins = sym.groupBy("u").agg(F.min("v").alias("mv")).select(
-        "u", F.least("u", "mv").alias("m"))
-    out = sym.join(mins, "u").where(F.col("v") > F.col("u"))
-    # v > u >= m, so no self-links; repeats are removed after the small star.
-    return out.select(F.col("m").alias("a"), F.col("v").alias("b"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    # Each edge seen from its larger end: u = b, its smaller neighbour v = a.
-    oriented = edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
-    mins = oriented.groupBy("u").agg(F.min("v").alias("m"))
-    to_min = oriented.join(mins, "u").select("v", "m")
-    self_to_min = mins.select(F.col("u").alias("v"), "m")
-    return _normalized(to_min.unionByName(self_to_min), "v", "m")
-
-
-def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every edge joins a root (no smaller neighbour) to a leaf with one root.
-
-    One aggregation: per vertex, how often it is the smaller end (a) and the
-    larger end (b) of an edge. A star forest has no vertex on both sides and
-    no vertex that is the larger end twice.
-    """
-    ends = (edges.select(F.col("a").alias("x"), F.lit(1).alias("as_a"), F.lit(0).alias("as_b"))
-            .unionByName(edges.select(F.col("b").alias("x"), F.lit(0).alias("as_a"),
-                                      F.lit(1).alias("as_b"))))
-    per_vertex = ends.groupBy("x").agg(F.sum("as_a").alias("na"), F.sum("as_b").alias("nb"))
-    return per_vertex.where(((F.col("na") > 0) & (F.col("nb") > 0)) | (F.col("nb") > 1)).isEmpty()
-
-
-def connected_components(pairs: DataFrame, src: str, dst: str,
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(pairs: DataFrame, src: str, dst: str) -> DataFrame:
     """Component of every vertex: (vertex, component_id = smallest vertex in it).
 
     ``pairs`` holds one undirected link per row; a row linking a vertex to
-    itself adds the vertex without a link.
+    itself adds the vertex without a link. Repeated pairs are dropped before
+    anything is stored.
     """
-    spark = pairs.sparkSession
-    checkpoint_dir(spark)
-    pairs = pairs.select(F.col(src).alias("s"), F.col(dst).alias("d")).checkpoint()
-    vertices = (pairs.select(F.col("s").alias("vertex"))
-                .unionByName(pairs.select(F.col("d").alias("vertex"))).distinct())
-    edges = _normalized(pairs, "s", "d").checkpoint()
-    for round_no in range(1, max_rounds + 1):
-        edges = _small_star(_large_star(edges)).checkpoint()
-        if _is_star_forest(edges):
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    log.info("components settled after %d rounds", round_no)
-    leaf_root = edges.select(F.col("b").alias("vertex"), F.col("a").alias("root"))
-    return (vertices.join(leaf_root, "vertex", "left")
-            .select("vertex", F.coalesce("root", "vertex").alias("component_id")))
+    checkpoint_dir(pairs.sparkSession)
+    edges = (pairs.select(F.least(src, dst).alias("a"), F.greatest(src, dst).alias("b"))
+             .distinct().checkpoint())
+    labels = edges.select(F.explode(F.array("a", "b")).alias("vertex")).distinct()
+    labels = labels.withColumn("component_id", F.col("vertex"))
+    edges, rounds = edges.where("a != b"), 0
+    while not edges.isEmpty():
+        rounds += 1
+        ends = edges.select(F.explode(F.array(
+            F.struct(F.col("a").alias("vertex"), F.col("a").alias("near")),
+            F.struct(F.col("b").alias("vertex"), F.col("a").alias("near")))).alias("e")).select("e.*")
+        root = _to_roots(ends.groupBy("vertex").agg(F.min("near").alias("parent")).checkpoint())
+        labels = (labels.join(root.withColumnRenamed("vertex", "component_id"), "component_id", "left")
+                  .select("vertex", F.coalesce("parent", "component_id").alias("component_id"))).checkpoint()
+        for end in ("a", "b"):
+            edges = edges.join(root.withColumnRenamed("vertex", end), end).drop(end).withColumnRenamed("parent", end)
+        edges = (edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                 .distinct().checkpoint())
+    log.info("components settled after %d rounds", rounds)
+    return labels
 
 
 def with_component_size(labels: DataFrame) -> DataFrame:
