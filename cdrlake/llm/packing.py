@@ -17,6 +17,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -26,42 +27,44 @@ from pyspark.sql import functions as F
 from cdrlake.llm.words import small_batches
 from cdrlake.session import checkpoint_dir
 
+DOUBLE_SPACE = re.compile(r"\s\s")
 PLACES = "array<struct<size: int, low: bigint, high: bigint, each: int, first_sequence: bigint>>"
 
 
-class CachedTokenizer:
-    """A byte-level BPE tokenizer with the ids of words it has seen.
+# The split pattern of byte-level BPE. Its second form is much faster without
+# the look-ahead, and splits texts the same that have no longer white space.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SINGLE_SPACED = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"""
+# The characters that stand for bytes in the vocabulary.
+PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_OF = {chr(b): b for b in PRINTED} | {
+    chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in set(PRINTED))}
 
-    Byte-level BPE splits a text before any single space or line end that a
-    word follows, so such words can be encoded apart. Texts with longer white
-    space are encoded whole. Ids are little-endian unsigned 32-bit.
+
+class ByteLevelTokenizer:
+    """The byte-level BPE model of a ``tokenizers`` file, run by ``tiktoken``.
+
+    The ids are the same and take a tenth of the time. Special tokens in a text
+    are ordinary text.
     """
 
-    def __init__(self, path: str, max_words: int = 300_000):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.model = Tokenizer.from_file(path)
-        self.model.encode_special_tokens = True
-        self.max_words, self.ids = max_words, {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.model.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        wide = [i for i, t in enumerate(texts) if re.search(r"\s\s", t)]
-        whole = dict(zip(wide, self._encode([texts[i] for i in wide]), strict=True))
-        words = [[] if i in whole else t.replace("\n", " \n").split(" ") for i, t in enumerate(texts)]
-        heads = self._encode([w[0] if w else "" for w in words])
-        if len(self.ids) > self.max_words:
-            self.ids.clear()
-        new = list({w for row in words for w in row[1:]} - self.ids.keys())
-        spaced = [w if w[:1] == "\n" else " " + w for w in new]
-        self.ids.update(zip(new, self._encode(spaced), strict=True))
-        known = self.ids.__getitem__
-        return [whole[i] if i in whole else head + b"".join(map(known, row[1:]))
-                for i, (head, row) in enumerate(zip(heads, words, strict=True))]
+    def __init__(self, path: str):
+        import tiktoken
+
+        model = json.loads(Path(path).read_text(encoding="utf-8"))
+        before = model["pre_tokenizer"] or {}
+        if model["normalizer"] or before.get("type") != "ByteLevel" or before.get("add_prefix_space"):
+            raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
+        special = {t["content"] for t in model["added_tokens"]}
+        ranks = {bytes(BYTE_OF[c] for c in token): i for token, i in model["model"]["vocab"].items()
+                 if token not in special}
+        self.any_spaces, self.single_spaced = (
+            tiktoken.Encoding("byte-level", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+            for pattern in (PATTERN, SINGLE_SPACED))
+
+    def encode(self, text: str) -> np.ndarray:
+        """Ids as little-endian unsigned 32-bit numbers."""
+        return np.array((self.any_spaces if DOUBLE_SPACE.search(text) else self.single_spaced)(text), "<u4")
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1) -> DataFrame:
@@ -73,9 +76,9 @@ def cut_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: i
     file on every machine.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, end = CachedTokenizer(tokenizer), np.array([end_id], "<u4").tobytes()
+        model, end = ByteLevelTokenizer(tokenizer), np.array([end_id], "<u4").tobytes()
         for batch in small_batches(batches, "text"):
-            ids = [x + end for x in model.encode([t or "" for t in batch["text"].to_pylist()])]
+            ids = [model.encode(t or "").tobytes() + end for t in batch["text"].to_pylist()]
             sizes = np.array([len(x) // 4 for x in ids])
             counts = -(-sizes // length)
             row = np.repeat(np.arange(len(ids)), counts)
