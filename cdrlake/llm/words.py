@@ -56,6 +56,11 @@ class RangeHash:
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mixed((self.sums[ends] - self.sums[starts]) * self.down[starts])
 
+    def every(self, width: int) -> np.ndarray:
+        """Hashes of all ranges of ``width`` bytes, by where they start."""
+        n = max(0, len(self.sums) - width)
+        return mixed((self.sums[width:] - self.sums[:n]) * self.down[:n])
+
 
 def small_batches(batches: Iterator[pa.RecordBatch], column: str,
                   max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
