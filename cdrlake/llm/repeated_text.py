@@ -11,7 +11,9 @@ segments are streamed against it. Where the longest match reaches ``length``,
 the smallest document of that match decides.
 
 Numbers go between tasks as arrays, one row per batch and bucket, which costs a
-tenth of a row for each number.
+tenth of a row for each number. What a batch can settle alone isn't sent to the
+bucket of its gram: of a passage that half of all documents share, each batch
+sends two grams and one text.
 """
 
 from __future__ import annotations
@@ -70,6 +72,23 @@ def dealt(bucket: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordB
         names=["bucket", *columns])
 
 
+def _first_last(group: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, the smallest and the largest document among the rows of its group."""
+    order = np.argsort(group)
+    first = np.flatnonzero(np.diff(group[order], prepend=~group[order[:1]]))
+    if not len(first):
+        return doc, doc
+    counts = np.diff(np.append(first, len(order)))
+    found = np.empty((2, len(doc)), np.int64)
+    found[0, order] = np.repeat(np.minimum.reduceat(doc[order], first), counts)
+    found[1, order] = np.repeat(np.maximum.reduceat(doc[order], first), counts)
+    return found[0], found[1]
+
+
+def _by_id(doc: np.ndarray, buckets: int) -> np.ndarray:
+    return (mixed(doc.astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+
+
 def _blobs(values: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [
         None, pa.py_buffer((ends * values.itemsize).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
@@ -85,16 +104,22 @@ def by_document(docs: np.ndarray, values: np.ndarray, name: str) -> pa.Table:
     return pa.table({"doc_id": docs[first], name: _blobs(values, np.append(first, len(docs)))})
 
 
+def send_grams(gram: np.ndarray, doc: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Grams to their buckets; those of documents between the first and last that have one are settled."""
+    low, high = _first_last(gram, doc)
+    open_ = (doc == low) | (doc == high)
+    yield dealt((gram[open_] % np.uint64(buckets)).astype(np.int64), buckets, gram=gram[open_], doc=doc[open_],
+                known=np.zeros(open_.sum(), np.uint8))
+    if not open_.all():
+        yield dealt(_by_id(doc[~open_], buckets), buckets, gram=gram[~open_], doc=doc[~open_],
+                    known=np.ones((~open_).sum(), np.uint8))
+
+
 def shared_grams(table: pa.Table) -> pa.Table:
     """Of one bucket's grams, those in two documents or more, by document."""
     gram, doc = _gathered(table["gram"], np.uint64), _gathered(table["doc"], np.int64)
-    order = np.argsort(gram)
-    gram, doc = gram[order], doc[order]
-    first = np.flatnonzero(np.diff(gram, prepend=~gram[:1]))
-    if not len(first):
-        return by_document(doc, gram, "grams")
-    shared = np.minimum.reduceat(doc, first) != np.maximum.reduceat(doc, first)
-    keep = np.repeat(shared, np.diff(np.append(first, len(gram))))
+    low, high = _first_last(gram, doc)
+    keep = (low != high) | (_gathered(table["known"], np.uint8) > 0)
     gram, doc = gram[keep], doc[keep]
     order = np.lexsort((gram, doc))
     gram, doc = gram[order], doc[order]
@@ -107,6 +132,11 @@ def repeats_in_bucket(table: pa.Table, length: int) -> pa.Table:
     """By document, the (start, end) of runs of strings that a smaller document has too."""
     doc, start = _gathered(table["doc"], np.int64), _gathered(table["start"], np.int64)
     size, data = _gathered(table["size"], np.uint8).astype(np.int64), _gathered(table["bytes"], np.uint8)
+    known = _gathered(table["known"], np.uint8) > 0
+    strings = size[known] - length + 1
+    settled = np.repeat(doc[known], strings), np.repeat(start[known] - np.cumsum(strings) + strings, strings)
+    settled = settled[0], settled[1] + np.arange(len(settled[1]))
+    doc, start, size = doc[~known], start[~known], size[~known]
     ends = np.cumsum(size)
     _, chosen, same = np.unique(RangeHash(data)(ends - size, ends), return_index=True, return_inverse=True)
     sizes, width = size[chosen], 2 * length - GRAM + 1
@@ -126,7 +156,7 @@ def repeats_in_bucket(table: pa.Table, length: int) -> pa.Table:
             found[row[far], position] = group_doc[index.group[rank[far]]]
 
     hit, at = np.nonzero(found[same] < doc[:, None])
-    doc, at = doc[hit], start[hit] + at
+    doc, at = np.concatenate([doc[hit], settled[0]]), np.concatenate([start[hit] + at, settled[1]])
     order = np.lexsort((at, doc))
     doc, at = doc[order], at[order]
     new = np.ones(len(at) + 1, bool)
@@ -172,14 +202,14 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     spark = docs.sparkSession
     checkpoint_dir(spark)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = 16 * buckets  # an index takes some hundred times the memory of its text
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     named = docs.where("doc_id IS NOT NULL")
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             text, _, _, gram = segments(*utf8(batch["text"]), length)
-            doc = batch["doc_id"].to_numpy()[text]
-            yield dealt((gram % np.uint64(buckets)).astype(np.int64), buckets, gram=gram, doc=doc)
+            yield from send_grams(gram, batch["doc_id"].to_numpy()[text], buckets)
 
     def shared_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
@@ -188,13 +218,16 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             wanted = [np.frombuffer(b"".join(x), np.uint64) for x in batch["grams"].to_pylist()]
             owner = np.repeat(np.arange(len(wanted)), [len(x) for x in wanted]).astype(np.uint64)
             keep = np.isin(mixed(gram ^ mixed(text.astype(np.uint64))), mixed(np.concatenate(wanted) ^ mixed(owner)))
-            text, begin, size = text[keep], begin[keep], strings[keep] + length - 1
-            bucket = (gram[keep] % np.uint64(buckets)).astype(np.int64)
+            begin, size, gram = begin[keep], strings[keep] + length - 1, gram[keep]
+            doc, start = batch["doc_id"].to_numpy()[text[keep]], begin - offsets[text[keep]]
+            low, _ = _first_last(RangeHash(data)(begin, begin + size), doc)
+            known = (low < doc).astype(np.uint8)  # an equal segment of a smaller document is in this batch
+            bucket = np.where(known, _by_id(doc, parts), (gram % np.uint64(parts)).astype(np.int64))
             order = np.argsort(bucket, kind="stable")
+            order, sent = order[known[order] == 0], np.where(known, 0, size)
             first = np.repeat(begin[order] - np.cumsum(size[order]) + size[order], size[order])
-            ends = np.concatenate([[0], np.cumsum(np.bincount(bucket, size, buckets))]).astype(np.int64)
-            out = dealt(bucket, buckets, doc=batch["doc_id"].to_numpy()[text], start=begin - offsets[text],
-                        size=size.astype(np.uint8))
+            ends = np.concatenate([[0], np.cumsum(np.bincount(bucket, sent, parts))]).astype(np.int64)
+            out = dealt(bucket, parts, doc=doc, start=start, size=size.astype(np.uint8), known=known)
             yield out.append_column("bytes", _blobs(data[first + np.arange(len(first))], ends))
 
     hashed = named.where(F.octet_length("text") >= length).select("doc_id", F.sha2("text", 256).alias("digest"))
@@ -202,11 +235,11 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     firsts = hashed.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
     copies = hashed.join(firsts, "digest").where("doc_id > first_id").select("doc_id").distinct()
 
-    wanted = (named.mapInArrow(grams, "bucket int, gram binary, doc binary")
+    wanted = (named.mapInArrow(grams, "bucket int, gram binary, doc binary, known binary")
               .groupBy("bucket").applyInArrow(shared_grams, "doc_id long, grams binary")
               .join(copies, "doc_id", "left_anti").groupBy("doc_id").agg(F.collect_list("grams").alias("grams")))
     spans = (named.join(wanted, "doc_id")
-             .mapInArrow(shared_segments, "bucket int, doc binary, start binary, size binary, bytes binary")
+             .mapInArrow(shared_segments, "bucket int, doc binary, start binary, size binary, known binary, bytes binary")
              .groupBy("bucket").applyInArrow(lambda t: repeats_in_bucket(t, length), "doc_id long, spans binary")
              .groupBy("doc_id").agg(F.collect_list("spans").alias("spans")))
     marks = spans.join(copies.withColumn("copy", F.lit(True)), "doc_id", "full")
