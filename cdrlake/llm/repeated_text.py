@@ -149,11 +149,17 @@ def repeats_in_bucket(table: pa.Table, length: int) -> pa.Table:
     np.minimum.at(smallest, same, doc)
     groups = np.flatnonzero(np.diff(index.group, prepend=-1))
     group_doc = np.minimum.reduceat(smallest[index.row_of], groups) if len(groups) else smallest
-    found = np.full((len(chosen), length - GRAM + 1), np.iinfo(np.int64).max)
-    for row, position, rank, matched in index.matches(rows, sizes):
+    found = np.repeat(smallest[:, None], length - GRAM + 1, 1)
+    found[np.arange(length - GRAM + 1) > (sizes - length)[:, None]] = np.iinfo(np.int64).max
+    # Where no smaller document has the gram, none has any of the segment's strings.
+    begins = ends - size
+    pairs = np.stack([begins, ends - GRAM + 1], 1).ravel()
+    gram = np.minimum.reduceat(np.append(RangeHash(data).every(GRAM), np.uint64(0)), pairs)[::2] if len(size) else data
+    later = np.flatnonzero(_first_last(gram[chosen], smallest)[0] < smallest)
+    for row, position, rank, matched in index.matches(rows[later], sizes[later]):
         far = matched >= length
         if far.any():
-            found[row[far], position] = group_doc[index.group[rank[far]]]
+            found[later[row[far]], position] = group_doc[index.group[rank[far]]]
 
     hit, at = np.nonzero(found[same] < doc[:, None])
     doc, at = np.concatenate([doc[hit], settled[0]]), np.concatenate([start[hit] + at, settled[1]])
@@ -203,7 +209,9 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     checkpoint_dir(spark)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     parts = 16 * buckets  # an index takes some hundred times the memory of its text
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    if docs.schema["doc_id"].dataType.simpleString() != "bigint":
+        docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
+    docs = docs.select("doc_id", "text")
     named = docs.where("doc_id IS NOT NULL")
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,11 +11,12 @@ from __future__ import annotations
 import numpy as np
 
 END = 255  # ends a string; no byte of UTF-8 text has this value
+SMALLER = np.uint64(1) << np.arange(0, 64, 8, dtype=np.uint64)
 
 
 def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order of the keys, equal ones as they stand, and each key's rank among the different ones."""
-    order = np.argsort(keys, kind="stable")
+    """Order of the keys, and each key's rank among the different ones."""
+    order = np.argsort(keys)
     new = np.empty(len(keys), np.int64)
     new[:1] = 0
     new[1:] = keys[order[1:]] != keys[order[:-1]]
@@ -29,7 +30,7 @@ class RunLengthIndex:
 
     def __init__(self, rows: np.ndarray, sizes: np.ndarray, depth: int):
         n, width = rows.shape
-        self.rows, self.width = rows, width
+        self.width, self.sizes = width, sizes
         padded = np.pad(rows, ((0, 0), (0, 8)), constant_values=END)
         keys = np.lib.stride_tricks.sliding_window_view(padded, 8, 1)[:, :width]
         used = np.arange(width) <= sizes[:, None]
@@ -50,6 +51,7 @@ class RunLengthIndex:
                 self_same = further(ranks, depth - known)
             order, ranks = _ranks(further(ranks, step))
             known += step
+        order = np.argsort((ranks << 32) | np.arange(len(ranks)))  # equal strings in the order of their rows
         self.suffix = at[order]  # row * width + position
         row = self.suffix // width
         # Suffixes that agree in their first ``depth`` bytes lie side by side.
@@ -61,6 +63,7 @@ class RunLengthIndex:
         heads = np.flatnonzero(np.diff(before, prepend=-1))
         self.heads, self.letter = heads, before[heads].astype(np.int64)
         self.tails = np.append(heads[1:], len(before)) - 1
+        self.run_of = np.repeat(np.arange(len(heads)), self.tails - heads + 1)
         first = np.concatenate([[0], np.cumsum(np.bincount(rows.ravel()[at], minlength=256))])
         by_letter = np.argsort(self.letter, kind="stable")
         lengths = (self.tails - heads + 1)[by_letter]
@@ -71,18 +74,20 @@ class RunLengthIndex:
         self.target[by_letter] = first[self.letter[by_letter]] + total - base
         self.by_letter, self.start = by_letter, start
         self.head_at, self.tail_at = self.suffix[heads], self.suffix[self.tails]
-        self.flat = np.pad(rows.ravel(), (0, width), constant_values=END)
+        flat = np.pad(rows.ravel(), (0, 8), constant_values=END)
+        self.words = np.lib.stride_tricks.sliding_window_view(flat, 8).copy().view(">u8").ravel().astype(np.uint64)
 
     def _common(self, a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
         """Common bytes of the suffixes at text positions a and b, ``most`` at most."""
-        length, live = np.zeros(len(a), np.int64), np.arange(len(a))
+        for at in (a, b):
+            most = np.minimum(most, self.sizes[at // self.width] - at % self.width)
+        length, live = np.zeros(len(a), np.int64), np.flatnonzero(most > 0)
         while len(live):
             reach = length[live]
-            go = (reach < most[live]) & (self.flat[a[live] + reach] == self.flat[b[live] + reach]) & (
-                self.flat[a[live] + reach] != END)
-            live = live[go]
-            length[live] += 1
-        return length
+            other = self.words[a[live] + reach] ^ self.words[b[live] + reach]
+            length[live] += (other[:, None] < SMALLER).sum(1)  # zero bytes at the front
+            live = live[(other == 0) & (length[live] < most[live])]
+        return np.minimum(length, most)
 
     def matches(self, queries: np.ndarray, sizes: np.ndarray):
         """For each position from the last to the first: query numbers, position, suffix rank, match length.
@@ -95,7 +100,7 @@ class RunLengthIndex:
         for position in range(int(sizes.max(initial=0)) - 1, -1, -1):
             live = np.flatnonzero(sizes > position)
             letter = queries[live, position].astype(np.int64)
-            run = np.searchsorted(self.heads, rank[live], "right") - 1
+            run = self.run_of[rank[live]]
             stay = self.letter[run] == letter
             on = live[stay]
             rank[on] += self.target[run[stay]] - self.heads[run[stay]]
