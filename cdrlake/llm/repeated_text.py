@@ -30,6 +30,8 @@ from cdrlake.llm.words import RangeHash, mixed, small_batches, utf8
 from cdrlake.session import checkpoint_dir
 
 GRAM = 20
+SPAN = "i8,i8"
+SENT = "bucket int, doc binary, value binary"
 
 
 def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -98,10 +100,21 @@ def _gathered(column: pa.ChunkedArray | pa.Array, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(x for x in column.to_pylist() if x), kind)
 
 
-def by_document(docs: np.ndarray, values: np.ndarray, name: str) -> pa.Table:
-    """One row per document with its values as bytes; ``docs`` is in order."""
-    first = np.flatnonzero(np.diff(docs, prepend=docs[:1] - 1))
-    return pa.table({"doc_id": docs[first], name: _blobs(values, np.append(first, len(docs)))})
+def by_document(docs: np.ndarray, values: np.ndarray, buckets: int) -> pa.Table:
+    """Values on their way to their documents."""
+    return pa.Table.from_batches([dealt(_by_id(docs, buckets), buckets, doc=docs, value=values)])
+
+
+def gathered_by_document(sent: DataFrame, kind: str) -> DataFrame:
+    """One row per document with all its values as bytes, from the rows of by_document()."""
+    def gather(table: pa.Table) -> pa.Table:
+        doc, value = _gathered(table["doc"], np.int64), _gathered(table["value"], np.dtype(kind))
+        order = np.argsort(doc, kind="stable")
+        doc = doc[order]
+        first = np.flatnonzero(np.diff(doc, prepend=~doc[:1]))
+        return pa.table({"doc_id": doc[first], "found": _blobs(value[order], np.append(first, len(doc)))})
+
+    return sent.groupBy("bucket").applyInArrow(gather, "doc_id long, found binary")
 
 
 def send_grams(gram: np.ndarray, doc: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -115,21 +128,16 @@ def send_grams(gram: np.ndarray, doc: np.ndarray, buckets: int) -> Iterator[pa.R
                     known=np.ones((~open_).sum(), np.uint8))
 
 
-def shared_grams(table: pa.Table) -> pa.Table:
-    """Of one bucket's grams, those in two documents or more, by document."""
+def shared_grams(table: pa.Table, buckets: int) -> pa.Table:
+    """Of one bucket's grams, those in two documents or more, for these documents."""
     gram, doc = _gathered(table["gram"], np.uint64), _gathered(table["doc"], np.int64)
     low, high = _first_last(gram, doc)
     keep = (low != high) | (_gathered(table["known"], np.uint8) > 0)
-    gram, doc = gram[keep], doc[keep]
-    order = np.lexsort((gram, doc))
-    gram, doc = gram[order], doc[order]
-    new = np.ones(len(gram), bool)
-    new[1:] = (gram[1:] != gram[:-1]) | (doc[1:] != doc[:-1])
-    return by_document(doc[new], gram[new], "grams")
+    return by_document(doc[keep], gram[keep], buckets)
 
 
-def repeats_in_bucket(table: pa.Table, length: int) -> pa.Table:
-    """By document, the (start, end) of runs of strings that a smaller document has too."""
+def repeats_in_bucket(table: pa.Table, length: int, buckets: int) -> pa.Table:
+    """For each document, the (start, end) of runs of strings that a smaller document has too."""
     doc, start = _gathered(table["doc"], np.int64), _gathered(table["start"], np.int64)
     size, data = _gathered(table["size"], np.uint8).astype(np.int64), _gathered(table["bytes"], np.uint8)
     known = _gathered(table["known"], np.uint8) > 0
@@ -140,26 +148,29 @@ def repeats_in_bucket(table: pa.Table, length: int) -> pa.Table:
     ends = np.cumsum(size)
     _, chosen, same = np.unique(RangeHash(data)(ends - size, ends), return_index=True, return_inverse=True)
     sizes, width = size[chosen], 2 * length - GRAM + 1
-    rows = np.full((len(chosen), width), END, np.uint8)
-    place = np.arange(width) < sizes[:, None]
-    rows[place] = data[((ends - size)[chosen][:, None] + np.arange(width))[place]]
-
-    index = RunLengthIndex(rows, sizes, length)
     smallest = np.full(len(chosen), np.iinfo(np.int64).max)
     np.minimum.at(smallest, same, doc)
-    groups = np.flatnonzero(np.diff(index.group, prepend=-1))
-    group_doc = np.minimum.reduceat(smallest[index.row_of], groups) if len(groups) else smallest
     found = np.repeat(smallest[:, None], length - GRAM + 1, 1)
     found[np.arange(length - GRAM + 1) > (sizes - length)[:, None]] = np.iinfo(np.int64).max
-    # Where no smaller document has the gram, none has any of the segment's strings.
-    begins = ends - size
-    pairs = np.stack([begins, ends - GRAM + 1], 1).ravel()
+
+    # Only segments that have their gram in common can have strings in common. What a smaller
+    # document may have is streamed, against all segments of such grams.
+    pairs = np.stack([ends - size, ends - GRAM + 1], 1).ravel()
     gram = np.minimum.reduceat(np.append(RangeHash(data).every(GRAM), np.uint64(0)), pairs)[::2] if len(size) else data
-    later = np.flatnonzero(_first_last(gram[chosen], smallest)[0] < smallest)
-    for row, position, rank, matched in index.matches(rows[later], sizes[later]):
-        far = matched >= length
-        if far.any():
-            found[later[row[far]], position] = group_doc[index.group[rank[far]]]
+    low, high = _first_last(gram[chosen], smallest)
+    indexed = np.flatnonzero(low < high)
+    if len(indexed):
+        rows = np.full((len(indexed), width), END, np.uint8)
+        place = np.arange(width) < sizes[indexed][:, None]
+        rows[place] = data[((ends - size)[chosen[indexed]][:, None] + np.arange(width))[place]]
+        index = RunLengthIndex(rows, sizes[indexed], length)
+        groups = np.flatnonzero(np.diff(index.group, prepend=-1))
+        group_doc = np.minimum.reduceat(smallest[indexed][index.row_of], groups)
+        later = np.flatnonzero((low < smallest)[indexed])
+        for row, position, rank, matched in index.matches(rows[later], sizes[indexed][later]):
+            far = matched >= length
+            if far.any():
+                found[indexed[later[row[far]]], position] = group_doc[index.group[rank[far]]]
 
     hit, at = np.nonzero(found[same] < doc[:, None])
     doc, at = np.concatenate([doc[hit], settled[0]]), np.concatenate([start[hit] + at, settled[1]])
@@ -168,7 +179,7 @@ def repeats_in_bucket(table: pa.Table, length: int) -> pa.Table:
     new = np.ones(len(at) + 1, bool)
     new[1:-1] = (doc[1:] != doc[:-1]) | (at[1:] != at[:-1] + 1)
     spans = np.stack([at[new[:-1]], at[new[1:]] + length], 1)
-    return by_document(doc[new[:-1]], spans.view("i8,i8").ravel(), "spans")
+    return by_document(doc[new[:-1]], spans.view(SPAN).ravel(), buckets)
 
 
 def _cut(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -178,7 +189,7 @@ def _cut(batch: pa.RecordBatch) -> pa.RecordBatch:
     depth = np.zeros(len(data) + 1, np.int32)
     for i, spans in enumerate(batch["spans"].to_pylist()):
         if spans and not copy[i]:
-            pairs = np.frombuffer(b"".join(spans), np.int64).reshape(-1, 2) + offsets[i]
+            pairs = np.frombuffer(spans, np.int64).reshape(-1, 2) + offsets[i]
             np.add.at(depth, pairs[:, 0], 1)
             np.add.at(depth, pairs[:, 1], -1)
     whole = copy & (sizes > 0)
@@ -208,7 +219,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     spark = docs.sparkSession
     checkpoint_dir(spark)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = 16 * buckets  # an index takes some hundred times the memory of its text
+    parts = 4 * buckets  # an index takes some hundred times the memory of its text
     if docs.schema["doc_id"].dataType.simpleString() != "bigint":
         docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
     docs = docs.select("doc_id", "text")
@@ -223,7 +234,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         for batch in small_batches(batches, "text"):
             data, offsets = utf8(batch["text"])
             text, begin, strings, gram = segments(data, offsets, length)
-            wanted = [np.frombuffer(b"".join(x), np.uint64) for x in batch["grams"].to_pylist()]
+            wanted = [np.frombuffer(x, np.uint64) for x in batch["found"].to_pylist()]
             owner = np.repeat(np.arange(len(wanted)), [len(x) for x in wanted]).astype(np.uint64)
             keep = np.isin(mixed(gram ^ mixed(text.astype(np.uint64))), mixed(np.concatenate(wanted) ^ mixed(owner)))
             begin, size, gram = begin[keep], strings[keep] + length - 1, gram[keep]
@@ -243,17 +254,17 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     firsts = hashed.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
     copies = hashed.join(firsts, "digest").where("doc_id > first_id").select("doc_id").distinct()
 
-    wanted = (named.mapInArrow(grams, "bucket int, gram binary, doc binary, known binary")
-              .groupBy("bucket").applyInArrow(shared_grams, "doc_id long, grams binary")
-              .join(copies, "doc_id", "left_anti").groupBy("doc_id").agg(F.collect_list("grams").alias("grams")))
-    spans = (named.join(wanted, "doc_id")
-             .mapInArrow(shared_segments, "bucket int, doc binary, start binary, size binary, known binary, bytes binary")
-             .groupBy("bucket").applyInArrow(lambda t: repeats_in_bucket(t, length), "doc_id long, spans binary")
-             .groupBy("doc_id").agg(F.collect_list("spans").alias("spans")))
+    sent = (named.mapInArrow(grams, "bucket int, gram binary, doc binary, known binary")
+            .groupBy("bucket").applyInArrow(lambda t: shared_grams(t, buckets), SENT))
+    wanted = gathered_by_document(sent, "u8").join(copies, "doc_id", "left_anti")
+    sent = (named.join(wanted, "doc_id")
+            .mapInArrow(shared_segments, "bucket int, doc binary, start binary, size binary, known binary, bytes binary")
+            .groupBy("bucket").applyInArrow(lambda t: repeats_in_bucket(t, length, buckets), SENT))
+    spans = gathered_by_document(sent, SPAN).withColumnRenamed("found", "spans")
     marks = spans.join(copies.withColumn("copy", F.lit(True)), "doc_id", "full")
     rows = named.join(marks, "doc_id", "left").select("doc_id", "text", "spans", F.coalesce("copy", F.lit(False)).alias("copy"))
     nameless = docs.where("doc_id IS NULL").select(
-        "doc_id", "text", F.lit(None).cast("array<binary>").alias("spans"), F.lit(False).alias("copy"))
+        "doc_id", "text", F.lit(None).cast("binary").alias("spans"), F.lit(False).alias("copy"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
