@@ -37,7 +37,7 @@ SENT = "bucket int, doc binary, value binary"
 def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Text number, first byte, number of strings and gram of each segment.
 
-    A segment has at most ``length - GRAM + 1`` strings, one starting at each byte.
+    A gram is a number of 48 bits. A segment has at most ``length - GRAM + 1`` strings, one starting at each byte.
     """
     most = length - GRAM + 1
     sizes = np.diff(offsets)
@@ -62,7 +62,7 @@ def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     row = np.repeat(np.arange(len(start)), parts)
     begin = start[row] + (np.arange(len(row)) - np.repeat(np.cumsum(parts) - parts, parts)) * most
     text = np.repeat(np.arange(len(sizes)), np.diff(np.searchsorted(begin, offsets)))
-    return text, begin, np.minimum(most, last[row] + 1 - begin), mixed(least[start] + np.uint64(1))[row]
+    return text, begin, np.minimum(most, last[row] + 1 - begin), mixed(least[start] + np.uint64(1))[row] >> np.uint64(16)
 
 
 def dealt(bucket: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
@@ -121,16 +121,16 @@ def send_grams(gram: np.ndarray, doc: np.ndarray, buckets: int) -> Iterator[pa.R
     """Grams to their buckets; those of documents between the first and last that have one are settled."""
     low, high = _first_last(gram, doc)
     open_ = (doc == low) | (doc == high)
-    yield dealt((gram[open_] % np.uint64(buckets)).astype(np.int64), buckets, gram=gram[open_], doc=doc[open_],
-                known=np.zeros(open_.sum(), np.uint8))
-    if not open_.all():
-        yield dealt(_by_id(doc[~open_], buckets), buckets, gram=gram[~open_], doc=doc[~open_],
-                    known=np.ones((~open_).sum(), np.uint8))
+    for known, part in ((0, open_), (1, ~open_)):
+        bucket = _by_id(doc[part], buckets) if known else (gram[part] % np.uint64(buckets)).astype(np.int64)
+        yield dealt(bucket, buckets, low=gram[part].astype(np.uint32), high=(gram[part] >> np.uint64(32)).astype(
+            np.uint16), doc=doc[part], known=np.full(part.sum(), known, np.uint8))
 
 
 def shared_grams(table: pa.Table, buckets: int) -> pa.Table:
     """Of one bucket's grams, those in two documents or more, for these documents."""
-    gram, doc = _gathered(table["gram"], np.uint64), _gathered(table["doc"], np.int64)
+    gram = _gathered(table["high"], np.uint16).astype(np.uint64) << np.uint64(32) | _gathered(table["low"], np.uint32)
+    doc = _gathered(table["doc"], np.int64)
     low, high = _first_last(gram, doc)
     keep = (low != high) | (_gathered(table["known"], np.uint8) > 0)
     return by_document(doc[keep], gram[keep], buckets)
@@ -254,7 +254,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     firsts = hashed.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
     copies = hashed.join(firsts, "digest").where("doc_id > first_id").select("doc_id").distinct()
 
-    sent = (named.mapInArrow(grams, "bucket int, gram binary, doc binary, known binary")
+    sent = (named.mapInArrow(grams, "bucket int, low binary, high binary, doc binary, known binary")
             .groupBy("bucket").applyInArrow(lambda t: shared_grams(t, buckets), SENT))
     wanted = gathered_by_document(sent, "u8").join(copies, "doc_id", "left_anti")
     sent = (named.join(wanted, "doc_id")
