@@ -92,26 +92,38 @@ def block_keys(sets: np.ndarray, edges: np.ndarray, percent: int) -> tuple[np.nd
     return np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found])
 
 
+class Postings:
+    """The texts of each shingle, for texts that are still to be reached."""
+
+    def __init__(self, names: np.ndarray, owner: np.ndarray, waiting: np.ndarray):
+        live = waiting[owner]
+        names, owner = names[live], owner[live]
+        self.texts, self.owner = int(waiting.sum()), owner[np.argsort(names, kind="stable")]
+        self.ends = np.cumsum(np.bincount(names, minlength=1))
+
+    def shared(self, own: np.ndarray, texts: int) -> np.ndarray:
+        """How many of these shingles each text has."""
+        own = own[own < len(self.ends)]
+        start = np.where(own > 0, self.ends[own - 1], 0)
+        counts = self.ends[own] - start
+        at = np.repeat(start - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        return np.bincount(self.owner[at], minlength=texts)
+
+
 def linked(sets: np.ndarray, edges: np.ndarray, percent: int) -> np.ndarray:
     """For each set, the first of those that it is connected to by links."""
     sizes, root = np.diff(edges), np.arange(len(edges) - 1)
     _, names = np.unique(sets, return_inverse=True)
-    shingle, owner = names, np.repeat(root, sizes)
-    mark = np.zeros(len(sets) + 1, bool)
-    waiting = np.ones(len(sizes), bool)
+    owner, waiting = np.repeat(root, sizes), np.ones(len(sizes), bool)
+    postings = Postings(names, owner, waiting)
     for start in range(len(sizes)):
         reached = [start] if waiting[start] else []
         waiting[start] = False
         while reached:
             at = reached.pop()
-            if len(owner) > 2 * sizes[waiting].sum():
-                shingle, owner = shingle[waiting[owner]], owner[waiting[owner]]
-            if not len(owner):
-                break
-            own = names[edges[at]: edges[at + 1]]
-            mark[own] = True
-            both = np.bincount(owner[mark[shingle]], minlength=len(sizes))
-            mark[own] = False
+            if 2 * waiting.sum() < postings.texts:
+                postings = Postings(names, owner, waiting)
+            both = postings.shared(names[edges[at]: edges[at + 1]], len(sizes))
             near = np.flatnonzero(waiting & (100 * both >= percent * (sizes + sizes[at] - both)) & (both > 0))
             waiting[near], root[near] = False, start
             reached.extend(near.tolist())
@@ -119,7 +131,7 @@ def linked(sets: np.ndarray, edges: np.ndarray, percent: int) -> np.ndarray:
 
 
 def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80,
-                       max_shingles: int = 3_000_000) -> DataFrame:
+                       max_shingles: int = 500_000) -> DataFrame:
     """Groups of doc_id (integer) and text whose shingle sets are connected by links.
 
     Two texts link when their sets' Jaccard similarity is at least ``percent``
@@ -146,8 +158,10 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80,
     def compare(table: pa.Table) -> pa.Table:
         ids = table["doc_id"].to_numpy()
         order = np.argsort(ids, kind="stable")
-        texts = table["text"].take(pa.array(order)).combine_chunks()
-        root = linked(*shingle_sets(texts, width), percent)
+        rows = table.select(["text"]).take(pa.array(order)).combine_chunks().to_batches()
+        parts = [shingle_sets(b["text"], width) for b in small_batches(iter(rows), "text")]
+        counts = np.concatenate([np.diff(edges) for _, edges in parts])
+        root = linked(np.concatenate([sets for sets, _ in parts]), np.concatenate([[0], np.cumsum(counts)]), percent)
         return pa.table({"a": ids[order], "b": ids[order][root]})
 
     checkpoint_dir(docs.sparkSession)

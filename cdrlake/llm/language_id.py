@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdrlake.llm.words import small_batches, utf8
+from cdrlake.llm.words import bounded_sample, small_batches, utf8
 
 WINDOW = 256
 WIDTHS = {2: 8, 3: 8, 4: 8}
@@ -110,9 +110,8 @@ def fit_languages(labelled: DataFrame, max_texts: int = 4000, max_windows: int =
     Of all windows of those texts, ``max_windows`` at random are used. Rows without a letter or a language teach nothing; without any row left,
     every prediction is ``und``.
     """
-    rows = (labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-            .select("text", "lang").orderBy(F.xxhash64("text", "lang"), "lang")
-            .limit(max_texts).toArrow())
+    rows = bounded_sample(labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+                          .select("text", "lang"), max_texts, "text", "lang")
     languages = sorted(set(rows["lang"].to_pylist()))
     network = ByteNetwork(languages)
     if languages:

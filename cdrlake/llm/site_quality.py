@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdrlake.llm.words import LOWER, RangeHash, small_batches, utf8, word_spans
+from cdrlake.llm.words import LOWER, RangeHash, bounded_sample, small_batches, utf8, word_spans
 from cdrlake.session import checkpoint_dir
 
 BITS = 18
@@ -58,8 +58,7 @@ class WordEvidence:
 
 def fit_evidence(labelled: DataFrame, max_texts: int = 6000) -> WordEvidence:
     """Learn from at most ``max_texts`` rows of text and good (boolean), chosen by hash."""
-    rows = (labelled.where(F.col("good").isNotNull()).select("text", "good")
-            .orderBy(F.xxhash64("text"), "good").limit(max_texts).toArrow())
+    rows = bounded_sample(labelled.where(F.col("good").isNotNull()).select("text", "good"), max_texts, "text", "good")
     evidence = WordEvidence()
     evidence.fit(rows["text"].combine_chunks(), rows["good"].to_numpy().astype(float))
     return evidence

@@ -11,6 +11,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SPACE = np.zeros(256, bool)
 SPACE[[32, *range(9, 14)]] = True
@@ -62,6 +64,14 @@ class RangeHash:
         return mixed((self.sums[width:] - self.sums[:n]) * self.down[:n])
 
 
+def bounded_sample(rows: DataFrame, most: int, *keys: str) -> pa.Table:
+    """About ``most`` rows, never more, chosen by a hash of ``keys`` where the rows lie."""
+    share = 1.1 * most / max(1, rows.count())
+    if share < 1:
+        rows = rows.where(F.pmod(F.xxhash64(F.lit("sample"), *keys), F.lit(1 << 30)) < int(share * (1 << 30)))
+    return rows.orderBy(F.xxhash64(*keys), *keys).limit(most).toArrow()
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], column: str,
                   max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``max_bytes`` of text, or a single longer one."""
