@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from cdrlake.schema import RECORD_FIELDS
 
 # Accepted number shapes (ASCII digits, optional sign).
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def parse_int(text: Column) -> Column:

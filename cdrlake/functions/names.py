@@ -18,8 +18,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Name patterns; digits are ASCII only and hours run 00-23.
-HOURLY_NAME = r"^Telecom-[0-9]+-[0-9]{8}-([01][0-9]|2[0-3])\.csv$"
-DAILY_NAME = r"^Telecom-ALL-[0-9]{8}\.csv$"
+HOURLY_NAME = r"^Telecom-[0-9]+-[0-9]{8}-([01][0-9]|2[0-3])\.csv\z"
+DAILY_NAME = r"^Telecom-ALL-[0-9]{8}(-[0-9]+)?\.csv\z"  # a very large day has numbered parts
 
 
 def is_station_file(name: Column) -> Column:

@@ -182,7 +182,7 @@ def service_rate_estimate(cdr: DataFrame, year: str = "2025") -> DataFrame:
     fit = usable.groupBy("service_type").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.sum(d.cast("double") * c).alias("sxy"),
-        F.sum(d.cast("bigint") * d.cast("bigint")).alias("sxx"),
+        F.sum(d.cast("double") * d.cast("double")).alias("sxx"),
         F.avg(c).alias("mean_cost"))
     b = F.col("sxy") / F.col("sxx")
     rate = (F.when(st == "Call", b * 60).when(st == "Data", b)

@@ -142,5 +142,5 @@ def pagerank(pairs: DataFrame, src: str, dst: str, damping: float = 0.85,
             log.info("pagerank converged after %d iterations", it)
             break
     else:
-        log.warning("pagerank stopped after %d iterations (change %.3g)", max_iter, change)
+        raise RuntimeError(f"ranks still change by {change:.3g} after {max_iter} iterations")
     return rank.select("vertex", "rank")

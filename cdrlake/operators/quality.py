@@ -20,13 +20,13 @@ from cdrlake.sources.landing_log import delivery_order
 # Delivery-format rules in the order they are checked: (reason, pattern) on
 # fields 1-7; every pattern must match the whole field.
 FIELD_RULES = [
-    ("call_id", r"^[0-9]{18}$"),
-    ("caller", r"^0[0-9]{9}$"),
-    ("receiver", r"^0[0-9]{9}$"),
-    ("duration", r"^[0-9]+$"),
+    ("call_id", r"^[0-9]{18}\z"),
+    ("caller", r"^0[0-9]{9}\z"),
+    ("receiver", r"^0[0-9]{9}\z"),
+    ("duration", r"^[0-9]+\z"),
     ("service_type", None),
-    ("cost", r"^[0-9]+$"),
-    ("station_id", r"^BTS-[0-9]{3}$"),
+    ("cost", r"^[0-9]+\z"),
+    ("station_id", r"^BTS-[0-9]{3}\z"),
 ]
 SERVICE_TYPES = ["Call", "SMS", "Data"]
 

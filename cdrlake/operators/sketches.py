@@ -28,9 +28,15 @@ from cdrlake.session import checkpoint_dir
 
 
 def lg_k_for(max_rel_error: float) -> int:
-    """Smallest HLL size whose standard error (1.04 / sqrt(2^lgK)) is a fifth of the bound."""
+    """Smallest HLL size whose standard error (1.04 / sqrt(2^lgK)) is a fifth of the bound.
+
+    Raises ValueError for a bound that the largest sketch can't keep.
+    """
     needed = (1.04 * 5.0 / max_rel_error) ** 2
-    return min(max(math.ceil(math.log2(needed)), 4), 21)
+    size = max(math.ceil(math.log2(needed)), 4)
+    if size > 21:
+        raise ValueError(f"no sketch estimates within {max_rel_error:g}; count exactly instead")
+    return size
 
 
 def approx_distinct_by(cdr: DataFrame, keys: list[str], value: str,

@@ -22,6 +22,9 @@ BINARY_FILE_SCHEMA = T.StructType([
     T.StructField("content", T.BinaryType()),
 ])
 
+# Spark skips files older than the newest one by more than this; a thousand years leaves none out.
+NO_AGE_LIMIT = "365000d"
+
 
 def feed_stream(spark: SparkSession, feed_dir: str, max_files_per_trigger: int | None = None,
                 archive_dir: str | None = None) -> DataFrame:
@@ -31,7 +34,7 @@ def feed_stream(spark: SparkSession, feed_dir: str, max_files_per_trigger: int |
     (it must lie outside it). Files are never ignored for age, so a replay of
     old deliveries is still read.
     """
-    reader = (spark.readStream.schema(FEED_SCHEMA).option("maxFileAge", "3650d")
+    reader = (spark.readStream.schema(FEED_SCHEMA).option("maxFileAge", NO_AGE_LIMIT)
               .option("latestFirst", "false"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
@@ -51,7 +54,7 @@ def station_file_stream(spark: SparkSession, landing_dir: str, glob: str = "Tele
     so an empty upload is not seen on this path; the Parquet feed carries it.
     """
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-              .option("pathGlobFilter", glob).option("maxFileAge", "3650d"))
+              .option("pathGlobFilter", glob).option("maxFileAge", NO_AGE_LIMIT))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if archive_dir:
@@ -59,8 +62,8 @@ def station_file_stream(spark: SparkSession, landing_dir: str, glob: str = "Tele
     files = reader.load(landing_dir)
     text = F.decode(F.col("content"), "UTF-8")
     crlf = text.contains("\r\n")
-    body = F.when(crlf, F.regexp_replace(text, r"\r\n$", "")).otherwise(
-        F.regexp_replace(text, r"\n$", ""))
+    body = F.when(crlf, F.regexp_replace(text, r"\r\n\z", "")).otherwise(
+        F.regexp_replace(text, r"\n\z", ""))
     lines = F.split(body, F.when(crlf, F.lit("\r\n")).otherwise(F.lit("\n")), -1)
     return files.select(
         F.xxhash64("path", "modificationTime").alias("delivery_id"),

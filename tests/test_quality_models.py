@@ -90,13 +90,13 @@ def test_anomaly_flags_only_the_spike(spark):
     assert got[0].z > 3
 
 
-def test_forecast_uses_recent_history(spark):
-    got = M.next_day_forecast(_hour_records(spark, [4] * 40 + [8] * 10), history_days=7).collect()
-    assert len(got) == 1
-    r = got[0]
-    assert (r.station_id, r.forecast_date, r.file_hour, r.n_history_days) == (
-        "BTS-001", dt.date(2025, 2, 20), 9, 7)
-    assert r.forecast_records == pytest.approx(8.0)
+def test_forecast_covers_the_day_from_all_history(spark):
+    got = M.next_day_forecast(_hour_records(spark, [4] * 40 + [8] * 10)).orderBy("file_hour").collect()
+    assert [r.file_hour for r in got] == list(range(24))
+    assert {r.forecast_date for r in got} == {dt.date(2025, 2, 20)}
+    assert [r.n_history_days for r in got if r.n_history_days] == [50]
+    assert 6.0 < got[9].forecast_records < 8.0
+    assert got[0].forecast_records == pytest.approx(got[9].forecast_records)
 
 
 def test_segments_cover_every_caller(spark):
