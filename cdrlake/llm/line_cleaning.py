@@ -1,7 +1,7 @@
 """Line-first cleaning: judge each line, drop those that fail, reject texts that lose too much.
 
-Rules for a line: it must not be navigation (mostly link separators or words
-ending in symbols), nor boilerplate (a known phrase, or a repeat of an earlier
+Rules for a line: it must not be navigation (half of it or more link separators
+or words ending in symbols), nor boilerplate (a known phrase, or a repeat of an earlier
 line of the text), nor lack punctuation (a line of words without any mark that
 ends or joins a sentence, unless it is a short heading). Empty lines stay.
 """
@@ -85,7 +85,7 @@ def _clean(batch: pa.RecordBatch, max_lost: float) -> pa.RecordBatch:
     closed = _sums(ENDING[data[ends - 1]], first_word)
     lines = pa.LargeStringArray.from_buffers(len(full), pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data))
     phrase = pc.match_substring_regex(lines, BOILERPLATE).to_numpy(zero_copy_only=False) if len(full) else full
-    failed = full & (repeats | phrase | (2 * symbolic > line_words) | ((closed == 0) & (line_words > 12)))
+    failed = full & (repeats | phrase | ((symbolic > 0) & (2 * symbolic >= line_words)) | ((closed == 0) & (line_words > 12)))
 
     keep = np.repeat(~failed, np.diff(cuts))
     kept_bytes = np.concatenate([[0], np.cumsum(_sums(keep, offsets))])

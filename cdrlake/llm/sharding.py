@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 RUNS = "array<struct<cell: int, low: bigint, high: bigint, shard: int, slot_base: bigint>>"
 
 
-def ring(spark: SparkSession, shards: int, cells: int, replicas: int) -> list[int]:
-    """The shard of each virtual node, clockwise; ties go to the lower shard."""
-    nodes = (spark.range(shards * replicas)
-             .select((F.col("id") % shards).cast("int").alias("shard"),
-                     F.pmod(F.xxhash64(F.lit("node"), "id"), F.lit(cells)).alias("cell")))
+def ring(spark: SparkSession, shards: int, cells: int, replicas: int) -> list[tuple[int, int]]:
+    """(cell, shard) of each virtual node, clockwise; ties go to the lower shard."""
+    shard = F.floor(F.col("id") / replicas).cast("int")  # so a shard's nodes stay when another is added
+    nodes = spark.range(shards * replicas).select(
+        shard.alias("shard"), F.pmod(F.xxhash64(F.lit("node"), "id"), F.lit(cells)).alias("cell"))
     return [(r.cell, r.shard) for r in sorted(nodes.collect(), key=lambda r: (r.cell, r.shard))]
 
 
