@@ -40,7 +40,12 @@ class WordEvidence:
         self.weights, self.bias = np.zeros(1 << BITS, np.float64), 0.0
 
     def fit(self, texts: pa.Array, good: np.ndarray, min_texts: int = 8, steps: int = 150) -> None:
-        text, feature = features(texts)
+        found, before = [], 0
+        for batch in small_batches(iter([pa.record_batch({"text": texts})]), "text"):
+            text, feature = features(batch["text"])
+            found.append((text + before, feature))
+            before += batch.num_rows
+        text, feature = (np.concatenate([f[i] for f in found] or [np.zeros(0, np.int64)]) for i in (0, 1))
         often = np.bincount(feature, minlength=1 << BITS) >= min_texts
         text, feature = text[often[feature]], feature[often[feature]]
         share = np.clip(good.mean(), 0.01, 0.99) if len(good) else 0.5
