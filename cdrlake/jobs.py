@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cdrlake.plans import (
     analytics, estimates, graphs, models, publish, quality, records, reports, warehouse,
 )
+from cdrlake.streaming import jobs as streaming
 
 Job = Callable[..., DataFrame]
 
@@ -20,6 +21,8 @@ JOBS: dict[str, Job] = {
     "billing_variance_by_station_month": records.billing_variance_by_station_month,
     "available_days": records.available_days,
     "hourly_arrivals": records.hourly_arrivals,
+    # ingest
+    "load_station_files": streaming.load_station_files,
     # reports
     "top_callers_report": reports.top_callers_report,
     "top_stations_report": reports.top_stations_report,

@@ -92,22 +92,26 @@ def pagerank(pairs: DataFrame, src: str, dst: str, damping: float = 0.85,
     spark = pairs.sparkSession
     checkpoint_dir(spark)
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = pairs.select(F.col(src).alias("s"), F.col(dst).alias("d")).checkpoint()
+    pairs = (pairs.groupBy(F.col(src).alias("s"), F.col(dst).alias("d"))
+             .agg(F.count(F.lit(1)).alias("w")).checkpoint())
     vertices = (pairs.select(F.col("s").alias("vertex"))
                 .unionByName(pairs.select(F.col("d").alias("vertex"))).distinct())
-    weights = (pairs.where(F.col("s") != F.col("d"))
-               .groupBy(F.col("s").alias("u"), F.col("d").alias("v"))
-               .agg(F.count(F.lit(1)).alias("w")))
+    weights = pairs.where(F.col("s") != F.col("d")).select(F.col("s").alias("u"), F.col("d").alias("v"), "w")
     out = weights.groupBy("u").agg(
         F.sum("w").alias("wu"),
         F.ceil(F.count(F.lit(1)) / F.lit(float(max_edges_per_task))).cast("int").alias("salts"))
     sources = partitioned_checkpoint(
-        out.select(F.col("u").alias("vertex"), "salts"), n_parts, "vertex")
+        out.withColumnRenamed("u", "vertex"), n_parts, "vertex")
+    totals = sources.select(F.col("vertex").alias("u"), "wu", F.explode(
+        F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"))
+    # Each of these has over max_edges_per_task edges, so they are few.
+    hubs = F.broadcast(sources.where("salts > 1").select(F.col("vertex").alias("u"), "salts"))
+    salted = weights.join(hubs, "u", "left").select("u", "v", "w", F.pmod(
+        F.xxhash64("v"), F.coalesce("salts", F.lit(1))).cast("int").alias("salt"))
     transitions = partitioned_checkpoint(
-        weights.join(out, "u").select(
-            "u", F.pmod(F.xxhash64("v"), F.col("salts")).cast("int").alias("salt"), "v",
-            (F.col("w") / F.col("wu")).alias("p")),
+        salted.join(totals, ["u", "salt"]).select("u", "salt", "v", (F.col("w") / F.col("wu")).alias("p")),
         n_parts, "u", "salt")
+    sources = sources.drop("wu")
     rank = (vertices.join(sources.select("vertex", F.lit(False).alias("x")), "vertex", "left")
             .select("vertex", F.col("x").isNull().alias("dangling")))
     rank = partitioned_checkpoint(rank, n_parts, "vertex")

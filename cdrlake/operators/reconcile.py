@@ -7,6 +7,7 @@ decide ``left_only`` and ``right_only``, since keys and values may be NULL.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -25,8 +26,16 @@ def long_form(df: DataFrame, check: str, key: str, measures: dict[str, str]) ->
     return reduce(DataFrame.unionByName, parts)
 
 
-def reconcile(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Status per (check_name, key, measure): match, mismatch, left_only or right_only."""
+# Adding the same DOUBLE values in another order moves their sum by less than this share.
+SUM_NOISE = 1e-11
+
+
+def reconcile(left: DataFrame, right: DataFrame, sums: Sequence[str] = ()) -> DataFrame:
+    """Status per (check_name, key, measure): match, mismatch, left_only or right_only.
+
+    Values match when they are equal. Measures named in ``sums`` add up DOUBLE
+    values, and may differ by what the order of the rows does to a sum.
+    """
     lhs = left.select("check_name", "key", "measure",
                       F.col("value").alias("report_value"), F.lit(True).alias("_l"))
     rhs = right.select(F.col("check_name").alias("r_check"), F.col("key").alias("r_key"),
@@ -38,6 +47,9 @@ def reconcile(left: DataFrame, right: DataFrame) -> DataFrame:
     status = (F.when(F.col("_l").isNull(), "right_only")
               .when(F.col("_r").isNull(), "left_only")
               .when(F.col("report_value").eqNullSafe(F.col("sql_value")), "match")
+              .when(F.coalesce("measure", "r_measure").isin(*sums)
+                    & (F.abs(F.col("report_value") - F.col("sql_value"))
+                       <= SUM_NOISE * F.abs(F.col("report_value"))), "match")
               .otherwise("mismatch"))
     return both.select(
         F.coalesce("check_name", "r_check").alias("check_name"),

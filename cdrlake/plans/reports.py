@@ -1,4 +1,4 @@
-"""The standard reports, optionally saved as CSV under a report root.
+"""The standard reports, saved as CSV under a report root.
 
 Saved reports are folders ``<root>/<report>[_<period>]`` of CSV parts with a
 header; saving again replaces the same report and period only.
@@ -30,9 +30,10 @@ def _source(spark: SparkSession, data_dir: str, table: str | None, year: str | N
     return read_partitioned(spark, table, year=year, month=month)
 
 
-def _save(df: DataFrame, report_root: str | None, name: str, period: str | None = None):
-    if report_root is not None:
-        write_report(df, report_root, name, period)
+def _save(df: DataFrame, report_root: str | None, name: str, period: str | None = None) -> DataFrame:
+    """Save the report, under the session's warehouse if no folder is given."""
+    root = report_root or df.sparkSession.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/reports"
+    write_report(df, root, name, period)
     return df
 
 

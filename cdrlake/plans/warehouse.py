@@ -12,15 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdrlake.functions.periods import next_month_start, parse_month, parse_year
-from cdrlake.operators import reports
 from cdrlake.operators.reconcile import long_form, reconcile
 from cdrlake.operators.topk import check_k
+from cdrlake.plans import reports
 from cdrlake.plans.records import records_sql, with_records
-from cdrlake.session import scratch_path
+from cdrlake.session import hadoop_path, scratch_path
 from cdrlake.sources import warehouse as W
 from cdrlake.sources.landing_log import (
     loaded_deliveries, loaded_lines, read_cdr_lines, read_landed_files, records_from_dir,
 )
+from cdrlake.sources.report_files import read_report, report_path
 from cdrlake.functions.names import file_time_columns
 
 TABLE_COLUMNS = ("call_id, caller_prefix_full, receiver_prefix_full, duration, service_type, "
@@ -50,8 +51,9 @@ MONTHLY_PARTITION_LOAD_SQL = with_records(f"SELECT {TABLE_COLUMNS} FROM records"
 def pruned_month_scan(spark: SparkSession, data_dir: str, year: str = "2025",
                       month: str = "06", target: str | None = None) -> DataFrame:
     """One month of records from the partitioned table, reading only its partition."""
-    path = load_all(spark, data_dir, target)
-    return W.read_partitioned(spark, path, month=f"{parse_year(year)}-{month}")
+    y, m = parse_month(f"{parse_year(year)}-{month}")
+    table = spark.table(registered_table(spark, data_dir, target))
+    return table.where((F.col("year") == y) & (F.col("month") == m))
 
 
 PRUNED_MONTH_SCAN_SQL = with_records(
@@ -61,7 +63,7 @@ PRUNED_MONTH_SCAN_SQL = with_records(
 def partition_row_counts(spark: SparkSession, data_dir: str,
                          target: str | None = None) -> DataFrame:
     """Rows and revenue per year/month partition, the undated one included."""
-    table = W.read_partitioned(spark, load_all(spark, data_dir, target))
+    table = spark.table(registered_table(spark, data_dir, target))
     return (table.groupBy("year", "month")
             .agg(F.count(F.lit(1)).alias("n_records"), F.sum("cost").alias("total_revenue"))
             .orderBy(F.col("year").asc_nulls_last(), F.col("month").asc_nulls_last()))
@@ -100,14 +102,29 @@ ORDER BY total_revenue DESC NULLS LAST, service_type ASC NULLS LAST
 
 def registered_table(spark: SparkSession, data_dir: str, target: str | None = None,
                      table: str | None = None) -> str:
-    """Load all records and register the partitioned folder as a catalog table.
+    """The catalog table with all records; loaded only if there is none.
 
-    Without a name, the table is named after its folder, so loads into
-    different folders never collide.
+    With ``target``, that folder is the table, whatever it holds. Otherwise the
+    table is named after the log and its last change, so new deliveries lead to
+    a new load.
     """
-    path = load_all(spark, data_dir, target)
-    name = table or "cdr_monthly_" + hashlib.sha1(path.encode()).hexdigest()[:12]
-    return W.register_partitioned(spark, name, path)
+    name = table or "cdr_monthly_" + hashlib.sha1(
+        (target or _log_version(spark, data_dir)).encode()).hexdigest()[:12]
+    if target is not None:
+        if not W.is_loaded(spark, target):
+            load_all(spark, data_dir, target)
+        return W.register_partitioned(spark, name, target)
+    if not spark.catalog.tableExists(name):
+        W.register_partitioned(spark, name, load_all(spark, data_dir))
+    return name
+
+
+def _log_version(spark: SparkSession, data_dir: str) -> str:
+    """The folder, with name and change time of the files in it and one level below."""
+    fs, root = hadoop_path(spark, data_dir)
+    found = [s for top in fs.listStatus(root)
+             for s in ([top, *fs.listStatus(top.getPath())] if top.isDirectory() else [top])]
+    return data_dir + "".join(sorted(f"{s.getPath()} {s.getModificationTime()} {s.getLen()}\n" for s in found))
 
 
 def sql_top_stations(spark: SparkSession, data_dir: str, k: int = 10,
@@ -183,12 +200,10 @@ def month_reload_after_late_files(spark: SparkSession, data_dir: str, month: str
     Partitions other than the month keep the rows of the first load, even
     where later files would change them.
     """
-    y, m = parse_month(month)
     cutoff = next_month_start(month)
     path = _target(spark, target, "cdr_monthly")
     W.load_partitioned(records_from_dir(spark, data_dir, landed_before=cutoff), path)
-    current = records_from_dir(spark, data_dir)
-    W.load_partitioned(current.where((F.col("year") == y) & (F.col("month") == m)), path)
+    W.replace_month(records_from_dir(spark, data_dir), path, month)
     return W.read_partitioned(spark, path)
 
 
@@ -279,18 +294,25 @@ SELECT count(*) AS n_files, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS n_bytes F
 
 def warehouse_cross_check(spark: SparkSession, data_dir: str, k: int = 10, year: str = "2025",
                           target: str | None = None) -> DataFrame:
-    """Compare saved-report logic with SQL reruns over the partitioned table.
+    """Compare the saved reports with SQL reruns over the partitioned table.
 
-    One row per check, key and measure with both values and a status.
+    One row per check, key and measure with both values and a status. The
+    reports are saved anew and read back from their files.
     """
-    cdr = records_from_dir(spark, data_dir)
     table = registered_table(spark, data_dir, target)
-    left = (long_form(reports.top_stations(cdr, k), "top_stations", "station_id",
-                      {"total_records": "total_records"})
-            .unionByName(long_form(reports.top_callers(cdr, k), "top_callers",
-                                   "caller_prefix_full",
+    root = scratch_path(spark, "reports")
+
+    def saved(report: DataFrame, name: str, period: str | None = None) -> DataFrame:
+        return read_report(spark, report_path(root, name, period), report.schema)
+
+    stations = saved(reports.top_stations_report(spark, data_dir, k, root), "top_stations")
+    callers = saved(reports.top_callers_report(spark, data_dir, k, root), "top_callers")
+    revenue = saved(reports.yearly_service_revenue_report(spark, data_dir, year, root),
+                    "revenue_by_service", year)
+    left = (long_form(stations, "top_stations", "station_id", {"total_records": "total_records"})
+            .unionByName(long_form(callers, "top_callers", "caller_prefix_full",
                                    {"total_transactions": "total_transactions"}))
-            .unionByName(long_form(reports.revenue_by_service(cdr, year), "service_revenue",
+            .unionByName(long_form(revenue, "service_revenue",
                                    "service_type", {"total_revenue": "total_revenue",
                                                     "total_records": "total_records"})))
     stations = spark.sql(TOP_STATIONS_STATEMENT.format(k=check_k(k)), args={"table": table})
@@ -302,7 +324,7 @@ def warehouse_cross_check(spark: SparkSession, data_dir: str, k: int = 10, year:
              .unionByName(long_form(revenue, "service_revenue", "service_type",
                                     {"total_revenue": "total_revenue",
                                      "total_records": "total_records"})))
-    return reconcile(left, right)
+    return reconcile(left, right, sums=["total_revenue"])
 
 
 WAREHOUSE_CROSS_CHECK_SQL = with_records("""

@@ -20,9 +20,6 @@ RECORD_FIELDS = [
 ]
 RECORD_COLUMNS = [name for name, _ in RECORD_FIELDS]
 
-# Typed view of headerless CDR CSV files.
-CDR_CSV_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in RECORD_FIELDS])
-
 # Time columns derived from a file name.
 TIME_COLUMNS = ["file_station", "file_date", "file_hour", "year", "month"]
 
@@ -62,10 +59,6 @@ TARIFF_SCHEMA = T.StructType([
     T.StructField("unit_seconds", T.IntegerType()),
 ])
 
-# Column names of the raw table (the names the SQL side has always used).
-RAW_TABLE_COLUMNS = ["call_id", "caller_prefix", "receiver_prefix", "duration",
-                     "service_type", "cost", "station_id"]
-
 # Curated table: the seven fields plus string partition columns.
 PARTITIONED_SCHEMA = T.StructType(
     [T.StructField(n, t) for n, t in RECORD_FIELDS]

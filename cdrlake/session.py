@@ -81,6 +81,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "jobs cut their lineage there")
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as that file system takes it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the session's warehouse for a job's own tables."""
     root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")

@@ -5,22 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cdrlake.functions.fields import fields_from_parts, split_line
 from cdrlake.functions.names import file_time_columns
-from cdrlake.schema import CDR_CSV_SCHEMA
 
 
 def read_cdr(spark: SparkSession, path: str | list[str], glob: str | None = None) -> DataFrame:
     """Typed records from CSV files, each with its source file and file-name time.
 
     One scan covers a list of folders (duplicates kept). ``glob`` selects files
-    by name at the top level. Time comes from ``_metadata.file_name``, which
+    by name at the top level. Lines end with LF or CRLF and are parsed like
+    those of the delivery log. Time comes from ``_metadata.file_name``, which
     lets a month filter skip whole files before they are read.
     """
-    reader = (spark.read.schema(CDR_CSV_SCHEMA)
-              .option("header", False).option("mode", "PERMISSIVE")
-              .option("quote", "\u0000"))
+    reader = spark.read.option("lineSep", "\n")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    df = reader.csv(path)
-    with_name = df.select("*", F.col("_metadata.file_name").alias("src_file"))
-    return with_name.withColumns(file_time_columns(F.col("src_file")))
+    line = F.regexp_replace("value", r"\r\z", "")
+    lines = reader.text(path).select(line.alias("line"), F.col("_metadata.file_name").alias("src_file"))
+    split = lines.where(F.col("line") != "").select(split_line(F.col("line")).alias("_parts"), "src_file")
+    return (split.select(*fields_from_parts(F.col("_parts")), "src_file")
+            .withColumns(file_time_columns(F.col("src_file"))))

@@ -21,14 +21,28 @@ from pyspark.sql import functions as F
 from cdrlake.functions.fields import fields_from_parts, split_line
 from cdrlake.functions.names import file_time_columns, is_station_file
 from cdrlake.schema import CDR_LINES_SCHEMA, LANDED_FILES_SCHEMA, TARIFF_SCHEMA
+from cdrlake.session import hadoop_path
+from cdrlake.sources.csv_files import read_cdr
+from cdrlake.sources.warehouse import read_partitioned
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, with a declared schema when given."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read ``<data_dir>/<name>.parquet``, or ``<data_dir>/<name>`` as ingest stores it.
+
+    With a declared schema, other columns are left out.
+    """
+    path = f"{data_dir.rstrip('/')}/{name}"
+    if not _holds(spark, path):
+        path += ".parquet"
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def _holds(spark: SparkSession, path: str) -> bool:
+    """True if a file or folder matches ``path``, which may be a pattern."""
+    fs, found = hadoop_path(spark, path)
+    return bool(fs.globStatus(found))
 
 
 def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +139,15 @@ def cdr_records(landed: DataFrame, lines: DataFrame,
 
 def records_from_dir(spark: SparkSession, data_dir: str,
                      landed_before: dt.datetime | None = None) -> DataFrame:
-    """``cdr_records`` over the log tables stored in ``data_dir``."""
+    """Records of what ``data_dir`` holds.
+
+    That is the delivery log, an ingest store, a table loaded by year and
+    month, or station CSV files. Only the first two know when a file landed.
+    """
+    root = data_dir.rstrip("/")
+    if landed_before is None and not _holds(spark, f"{root}/cdr_lines*"):
+        if _holds(spark, f"{root}/year=*"):
+            return read_partitioned(spark, root)
+        return read_cdr(spark, root, glob="Telecom-*.csv")
     return cdr_records(read_landed_files(spark, data_dir), read_cdr_lines(spark, data_dir),
                        landed_before)

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cdrlake.functions.fields import DECIMAL_NUMBER, WHOLE_NUMBER
 from cdrlake.functions.periods import parse_month, parse_year
-from cdrlake.schema import (
-    CDR_CSV_SCHEMA, PARTITIONED_SCHEMA, RAW_TABLE_COLUMNS, RECORD_COLUMNS,
-)
+from cdrlake.schema import PARTITIONED_SCHEMA, RECORD_COLUMNS
+from cdrlake.session import hadoop_path
 
 PARTITION_COLUMNS = ["year", "month"]
 
@@ -38,6 +38,20 @@ def load_partitioned(cdr: DataFrame, target: str) -> None:
      .parquet(target))
 
 
+def replace_month(cdr: DataFrame, target: str, month: str) -> None:
+    """Put the records that ``cdr`` has of a month in place of the table's.
+
+    Without any, the month's partition is emptied.
+    """
+    y, m = parse_month(month)
+    rows = cdr.where((F.col("year") == y) & (F.col("month") == m))
+    if rows.isEmpty():
+        (rows.select(*RECORD_COLUMNS).write.mode("overwrite")
+         .parquet(f"{target.rstrip('/')}/year={y}/month={m}"))
+    else:
+        load_partitioned(rows, target)
+
+
 def read_partitioned(spark: SparkSession, target: str, year: str | None = None,
                      month: str | None = None) -> DataFrame:
     """Scan the table; a year or month filter prunes to those partition folders.
@@ -53,6 +67,12 @@ def read_partitioned(spark: SparkSession, target: str, year: str | None = None,
     return df
 
 
+def is_loaded(spark: SparkSession, target: str) -> bool:
+    """True if the folder has partitions of the table."""
+    fs, found = hadoop_path(spark, f"{target.rstrip('/')}/year=*")
+    return bool(fs.globStatus(found))
+
+
 def register_partitioned(spark: SparkSession, table: str, target: str) -> str:
     """Register a catalog table over the partitioned folder, if absent.
 
@@ -75,10 +95,8 @@ def register_partitioned(spark: SparkSession, table: str, target: str) -> str:
 
 
 def _qualified(spark: SparkSession, path: str) -> str:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(p).toString()
+    fs, found = hadoop_path(spark, path)
+    return fs.makeQualified(found).toString()
 
 
 def refresh_partitions(spark: SparkSession, table: str) -> None:
@@ -87,22 +105,31 @@ def refresh_partitions(spark: SparkSession, table: str) -> None:
     spark.catalog.refreshTable(table)
 
 
+RAW_RECORDS_VIEW = r"""
+CREATE VIEW IF NOT EXISTS {name} AS
+SELECT nullif(get(part, 0), '') AS call_id, nullif(get(part, 1), '') AS caller_prefix,
+       nullif(get(part, 2), '') AS receiver_prefix,
+       CASE WHEN get(part, 3) RLIKE r'{whole}' THEN try_cast(get(part, 3) AS INT) END AS duration,
+       nullif(get(part, 4), '') AS service_type,
+       CASE WHEN get(part, 5) RLIKE r'{decimal}' THEN try_cast(get(part, 5) AS DOUBLE) END AS cost,
+       nullif(get(part, 6), '') AS station_id
+FROM (SELECT split(line, ',', -1) AS part
+      FROM (SELECT regexp_replace(value, r'\r\z', '') AS line FROM {name}_lines) WHERE line <> '')
+"""
+
+
 def register_raw(spark: SparkSession, database: str, table: str, path: str) -> str:
-    """Create the database and an external CSV table over the raw store, if absent.
+    """Create the database and a table of call records over the raw store, if absent.
 
-    Columns are declared (no inference), values are read in place, and a
-    field that does not parse becomes NULL while its row stays. Quoting is
-    off: delivered lines never quote, and a stray quote must not swallow
-    the lines after it.
+    The lines are an external table, ``<table>_lines``, that reads the files in
+    place. ``table`` is a view that parses them like the delivery log: a field
+    that does not parse becomes NULL while its row stays.
     """
     name = f"{database}.{table}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    cols = ", ".join(f"{n} {t.simpleString().upper()}"
-                     for n, t in zip(RAW_TABLE_COLUMNS, [f.dataType for f in CDR_CSV_SCHEMA]))
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING csv "
-        f"OPTIONS (header 'false', mode 'PERMISSIVE', quote '\\u0000', sep ',') "
-        f"LOCATION '{path}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name}_lines (value STRING) USING text "
+              f"OPTIONS (lineSep '\\n') LOCATION '{path}'")
+    spark.sql(RAW_RECORDS_VIEW.format(name=name, whole=WHOLE_NUMBER, decimal=DECIMAL_NUMBER))
     return name
 
 

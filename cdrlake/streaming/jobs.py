@@ -21,6 +21,7 @@ from cdrlake.functions.names import file_time_columns, is_station_file
 from cdrlake.functions.periods import month_label
 from cdrlake.operators.topk import check_k, top_k
 from cdrlake.schema import CDR_LINES_SCHEMA, LANDED_FILES_SCHEMA
+from cdrlake.session import hadoop_path
 from cdrlake.sources.landing_log import loaded_deliveries, parse_records
 from cdrlake.streaming.feed import feed_stream, station_file_stream
 from cdrlake.streaming.state import DeltaLogTable, numbered_children
@@ -67,7 +68,7 @@ class RawStore:
               dates: list | None) -> DataFrame:
         fs_schema = T.StructType(list(schema.fields) + [
             T.StructField("file_date", T.DateType()), T.StructField("batch_id", T.IntegerType())])
-        fs, p = _fs_path(spark, path)
+        fs, p = hadoop_path(spark, path)
         if not fs.exists(p):
             return spark.createDataFrame([], schema)
         df = spark.read.schema(fs_schema).parquet(path)
@@ -105,23 +106,20 @@ class RawStore:
                 .select(F.col("src_file").alias("file_name"), "line_no", "line", "line_end"))
 
 
-def _fs_path(spark: SparkSession, root: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
-
-
 def _prepare(spark: SparkSession, feed: DataFrame, batch_id: int, store: RawStore) -> Batch:
     station = feed.where(is_station_file(F.col("file_name")))
     deliveries = station.select(*DELIVERY_COLUMNS).distinct()
-    winners = loaded_deliveries(deliveries)
+    landed = loaded_deliveries(deliveries)
     lines = (station.where(F.col("line_no").isNotNull())
              .select("delivery_id", F.col("file_name").alias("src_file"), "line_no", "line"))
-    win_lines = lines.join(winners.select("delivery_id"), "delivery_id", "left_semi")
     # The batch's file dates: one small distinct list that prunes the store.
-    dates = [r[0] for r in winners.select(
+    dates = [r[0] for r in landed.select(
         file_time_columns(F.col("file_name"))["file_date"]).distinct().collect()]
     before = loaded_deliveries(store.deliveries(spark, before=batch_id, dates=dates))
+    # What landed earlier than the store's content of that name changes nothing.
+    latest = loaded_deliveries(landed.unionByName(before)).select("delivery_id")
+    winners = landed.join(latest, "delivery_id", "left_semi")
+    win_lines = lines.join(winners.select("delivery_id"), "delivery_id", "left_semi")
     replaced = before.join(winners.select("file_name"), "file_name", "left_semi")
     replaced_lines = store.lines(spark, before=batch_id, dates=dates).join(
         replaced.select("delivery_id"), "delivery_id", "left_semi")
@@ -363,6 +361,17 @@ def ingest_station_files(spark: SparkSession, landing_dir: str, work_dir: str,
     return p, query
 
 
+def load_station_files(spark: SparkSession, landing_dir: str, work_dir: str,
+                       archive_dir: str | None = None) -> DataFrame:
+    """Load the station CSV files that have landed, once; return the deliveries in the store.
+
+    Reports then run over ``<work_dir>/store``.
+    """
+    p, query = ingest_station_files(spark, landing_dir, work_dir, archive_dir=archive_dir)
+    query.awaitTermination()
+    return p.store.deliveries(spark)
+
+
 def run_to_end(spark: SparkSession, feed_dir: str, work_dir: str,
                views: list[str] | None = None, max_files_per_trigger: int | None = 1,
                archive_dir: str | None = None) -> Pipeline:
