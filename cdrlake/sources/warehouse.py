@@ -10,9 +10,10 @@ problem the hourly feed otherwise causes).
 from __future__ import annotations
 
 import os
+import uuid
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -192,44 +193,51 @@ def compact_daily_csv(hourly_lines: DataFrame, dst: str, inputs: list[str],
 
     ``hourly_lines`` has file_date, src_file, line_no and line. Within a day,
     lines follow file-name order, then line order, as a plain concatenation
-    of the hourly files would. Rows are range-partitioned on (day, file,
-    line), so a large day is split into consecutive parts instead of one
-    task; a day written as several parts gets ``-<k>`` suffixes in order.
-    Without ``n_ranges``, one counting pass sizes the ranges at about
-    ``max_lines_per_file`` lines, so only days larger than that are split.
-    Lines end with CRLF. Returns the written file paths.
+    of the hourly files would. A day of more than ``max_lines_per_file`` lines
+    is cut between hourly files into parts with ``-<k>`` suffixes in order, each
+    written by its own task; ``n_ranges`` sets the limit to that share of all
+    lines. Lines end with CRLF. Returns the written file paths.
+
+    Running again replaces the files. If ``dst`` has parts of a day that would
+    stay beside the new ones, a FileExistsError says so and nothing is replaced.
     """
     check_outside(dst, inputs)
     spark = hourly_lines.sparkSession
-    n = n_ranges or max(1, -(-hourly_lines.count() // max_lines_per_file))
-    staging = dst.rstrip("/") + "/_staging"
-    # The writer needs rows grouped by day; sorting on (day, file, line)
-    # already satisfies that, so Spark adds no sort of its own that could
-    # reorder the lines of a day.
-    (hourly_lines.select(F.date_format("file_date", "yyyyMMdd").alias("day"),
-                         "src_file", "line_no", "line")
-     .repartitionByRange(n, "day", "src_file", "line_no")
-     .sortWithinPartitions("day", "src_file", "line_no")
-     .select("day", "line")
-     .write.mode("overwrite").option("lineSep", "\r\n").partitionBy("day").text(staging))
-    jvm = spark.sparkContext._jvm
-    Path = jvm.org.apache.hadoop.fs.Path
-    root = Path(staging)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if n_ranges:
+        max_lines_per_file = max(1, -(-hourly_lines.count() // n_ranges))
+    lines = hourly_lines.select(F.date_format("file_date", "yyyyMMdd").alias("day"), "src_file", "line_no", "line")
+    earlier = Window.partitionBy("day").orderBy("src_file").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("n").over(earlier), F.lit(0))
+    files = (lines.groupBy("day", "src_file").agg(F.count(F.lit(1)).alias("n"))
+             .select("day", "src_file", F.floor(before / max_lines_per_file).alias("part")))
+    staging = f"{dst.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
+    # The writer needs rows grouped by day and part. This sort satisfies that, so
+    # Spark adds no sort of its own that could reorder the lines of a day.
+    (lines.join(files, ["day", "src_file"])
+     .repartition("day", "part").sortWithinPartitions("day", "part", "src_file", "line_no")
+     .select("day", "part", "line")
+     .write.option("lineSep", "\r\n").partitionBy("day", "part").text(staging))
+    fs, root = hadoop_path(spark, staging)
+    parts = {}
+    for status in fs.globStatus(hadoop_path(spark, f"{staging}/day=*/part=*/part-*")[1]):
+        path = status.getPath()
+        day, part = (folder.getName().split("=")[1] for folder in (path.getParent().getParent(), path.getParent()))
+        parts.setdefault(day, []).append((int(part), path))
+    moves = {}
+    for day, found in sorted(parts.items()):
+        for k, (_, path) in enumerate(sorted(found, key=lambda x: x[0]), start=1):
+            suffix = "" if len(found) == 1 else f"-{k}"
+            moves[f"Telecom-ALL-{day}{suffix}.csv"] = path
+    there = [s.getPath().getName() for s in fs.globStatus(hadoop_path(spark, f"{dst.rstrip('/')}/Telecom-ALL-*.csv")[1])]
+    stale = sorted(n for n in there if n not in moves and n[len("Telecom-ALL-"):][:8] in parts)
+    if stale:
+        fs.delete(root, True)
+        raise FileExistsError(f"{dst} holds other parts of the same days: {', '.join(stale[:10])}")
     written = []
-    for day_dir in sorted(fs.listStatus(root), key=lambda s: s.getPath().getName()):
-        name = day_dir.getPath().getName()
-        if not day_dir.isDirectory() or not name.startswith("day="):
-            continue
-        parts = sorted((s.getPath() for s in fs.listStatus(day_dir.getPath())
-                        if s.getPath().getName().startswith("part-")),
-                       key=lambda p: p.getName())
-        day = name[len("day="):]
-        for k, part in enumerate(parts, start=1):
-            suffix = "" if len(parts) == 1 else f"-{k}"
-            target = Path(dst.rstrip("/") + f"/Telecom-ALL-{day}{suffix}.csv")
-            fs.delete(target, False)
-            fs.rename(part, target)
-            written.append(target.toString())
+    for name, path in moves.items():
+        target = hadoop_path(spark, f"{dst.rstrip('/')}/{name}")[1]
+        fs.delete(target, False)
+        fs.rename(path, target)
+        written.append(target.toString())
     fs.delete(root, True)
     return written

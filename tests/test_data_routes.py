@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from cdrlake import jobs
@@ -131,3 +132,20 @@ def test_csv_folder_without_station_files_has_no_records(spark):
     with open(os.path.join(folder, "notes.txt"), "w") as f:
         f.write("x\n")
     assert records_from_dir(spark, folder).where(F.col("year").isNull()).count() == 0
+
+
+def test_only_days_over_the_limit_are_cut_and_no_line_is_doubled(spark):
+    lines = spark.createDataFrame(
+        [(dt.date(2025, 6, d), f"Telecom-{f}-2025060{d}-05.csv", i, f"{d}{f}{i}") for d, n in ((1, 2), (2, 6), (3, 2))
+         for f in range(n) for i in range(5)], "file_date date, src_file string, line_no int, line string")
+    dst = tempfile.mkdtemp(prefix="days-")
+    for _ in range(2):
+        W.compact_daily_csv(lines, dst, [], max_lines_per_file=15)
+        assert sorted(n for n in os.listdir(dst) if not n.startswith(".")) == [
+            "Telecom-ALL-20250601.csv", "Telecom-ALL-20250602-1.csv", "Telecom-ALL-20250602-2.csv",
+            "Telecom-ALL-20250603.csv"]
+        assert read_cdr(spark, dst).groupBy("file_date").count().orderBy("file_date").collect() == [
+            (dt.date(2025, 6, 1), 10), (dt.date(2025, 6, 2), 30), (dt.date(2025, 6, 3), 10)]
+    with pytest.raises(FileExistsError, match="20250602-1"):
+        W.compact_daily_csv(lines, dst, [])
+    assert read_cdr(spark, dst).count() == 50
