@@ -233,11 +233,14 @@ def compact_daily_csv(hourly_lines: DataFrame, dst: str, inputs: list[str],
     if stale:
         fs.delete(root, True)
         raise FileExistsError(f"{dst} holds other parts of the same days: {', '.join(stale[:10])}")
+    jvm = spark.sparkContext._jvm
+    files_at = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf())
+    replace = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 1)
+    replace[0] = getattr(jvm.org.apache.hadoop.fs, "Options$Rename").OVERWRITE
     written = []
     for name, path in moves.items():
         target = hadoop_path(spark, f"{dst.rstrip('/')}/{name}")[1]
-        fs.delete(target, False)
-        fs.rename(path, target)
+        files_at.rename(path, target, replace)
         written.append(target.toString())
     fs.delete(root, True)
     return written
