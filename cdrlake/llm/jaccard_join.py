@@ -30,9 +30,9 @@ from cdrlake.session import checkpoint_dir
 # leaves each block equal with probability 0.36 or more, so all of these differ
 # with one below 1e-12: less than what hashing costs anyway.
 MAX_KEYS = 64
-# A block with few shingles says little, and common ones would meet there. Both
-# texts of a pair see that, and try the next of these hash seeds as well.
-SEEDS = 8
+# A block with few shingles says little, and unrelated texts would meet there, so
+# it is no key. Sketches with fewer blocks are drawn again with other hash seeds,
+# until they have had as many blocks.
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,7 +66,11 @@ def block_keys(sets: np.ndarray, edges: np.ndarray, percent: int) -> tuple[np.nd
     text, band = np.concatenate([text, reach]), np.concatenate([own[text], own[reach] + 1])
     text, band = text[blocks[band] > 1], band[blocks[band] > 1]  # one block: only equal sets link
     found = []
-    for seed in range(SEEDS):
+    for seed in range(MAX_KEYS):
+        again = seed * blocks[band] < MAX_KEYS
+        text, band = text[again], band[again]
+        if seed and not len(text):
+            break
         n = blocks[band]
         held = np.minimum(n, MAX_KEYS)
         base = np.concatenate([[0], np.cumsum(held)])
@@ -81,14 +85,9 @@ def block_keys(sets: np.ndarray, edges: np.ndarray, percent: int) -> tuple[np.nd
         parity, count = np.zeros(base[-1], np.uint64), np.bincount(slot, minlength=base[-1])
         np.bitwise_xor.at(parity, slot, shingle[kept])
         owner = np.repeat(np.arange(len(text)), held)
-        place = (band[owner] << 16 | np.arange(base[-1]) - base[owner]) * SEEDS + seed
+        place = (band[owner] << 16 | np.arange(base[-1]) - base[owner]) * MAX_KEYS + seed
         telling = count >= (100 + percent) / (100 - percent) / 6
-        used = telling if seed < SEEDS - 1 else np.ones(len(telling), bool)
-        found.append((text[owner[used]], mixed(parity[used] ^ mixed(place[used].astype(np.uint64)))))
-        again = np.unique(owner[~telling & (n[owner] < MAX_KEYS)])
-        text, band = text[again], band[again]
-        if not len(text):
-            break
+        found.append((text[owner[telling]], mixed(parity[telling] ^ mixed(place[telling].astype(np.uint64)))))
     return np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found])
 
 
