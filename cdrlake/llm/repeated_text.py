@@ -22,8 +22,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cdrlake.llm.run_index import END, RunLengthIndex
 from cdrlake.llm.words import RangeHash, mixed, small_batches, utf8
@@ -207,10 +208,11 @@ def _cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, carried: Column | None = None) -> DataFrame:
     """Remove from each text all bytes of ``length``-byte strings that start in a smaller doc_id too.
 
-    Takes doc_id (integer) and text; other columns are left out. Returns doc_id,
+    Takes doc_id (integer) and text; other columns are left out, but for what
+    ``carried`` says, which comes back in a column of that name. Returns doc_id,
     n_bytes, n_removed, n_spans (maximal removed runs) and kept, the bytes that
     remain, which can begin or end inside a character. NULL text is empty. Rows
     without an id are kept whole, and rows that share an id don't affect one
@@ -220,10 +222,10 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     checkpoint_dir(spark)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     parts = 4 * buckets  # an index takes some hundred times the memory of its text
-    if docs.schema["doc_id"].dataType.simpleString() != "bigint":
-        docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
-    docs = docs.select("doc_id", "text")
-    named = docs.where("doc_id IS NOT NULL")
+    extra = [] if carried is None else [carried.alias("carried")]
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *extra)
+    whole = docs.where("doc_id IS NOT NULL")
+    named = whole.select("doc_id", "text")
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
@@ -262,16 +264,21 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             .groupBy("bucket").applyInArrow(lambda t: repeats_in_bucket(t, length, buckets), SENT))
     spans = gathered_by_document(sent, SPAN).withColumnRenamed("found", "spans")
     marks = spans.join(copies.withColumn("copy", F.lit(True)), "doc_id", "full")
-    rows = named.join(marks, "doc_id", "left").select("doc_id", "text", "spans", F.coalesce("copy", F.lit(False)).alias("copy"))
-    nameless = docs.where("doc_id IS NULL").select(
-        "doc_id", "text", F.lit(None).cast("binary").alias("spans"), F.lit(False).alias("copy"))
+    rows = whole.join(marks, "doc_id", "left").withColumn("copy", F.coalesce("copy", F.lit(False)))
+    nameless = docs.where("doc_id IS NULL").withColumns(
+        {"spans": F.lit(None).cast("binary"), "copy": F.lit(False)})
+    schema = StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    if extra:
+        schema = schema.add("carried", docs.schema["carried"].dataType)
+
+    with_carried = bool(extra)  # a column can't travel to a task
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
-            yield _cut(batch)
+            left = _cut(batch)
+            yield left.append_column("carried", batch["carried"]) if with_carried else left
 
-    return rows.unionByName(nameless).mapInArrow(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return rows.unionByName(nameless).mapInArrow(cut, schema)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

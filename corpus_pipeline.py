@@ -35,13 +35,11 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     Halves of characters at the cuts go too. n_chars follows the new text.
     """
-    cut = repeated_text.remove_repeats(docs)
+    cut = repeated_text.remove_repeats(docs, carried=F.struct(*[c for c in docs.columns if c != "text"]))
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
     text = F.when(F.col("n_removed") > 0, text).otherwise(F.col("kept").cast("string"))
-    cut = cut.where("n_removed < n_bytes OR n_bytes = 0").select(F.col("doc_id").alias("__id"), text.alias("text"))
-    rest = docs.drop("text").dropDuplicates(["doc_id"])
-    return (cut.join(rest, F.col("__id").eqNullSafe(F.col("doc_id")))
-            .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
+    cut = cut.where("n_removed < n_bytes OR n_bytes = 0").select("carried.*", text.alias("text"))
+    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
