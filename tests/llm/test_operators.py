@@ -61,6 +61,22 @@ def test_components_equal_brute_force(docs, texts):
         assert found == {i: (len(s), root.get(i)) for i, s in sets.items()}
 
 
+def test_linked_sets_share_a_key_and_others_do_not():
+    draw = np.random.default_rng(5)
+    for percent in (80, 90):
+        for common in (9, 18, 36, 90, 360):
+            more = common * (100 - percent) // percent
+            pairs = draw.integers(0, 2**63, (300, common + more), dtype=np.uint64)
+            sets = [np.sort(x) for row in pairs for x in (row, row[:common])]
+            edges = np.concatenate([[0], np.cumsum([len(x) for x in sets])])
+            text, keys = jaccard_join.block_keys(np.concatenate(sets), edges, percent)
+            held = [set() for _ in sets]
+            for t, k in zip(text.tolist(), keys.tolist(), strict=True):
+                held[t].add(k)
+            assert all(a & b for a, b in zip(held[::2], held[1::2], strict=True))
+            assert not any(a & b for a, b in zip(held[::2], held[3::2], strict=False))
+
+
 def test_repeats_equal_brute_force(docs, texts):
     seen, expected = {}, {}
     for i, t in sorted(((i, t) for i, t in texts if i is not None)):
