@@ -6,7 +6,8 @@ every text is a query. As all items above a fixed share of their own full score
 are wanted, a block is skipped when the block maxima of the passage's terms
 can't add up to that share (the pivot test of block-max WAND); the others are
 scored exactly. A retrieved item counts when enough of its question and of its
-answer, taken apart, stands in the passage.
+answer, taken apart, stands in the passage. Of a short item, the whole question
+and the whole answer must stand there word by word.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdrlake.llm.words import LOWER, SPACE, RangeHash, mixed, small_batches, utf8, word_spans
@@ -24,6 +25,16 @@ from cdrlake.llm.words import LOWER, SPACE, RangeHash, mixed, small_batches, utf
 BREAK = SPACE.copy()
 BREAK[[b for b in range(33, 127) if not chr(b).isalnum()]] = True
 BLOCK = 8
+# A full score, less what rounding may take.
+ENOUGH = 1 - 1e-5
+# Each character of a script without spaces is a word, and signs beyond ASCII separate words too.
+UNSPACED = (r"([[^\x00-\x7F]&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\u30FC\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+            r"\p{IsTibetan}]])|[[^\x00-\x7F]&&[\p{P}\p{S}\p{Z}]]")
+
+
+def spaced(text: str) -> Column:
+    """The column ``text`` with white space between all its words, whatever the script."""
+    return F.regexp_replace(text, UNSPACED, " $1 ").alias(text)
 
 
 def term_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -34,22 +45,34 @@ def term_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return RangeHash(data)(starts, ends), before
 
 
-def pairs_of(terms: np.ndarray) -> np.ndarray:
-    """Hashes of neighbouring words; of the word itself if it stands alone."""
-    return mixed(terms[:-1] * np.uint64(3) + terms[1:]) if len(terms) > 1 else terms
+def runs(terms: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of each run of ``width`` words."""
+    count = max(0, len(terms) - width + 1)
+    total = terms[:count]
+    for i in range(1, width):
+        total = mixed(total * np.uint64(3) + terms[i: i + count])
+    return total
 
 
 class ItemIndex:
-    """BM25 postings of test items by blocks, and the word pairs of each question and answer."""
+    """BM25 postings of test items by blocks, and the word pairs of each question and answer.
+
+    Items under ``whole_below`` words are wanted whole: all their words, and
+    one run of words for the question and one for the answer.
+    """
 
     def __init__(self, ids: list, questions: pa.Array, answers: pa.Array, share: float,
-                 k1: float = 1.2, b: float = 0.75, min_words: int = 8):
+                 k1: float = 1.2, b: float = 0.75, whole_below: int = 8):
         parts = [[terms[x:y] for x, y in zip(before[:-1], before[1:], strict=True)]
                  for terms, before in (term_hashes(questions), term_hashes(answers))]
-        rows = [(i, q, a) for i, q, a in zip(ids, *parts, strict=True) if len(q) + len(a) >= min_words]
+        rows = [(i, q, a) for i, q, a in zip(ids, *parts, strict=True) if len(q) + len(a)]
         self.ids = [r[0] for r in rows]
-        self.pairs = [[np.unique(pairs_of(x)) for x in r[1:] if len(x)] for r in rows]
         items = [np.concatenate(r[1:]) for r in rows]
+        #: By item, the run length and the runs of its question and of its answer.
+        self.parts = []
+        for item, row in zip(items, rows, strict=True):
+            widths = [(len(x) if len(item) < whole_below else min(2, len(x)), x) for x in row[1:] if len(x)]
+            self.parts.append([(width, np.unique(runs(x, width))) for width, x in widths])
         self.longest = max(map(len, items), default=1)
         self.terms = np.unique(np.concatenate([*items, np.zeros(1, np.uint64)]))
         count = np.zeros((len(self.terms), -(-max(1, len(items)) // BLOCK) * BLOCK), np.float32)
@@ -59,8 +82,10 @@ class ItemIndex:
         idf = np.log1p((n - df + 0.5) / (df + 0.5))
         norm = k1 * (1 - b + b * sizes / max(1.0, sizes.sum() / max(1, n)))
         impact = idf * count * (k1 + 1) / (count + norm + 1e-9)
+        #: The share of an item's score against itself that is wanted.
+        self.wanted = np.where(sizes < whole_below, 1, share)
         #: By term and item, as a share of the item's score against itself, over the share that is wanted.
-        self.impact = (impact / np.maximum(impact.sum(0), 1e-9) / share).astype(np.float32)
+        self.impact = (impact / np.maximum(impact.sum(0), 1e-9) / self.wanted).astype(np.float32)
         self.block_max = self.impact.reshape(len(self.terms), -1, BLOCK).max(2)
         short = (self.terms >> np.uint64(44)).astype(np.int64)
         self.slots = np.zeros(1 << 20, np.int32)
@@ -99,18 +124,16 @@ class ItemIndex:
         joined = np.append(text[1:] == text[:-1], False)
         bound[:-1][joined] += bound[1:][joined]
         ends = np.searchsorted(owner, np.arange(len(text) + 1))
-        for at, block in zip(*np.nonzero(bound[:-1] >= 1), strict=True):
+        for at, block in zip(*np.nonzero(bound[:-1] >= ENOUGH), strict=True):
             last = at + 1 + joined[at]
             terms = np.unique(term[ends[at]: ends[last]])
             items = slice(block * BLOCK, block * BLOCK + BLOCK)
             scores = self.impact[terms, items].sum(0)
-            for item in np.flatnonzero(scores >= 1 - 1e-6):
+            for item in np.flatnonzero(scores >= ENOUGH):
                 stop = before[text[at] + 1] if last == len(text) or text[last] != text[at] else start[last]
-                here = pairs_of(hashes[start[at]: stop])
-                if stop - start[at] > 1:
-                    here = np.concatenate([here, hashes[start[at]: stop]])
-                if all(np.isin(part, here).mean() >= overlap for part in self.pairs[items.start + item]):
-                    yield int(text[at]), items.start + int(item), float(scores[item])
+                here, number = hashes[start[at]: stop], items.start + int(item)
+                if all(np.isin(part, runs(here, width)).mean() >= overlap for width, part in self.parts[number]):
+                    yield int(text[at]), number, float(scores[item] * self.wanted[number])
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, share: float = 0.6, overlap: float = 0.6,
@@ -121,14 +144,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, share: float = 0.6, overlap: f
     Other columns are left out. ``score`` is the share of the item's own BM25
     score that the best passage reaches, at least ``share``; ``overlap`` is the
     share of word pairs that the passage must have of the question and of the
-    answer. Items under eight words prove nothing and are left out, as is NULL
-    text. Items are searched in passes of ``items_per_pass``, whose index is
+    answer. Of items under eight words, question and answer must be there whole.
+    Only items and texts without a word are left out. Items are searched in passes of ``items_per_pass``, whose index is
     sent to every task; each pass reads all texts.
     """
     spark = docs.sparkSession
     kinds = {c: f.schema[c].dataType.simpleString() for f, c in ((docs, "doc_id"), (items, "item_id"))}
     schema = f"doc_id {kinds['doc_id']}, item_id {kinds['item_id']}, score double"
-    items = items.select("item_id", "question", "answer").distinct()
+    items = items.select("item_id", spaced("question"), spaced("answer")).distinct()
     passes = -(-items.count() // items_per_pass)
     found = spark.createDataFrame([], schema)
     for nth in range(passes):
@@ -143,9 +166,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, share: float = 0.6, overlap: f
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].take(pa.array([r[0] for r in rows], pa.int64())),
                      pa.array([index.value.ids[r[1]] for r in rows], batch_type(kinds["item_id"])),
-                     pa.array([r[2] * share for r in rows], pa.float64())], names=["doc_id", "item_id", "score"])
+                     pa.array([r[2] for r in rows], pa.float64())], names=["doc_id", "item_id", "score"])
 
-        found = found.unionByName(docs.select("doc_id", "text").mapInArrow(run, schema))
+        found = found.unionByName(docs.select("doc_id", spaced("text")).mapInArrow(run, schema))
     return found.groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
 
 
