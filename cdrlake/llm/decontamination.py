@@ -5,9 +5,10 @@ items, each with the largest impact of a term in the block. Every passage of
 every text is a query. As all items above a fixed share of their own full score
 are wanted, a block is skipped when the block maxima of the passage's terms
 can't add up to that share (the pivot test of block-max WAND); the others are
-scored exactly. A retrieved item counts when enough of its question and of its
-answer, taken apart, stands in the passage. Of a short item, the whole question
-and the whole answer must stand there word by word.
+scored exactly. A retrieved item counts when some stretch of text, twice as long
+as the item, reaches that share and holds enough of its question and of its
+answer, taken apart. Of a short item, the whole question and the whole answer
+must stand there word by word.
 """
 
 from __future__ import annotations
@@ -54,6 +55,62 @@ def runs(terms: np.ndarray, width: int) -> np.ndarray:
     return total
 
 
+def covered(found: np.ndarray, weights: np.ndarray, width: int, window: int, places: int) -> np.ndarray:
+    """For each of ``places`` words, the weight of the different runs within the ``window`` words that end there.
+
+    ``found`` has the runs of ``width`` words by where they start.
+    """
+    at = np.flatnonzero(weights)
+    at = at[np.argsort(found[at], kind="stable")]
+    until = at + window
+    again = np.flatnonzero(found[at[1:]] == found[at[:-1]])
+    until[again] = np.minimum(until[again], at[again + 1] + width - 1)
+    size = places + window + 1
+    return np.cumsum(np.bincount(at + width - 1, weights[at], size) - np.bincount(until, weights[at], size))[:places]
+
+
+def passage_sums(impact: np.ndarray, owner: np.ndarray, term: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """At least the summed impact of the terms in each segment and the next two of its text.
+
+    ``owner`` is the segment of each ``term``, in order; ``text`` is the text of each segment.
+    """
+    alone = np.zeros((len(text), impact.shape[1]), np.float32)
+    first = np.flatnonzero(np.diff(owner, prepend=-1))
+    alone[owner[first]] = np.add.reduceat(impact[term], first)
+    sums = alone.copy()
+    for step in (1, 2):
+        same = np.flatnonzero(text[step:] == text[:-step])
+        sums[same] += alone[same + step]
+    return sums
+
+
+def item_terms(questions: pa.Array, answers: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The words of each question and of its answer."""
+    return list(zip(*([terms[x:y] for x, y in zip(before[:-1], before[1:], strict=True)]
+                      for terms, before in (term_hashes(questions), term_hashes(answers))), strict=True))
+
+
+class ItemStatistics:
+    """Number and total length of all items with a word, and how many of them hold each word."""
+
+    def __init__(self):
+        self.items, self.words = 0, 0
+        self.terms, self.holders = np.zeros(0, np.uint64), np.zeros(0)
+
+    def add(self, questions: pa.Array, answers: pa.Array) -> None:
+        items = [np.concatenate(x) for x in item_terms(questions, answers)]
+        self.items += sum(len(x) > 0 for x in items)
+        self.words += sum(map(len, items))
+        new = np.concatenate([np.zeros(0, np.uint64), *map(np.unique, items)])
+        self.terms, place = np.unique(np.concatenate([self.terms, new]), return_inverse=True)
+        self.holders = np.bincount(place, np.concatenate([self.holders, np.ones(len(new))]), len(self.terms))
+
+    def rarity(self, terms: np.ndarray) -> np.ndarray:
+        """BM25 weights of words that some item has."""
+        df = self.holders[np.searchsorted(self.terms, terms)]
+        return np.log1p((self.items - df + 0.5) / (df + 0.5))
+
+
 class ItemIndex:
     """BM25 postings of test items by blocks, and the word pairs of each question and answer.
 
@@ -61,11 +118,9 @@ class ItemIndex:
     one run of words for the question and one for the answer.
     """
 
-    def __init__(self, ids: list, questions: pa.Array, answers: pa.Array, share: float,
+    def __init__(self, ids: list, questions: pa.Array, answers: pa.Array, share: float, known: ItemStatistics,
                  k1: float = 1.2, b: float = 0.75, whole_below: int = 8):
-        parts = [[terms[x:y] for x, y in zip(before[:-1], before[1:], strict=True)]
-                 for terms, before in (term_hashes(questions), term_hashes(answers))]
-        rows = [(i, q, a) for i, q, a in zip(ids, *parts, strict=True) if len(q) + len(a)]
+        rows = [(i, q, a) for i, (q, a) in zip(ids, item_terms(questions, answers), strict=True) if len(q) + len(a)]
         self.ids = [r[0] for r in rows]
         items = [np.concatenate(r[1:]) for r in rows]
         #: By item, the run length and the runs of its question and of its answer.
@@ -78,9 +133,10 @@ class ItemIndex:
         count = np.zeros((len(self.terms), -(-max(1, len(items)) // BLOCK) * BLOCK), np.float32)
         for i, terms in enumerate(items):
             np.add.at(count[:, i], np.searchsorted(self.terms, terms), 1)
-        n, sizes, df = len(items), count.sum(0), (count > 0).sum(1, keepdims=True)
-        idf = np.log1p((n - df + 0.5) / (df + 0.5))
-        norm = k1 * (1 - b + b * sizes / max(1.0, sizes.sum() / max(1, n)))
+        self.sizes = sizes = count.sum(0).astype(int)
+        idf = np.zeros((len(self.terms), 1), np.float32)
+        idf[1:, 0] = known.rarity(self.terms[1:])
+        norm = (k1 * (1 - b + b * sizes / max(1.0, known.words / max(1, known.items)))).astype(np.float32)
         impact = idf * count * (k1 + 1) / (count + norm + 1e-9)
         #: The share of an item's score against itself that is wanted.
         self.wanted = np.where(sizes < whole_below, 1, share)
@@ -102,38 +158,47 @@ class ItemIndex:
         at[rest] = np.where(self.terms[near] == hashes[rest], near, -1)
         return at
 
+    def best_stretch(self, item: int, terms: np.ndarray, hashes: np.ndarray, overlap: float) -> float:
+        """The best score of a stretch twice the item's length with enough of question and answer, or 0."""
+        window, places = 2 * int(self.sizes[item]), len(hashes)
+        scores = covered(terms, self.impact[terms, item] * (terms >= 0), 1, window, places)
+        good = scores >= ENOUGH
+        for width, part in self.parts[item]:
+            if not good.any():
+                return 0.0
+            here = runs(hashes, width)
+            good &= covered(here, np.isin(here, part) / len(part), width, window, places) >= overlap - 1e-9
+        return float(scores[good].max(initial=0) * self.wanted[item])
+
     def search(self, hashes: np.ndarray, before: np.ndarray, overlap: float) -> Iterator[tuple[int, int, float]]:
         """(text, item, score) of every item that a text gives away.
 
-        A passage is two neighbouring segments, each as long as the longest
-        item, so that every item fits into some passage.
+        A passage is three neighbouring segments, each as long as the longest
+        item, so that every stretch of twice an item's length lies in some passage.
         """
         counts = -(-np.diff(before) // self.longest)
         text = np.repeat(np.arange(len(counts)), counts)
         start = before[text] + (np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)) * self.longest
         segment = np.searchsorted(start, np.arange(len(hashes)), "right") - 1
-        term = self.lookup(hashes)
-        known = np.flatnonzero(term >= 0)
-        seen = np.unique(segment[known] * len(self.terms) + term[known])
+        terms = self.lookup(hashes)
+        known = np.flatnonzero(terms >= 0)
+        seen = np.unique(segment[known] * len(self.terms) + terms[known])
         if not len(seen):
             return
         owner, term = np.divmod(seen, len(self.terms))
-        first = np.flatnonzero(np.diff(owner, prepend=-1))
-        bound = np.zeros((len(text) + 1, self.block_max.shape[1]), np.float32)
-        bound[owner[first]] = np.add.reduceat(self.block_max[term], first)
-        joined = np.append(text[1:] == text[:-1], False)
-        bound[:-1][joined] += bound[1:][joined]
-        ends = np.searchsorted(owner, np.arange(len(text) + 1))
-        for at, block in zip(*np.nonzero(bound[:-1] >= ENOUGH), strict=True):
-            last = at + 1 + joined[at]
-            terms = np.unique(term[ends[at]: ends[last]])
-            items = slice(block * BLOCK, block * BLOCK + BLOCK)
-            scores = self.impact[terms, items].sum(0)
-            for item in np.flatnonzero(scores >= ENOUGH):
-                stop = before[text[at] + 1] if last == len(text) or text[last] != text[at] else start[last]
-                here, number = hashes[start[at]: stop], items.start + int(item)
-                if all(np.isin(part, runs(here, width)).mean() >= overlap for width, part in self.parts[number]):
-                    yield int(text[at]), number, float(scores[item] * self.wanted[number])
+        stop = np.minimum(start + 3 * self.longest, before[text + 1])
+        likely = passage_sums(self.block_max, owner, term, text) >= ENOUGH
+        for block in np.flatnonzero(likely.any(0)).tolist():
+            near = likely[:, block].copy()
+            for step in (1, 2):
+                near[step:] |= likely[:-step, block]
+            items, held = slice(block * BLOCK, block * BLOCK + BLOCK), near[owner]
+            sums = passage_sums(self.impact[:, items], owner[held], term[held], text)
+            for at, item in zip(*np.nonzero((sums >= ENOUGH) & likely[:, block, None]), strict=True):
+                here = slice(start[at], stop[at])
+                score = self.best_stretch(items.start + int(item), terms[here], hashes[here], overlap)
+                if score:
+                    yield int(text[at]), items.start + int(item), score
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, share: float = 0.6, overlap: float = 0.6,
@@ -142,11 +207,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, share: float = 0.6, overlap: f
 
     ``docs`` has doc_id and text; ``items`` has item_id, question and answer.
     Other columns are left out. ``score`` is the share of the item's own BM25
-    score that the best passage reaches, at least ``share``; ``overlap`` is the
-    share of word pairs that the passage must have of the question and of the
-    answer. Of items under eight words, question and answer must be there whole.
+    score that the best stretch of twice its length reaches, at least ``share``;
+    ``overlap`` is the share of word pairs that the stretch must have of the
+    question and of the answer. Of items under eight words, question and answer must be there whole.
     Only items and texts without a word are left out. Items are searched in passes of ``items_per_pass``, whose index is
-    sent to every task; each pass reads all texts.
+    sent to every task; each pass reads all texts. Word statistics are those of
+    all items, so the passes don't change what is found.
     """
     spark = docs.sparkSession
     kinds = {c: f.schema[c].dataType.simpleString() for f, c in ((docs, "doc_id"), (items, "item_id"))}
@@ -154,11 +220,16 @@ def find_leaks(docs: DataFrame, items: DataFrame, share: float = 0.6, overlap: f
     items = items.select("item_id", spaced("question"), spaced("answer")).distinct()
     passes = -(-items.count() // items_per_pass)
     found = spark.createDataFrame([], schema)
-    for nth in range(passes):
+
+    def items_of(nth: int) -> tuple[list, pa.Array, pa.Array]:
         part = items.where(F.pmod(F.xxhash64("item_id", "question", "answer"), F.lit(passes)) == nth).toArrow()
-        part = part.combine_chunks()
-        index = spark.sparkContext.broadcast(ItemIndex(
-            part["item_id"].to_pylist(), *(part[c].combine_chunks() for c in ("question", "answer")), share))
+        return part["item_id"].to_pylist(), part["question"].combine_chunks(), part["answer"].combine_chunks()
+
+    known = ItemStatistics()
+    for nth in range(passes):
+        known.add(*items_of(nth)[1:])
+    for nth in range(passes):
+        index = spark.sparkContext.broadcast(ItemIndex(*items_of(nth), share, known))
 
         def run(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches, "text"):

@@ -133,6 +133,21 @@ def test_short_items_are_found_whole(spark):
     assert found == {(i, i) for i in (1, 2, 3, 4)}
 
 
+def test_other_items_do_not_change_what_an_item_finds(spark):
+    draw = random.Random(10)
+    items = [(i, sentence(draw, 20, "q")) for i in range(9)]
+    words = items[0][1].split()
+    scattered = " ".join(f"{a} {b} {sentence(draw, 60)}" for a, b in zip(words[:-1], words[1:], strict=True))
+    part = " ".join(items[1][1].split()[:16])
+    docs = spark.createDataFrame([(1, scattered), (2, f"{sentence(draw, 90)} {part} {sentence(draw, 90)}")],
+                                 "doc_id long, text string")
+    table = decontamination.split_items(
+        spark.createDataFrame([*items, (90, sentence(draw, 3000, "z"))], "item_id long, text string"))
+    once, often = (sorted(map(tuple, decontamination.find_leaks(docs, table, items_per_pass=n).collect())) for n in (99, 4))
+    assert [r[:2] for r in once] == [(2, 1)]
+    assert [r[:2] for r in often] == [(2, 1)] and often[0][2] == pytest.approx(once[0][2], abs=1e-5)
+
+
 def test_language_of_unseen_texts(spark):
     draw = random.Random(2)
     make = {"xx": "kzvw", "yy": "aeio"}
