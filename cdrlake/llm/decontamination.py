@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdrlake.llm.words import LOWER, SPACE, RangeHash, mixed, small_batches, utf8, word_spans
+from cdrlake.llm.words import SPACE, RangeHash, mixed, small_batches, utf8, word_spans
 
 # For matching, punctuation separates words like white space does.
 BREAK = SPACE.copy()
@@ -34,14 +34,17 @@ UNSPACED = (r"([[^\x00-\x7F]&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\u30FC\p{IsT
 
 
 def spaced(text: str) -> Column:
-    """The column ``text`` with white space between all its words, whatever the script."""
-    return F.regexp_replace(text, UNSPACED, " $1 ").alias(text)
+    """The column ``text`` without case and with white space between all its words, whatever the script.
+
+    In capitals, ß is SS.
+    """
+    return F.regexp_replace(F.replace(F.lower(text), F.lit("ß"), F.lit("ss")), UNSPACED, " $1 ").alias(text)
 
 
 def term_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, without punctuation and case (A-Z), and how many come before each text."""
+    """Hashes of all words, without punctuation, and how many come before each text."""
     data, offsets = utf8(texts)
-    data = np.where(BREAK[data], np.uint8(32), LOWER[data])
+    data = np.where(BREAK[data], np.uint8(32), data)
     starts, ends, before = word_spans(data, offsets)
     return RangeHash(data)(starts, ends), before
 

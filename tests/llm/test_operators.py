@@ -116,15 +116,15 @@ def test_leaks_are_found_and_clean_texts_left(spark):
     docs = spark.createDataFrame(clean + leaks + half, "doc_id long, text string")
     table = decontamination.split_items(spark.createDataFrame(items, "item_id long, text string"))
     found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, table).collect()}
-    assert found - {(102, 2)} == {(100 + i, i) for i in range(5) if i != 2}
+    assert found == {(100 + i, i) for i in range(5)}
     assert decontamination.find_leaks(docs, table.limit(0)).count() == 0
 
 
 def test_short_items_are_found_whole(spark):
     draw = random.Random(9)
-    items = [(1, "Who wrote Hamlet? Shakespeare."), (2, "Qo."), (3, "水的化学式是？"), (4, "中国的首都是哪里？这个城市在什么地方？")]
+    items = [(1, "Who wrote Hamlet? Shakespeare."), (2, "Größe."), (3, "水的化学式是？"), (4, "中国的首都是哪里？这个城市在什么地方？")]
     around = [sentence(draw, 100) for _ in range(2)]
-    texts = ["Who wrote Hamlet? Shakespeare.", "«Qo»", "他问水的化学式是？我不知道", "请问中国的首都是哪里？这个城市在什么地方？谢谢",
+    texts = ["Who wrote Hamlet? Shakespeare.", "«GRÖSSE»", "他问水的化学式是？我不知道", "请问中国的首都是哪里？这个城市在什么地方？谢谢",
              "Hamlet wrote who? Shakespeare.", "是水的化学式"]
     docs = spark.createDataFrame([(i + 1, f"{around[0]} {t} {around[1]}") for i, t in enumerate(texts)],
                                  "doc_id long, text string")
