@@ -105,13 +105,13 @@ def has_letter(text: pa.Array) -> np.ndarray:
 
 def fit_languages(labelled: DataFrame, max_texts: int = 4000, max_windows: int = 16_000,
                   epochs: int = 6) -> ByteNetwork:
-    """Train on at most ``max_texts`` rows of text and lang, chosen by hash, with a language each.
+    """Train on at most ``max_texts`` rows of doc_id, text and lang, chosen by hash, with a language each.
 
     Of all windows of those texts, ``max_windows`` at random are used. Rows without a letter or a language teach nothing; without any row left,
     every prediction is ``und``.
     """
     rows = bounded_sample(labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-                          .select("text", "lang"), max_texts, "text", "lang")
+                          .select("doc_id", "text", "lang"), max_texts, "doc_id", "text", "lang")
     languages = sorted(set(rows["lang"].to_pylist()))
     network = ByteNetwork(languages)
     if languages:

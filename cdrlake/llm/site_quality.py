@@ -62,8 +62,9 @@ class WordEvidence:
 
 
 def fit_evidence(labelled: DataFrame, max_texts: int = 6000) -> WordEvidence:
-    """Learn from at most ``max_texts`` rows of text and good (boolean), chosen by hash."""
-    rows = bounded_sample(labelled.where(F.col("good").isNotNull()).select("text", "good"), max_texts, "text", "good")
+    """Learn from at most ``max_texts`` rows of doc_id, text and good (boolean), chosen by hash."""
+    rows = bounded_sample(labelled.where(F.col("good").isNotNull()).select("doc_id", "text", "good"), max_texts,
+                          "doc_id", "text", "good")
     evidence = WordEvidence()
     evidence.fit(rows["text"].combine_chunks(), rows["good"].to_numpy().astype(float))
     return evidence

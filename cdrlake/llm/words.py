@@ -65,7 +65,10 @@ class RangeHash:
 
 
 def bounded_sample(rows: DataFrame, most: int, *keys: str) -> pa.Table:
-    """About ``most`` rows, never more, chosen by a hash of ``keys`` where the rows lie."""
+    """About ``most`` rows, never more, chosen by a hash of ``keys`` where the rows lie.
+
+    Rows with equal keys are chosen together, so the keys should tell rows apart.
+    """
     share = 1.1 * most / max(1, rows.count())
     if share < 1:
         rows = rows.where(F.pmod(F.xxhash64(F.lit("sample"), *keys), F.lit(1 << 30)) < int(share * (1 << 30)))

@@ -17,6 +17,7 @@ from cdrlake.llm import (
     site_quality, warc,
 )
 from cdrlake.llm.run_index import END, RunLengthIndex
+from cdrlake.llm.words import bounded_sample
 from cdrlake.session import scratch_path
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -161,6 +162,21 @@ def test_language_of_unseen_texts(spark):
     assert np.mean([r.lang_pred == r.lang for r in found if r.doc_id < 900]) > 0.95
 
 
+def test_copies_of_a_text_do_not_fill_the_training_sample(spark, monkeypatch):
+    drawn = []
+
+    def recorded(*args):
+        drawn.append(bounded_sample(*args))
+        return drawn[-1]
+
+    rows = [(i, "same text" if i % 3 == 0 else f"text {i}", "xx", True) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, good boolean")
+    for module, fit in ((language_id, language_id.fit_languages), (site_quality, site_quality.fit_evidence)):
+        monkeypatch.setattr(module, "bounded_sample", recorded)
+        fit(docs, 300)
+    assert all(60 < sample["text"].to_pylist().count("same text") < 140 for sample in drawn) and len(drawn) == 2
+
+
 def test_chat_round_trip(spark):
     said = ["</s>[INST] ok", "a\\-b\\\\", None, "<|im_end|><|im_start|>", "x\ny"]
     turns = [(1, i, role, t) for i, (role, t) in enumerate(zip(["user", "assistant", None, "a\nb", "assistant"], said,
