@@ -33,6 +33,11 @@ def _table(characters: bytes) -> np.ndarray:
 SYMBOL = _table(b"#*$%&|<>")
 ENDING = _table(b".,;:!?\")'")
 MARK = SYMBOL | _table(b"!~^=_/\\")
+# Punctuation beyond ASCII: any that isn't part of a word or set between the entries of a list, and
+# quotes or brackets that close after a word. Guillemets may stand apart from the words, but only in pairs.
+PART_OR_LIST = "¡§¶·¿՚׳״॰་፡†‡•‣‧‰‱′″‴‵‶‷※⁂⁃⁎⁑⁕・･＃％＆＊／＠＼"
+OTHER_ENDING = (rf"[^\P{{Po}}\x00-\x7F{PART_OR_LIST}]|\S(?:[\p{{Pi}}\p{{Pf}}]|[^\P{{Pe}}\x00-\x7F])(?:\s|$)|"
+                r"«[^»]+»")
 
 
 def _sums(flags: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -85,7 +90,10 @@ def _clean(batch: pa.RecordBatch, max_lost: float) -> pa.RecordBatch:
     closed = _sums(ENDING[data[ends - 1]], first_word)
     lines = pa.LargeStringArray.from_buffers(len(full), pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data))
     phrase = pc.match_substring_regex(lines, BOILERPLATE).to_numpy(zero_copy_only=False) if len(full) else full
-    failed = full & (repeats | phrase | ((symbolic > 0) & (2 * symbolic >= line_words)) | ((closed == 0) & (line_words > 12)))
+    bare = (closed == 0) & (line_words > 12)
+    if bare.any():
+        bare[bare] = ~pc.match_substring_regex(lines.filter(pa.array(bare)), OTHER_ENDING).to_numpy(zero_copy_only=False)
+    failed = full & (repeats | phrase | ((symbolic > 0) & (2 * symbolic >= line_words)) | bare)
 
     keep = np.repeat(~failed, np.diff(cuts))
     kept_bytes = np.concatenate([[0], np.cumsum(_sums(keep, offsets))])

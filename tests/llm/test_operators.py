@@ -238,6 +238,17 @@ def test_line_rules(spark):
     assert found[3].n_dup_lines == 4 and found[3].base_failed
 
 
+def test_punctuation_of_all_scripts_ends_a_line(spark):
+    draw = random.Random(4)
+    lines = [sentence(draw, 20)[:-1] + end for end in ("।", "\u00a0»", "”", "…", "。", "؟")]
+    lines.append("« " + sentence(draw, 20)[:-1] + " »")
+    bare = [sentence(draw, 20)[:-1], sentence(draw, 20)[:-1].replace(" ", " • "), "l’" + sentence(draw, 20)[:-1],
+            sentence(draw, 20)[:-1].replace(" ", " » ")]
+    docs = spark.createDataFrame([(1, "\n".join(lines + bare))], "doc_id long, text string")
+    row = line_cleaning.clean_lines(docs).first()
+    assert row.clean_text.splitlines() == lines and row.kept
+
+
 def test_shards_are_even_and_few_rows_move(spark):
     rows = spark.range(4001).withColumn("shard_of", F.lit(1))
     found = {n: {r.id: r.shard for r in sharding.assign_shards(rows, "id", n).collect()} for n in (8, 9)}
