@@ -61,10 +61,18 @@ class WordEvidence:
         return np.clip(np.bincount(text, self.weights[feature], texts) + self.bias, -12, 12)
 
 
-def fit_evidence(labelled: DataFrame, max_texts: int = 6000) -> WordEvidence:
-    """Learn from at most ``max_texts`` rows of doc_id, text and good (boolean), chosen by hash."""
-    rows = bounded_sample(labelled.where(F.col("good").isNotNull()).select("doc_id", "text", "good"), max_texts,
-                          "doc_id", "text", "good")
+def fit_evidence(docs: DataFrame, labels: DataFrame, max_texts: int = 6000) -> WordEvidence:
+    """Learn from the texts of at most ``max_texts`` rows of ``labels`` (doc_id and good, a boolean), chosen by hash.
+
+    The sample is drawn before its texts are fetched, so the texts of ``docs`` aren't
+    shuffled. Rows that share a doc_id in ``docs`` are all learned from, up to as
+    many again.
+    """
+    chosen = bounded_sample(labels.where("doc_id IS NOT NULL AND good IS NOT NULL").select("doc_id", "good"),
+                            max_texts, "doc_id")
+    chosen = F.broadcast(docs.sparkSession.createDataFrame(chosen))
+    rows = docs.select("doc_id", "text").join(chosen, "doc_id").limit(2 * max_texts).toArrow()
+    rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     evidence = WordEvidence()
     evidence.fit(rows["text"].combine_chunks(), rows["good"].to_numpy().astype(float))
     return evidence
@@ -132,6 +140,6 @@ def document_site_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").dropDuplicates(["doc_id"]).select(
         "doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
-    evidence = fit_evidence(docs.select("doc_id", "text").join(labels, "doc_id"))
+    evidence = fit_evidence(docs, labels)
     rows = docs.select("doc_id", F.col("source").alias("host"), F.col("lang").alias("path"), "text")
     return score_sites(rows, evidence).withColumn("kept", F.col("quality") >= 0.5)

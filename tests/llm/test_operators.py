@@ -171,10 +171,12 @@ def test_copies_of_a_text_do_not_fill_the_training_sample(spark, monkeypatch):
 
     rows = [(i, "same text" if i % 3 == 0 else f"text {i}", "xx", True) for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, good boolean")
-    for module, fit in ((language_id, language_id.fit_languages), (site_quality, site_quality.fit_evidence)):
+    for module in (language_id, site_quality):
         monkeypatch.setattr(module, "bounded_sample", recorded)
-        fit(docs, 300)
-    assert all(60 < sample["text"].to_pylist().count("same text") < 140 for sample in drawn) and len(drawn) == 2
+    language_id.fit_languages(docs, 300)
+    site_quality.fit_evidence(docs, docs, 300)
+    same = [sum(i % 3 == 0 for i in sample["doc_id"].to_pylist()) for sample in drawn]
+    assert len(same) == 2 and all(60 < n < 140 for n in same)
 
 
 def test_chat_round_trip(spark):
