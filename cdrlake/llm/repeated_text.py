@@ -67,11 +67,13 @@ def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
 
 
 def dealt(bucket: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket, with each column's values for it as bytes."""
+    """One row per bucket that has values, with each column's values for it as bytes."""
     order = np.argsort(bucket.astype(np.int32), kind="stable")
-    ends = np.concatenate([[0], np.cumsum(np.bincount(bucket, minlength=buckets))])
+    counts = np.bincount(bucket, minlength=buckets)
+    filled = np.flatnonzero(counts)
+    ends = np.concatenate([[0], np.cumsum(counts[filled])])
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.arange(buckets, dtype=np.int32)), *(_blobs(v[order], ends) for v in columns.values())],
+        [pa.array(filled.astype(np.int32)), *(_blobs(v[order], ends) for v in columns.values())],
         names=["bucket", *columns])
 
 
@@ -223,9 +225,11 @@ def remove_repeats(docs: DataFrame, length: int = 50, carried: Column | None = N
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     parts = 4 * buckets  # an index takes some hundred times the memory of its text
     extra = [] if carried is None else [carried.alias("carried")]
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *extra)
-    whole = docs.where("doc_id IS NOT NULL")
-    named = whole.select("doc_id", "text")
+    if docs.schema["doc_id"].dataType.simpleString() != "bigint":
+        docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
+    docs = docs.select("doc_id", "text", *extra)
+    # Both joins below read this frame with the same columns, so its texts are shuffled once.
+    named = docs.where("doc_id IS NOT NULL")
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
@@ -247,8 +251,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, carried: Column | None = N
             order = np.argsort(bucket, kind="stable")
             order, sent = order[known[order] == 0], np.where(known, 0, size)
             first = np.repeat(begin[order] - np.cumsum(size[order]) + size[order], size[order])
-            ends = np.concatenate([[0], np.cumsum(np.bincount(bucket, sent, parts))]).astype(np.int64)
             out = dealt(bucket, parts, doc=doc, start=start, size=size.astype(np.uint8), known=known)
+            ends = np.cumsum(np.bincount(bucket, sent, parts))[out["bucket"].to_numpy()]
+            ends = np.concatenate([[0], ends]).astype(np.int64)
             yield out.append_column("bytes", _blobs(data[first + np.arange(len(first))], ends))
 
     hashed = named.where(F.octet_length("text") >= length).select("doc_id", F.sha2("text", 256).alias("digest"))
@@ -256,7 +261,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, carried: Column | None = N
     firsts = hashed.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
     copies = hashed.join(firsts, "digest").where("doc_id > first_id").select("doc_id").distinct()
 
-    sent = (named.mapInArrow(grams, "bucket int, low binary, high binary, doc binary, known binary")
+    sent = (named.select("doc_id", "text").mapInArrow(grams, "bucket int, low binary, high binary, doc binary, known binary")
             .groupBy("bucket").applyInArrow(lambda t: shared_grams(t, buckets), SENT))
     wanted = gathered_by_document(sent, "u8").join(copies, "doc_id", "left_anti")
     sent = (named.join(wanted, "doc_id")
@@ -264,7 +269,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, carried: Column | None = N
             .groupBy("bucket").applyInArrow(lambda t: repeats_in_bucket(t, length, buckets), SENT))
     spans = gathered_by_document(sent, SPAN).withColumnRenamed("found", "spans")
     marks = spans.join(copies.withColumn("copy", F.lit(True)), "doc_id", "full")
-    rows = whole.join(marks, "doc_id", "left").withColumn("copy", F.coalesce("copy", F.lit(False)))
+    rows = named.join(marks, "doc_id", "left").withColumn("copy", F.coalesce("copy", F.lit(False)))
     nameless = docs.where("doc_id IS NULL").withColumns(
         {"spans": F.lit(None).cast("binary"), "copy": F.lit(False)})
     schema = StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
