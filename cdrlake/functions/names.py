@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 # Name patterns; digits are ASCII only and hours run 00-23.
 HOURLY_NAME = r"^Telecom-[0-9]+-[0-9]{8}-([01][0-9]|2[0-3])\.csv\z"
-DAILY_NAME = r"^Telecom-ALL-[0-9]{8}(-[0-9]+)?\.csv\z"  # a very large day has numbered parts
+DAILY_NAME = r"^Telecom-ALL-[0-9]{8}\.csv\z"
+DAILY_PART_NAME = r"^Telecom-ALL-[0-9]{8}(-[0-9]+)?\.csv\z"  # compaction cuts a very large day into numbered parts
 
 
 def is_station_file(name: Column) -> Column:
@@ -27,15 +28,16 @@ def is_station_file(name: Column) -> Column:
     return name.startswith("Telecom-") & name.endswith(".csv")
 
 
-def file_time_columns(name: Column) -> dict[str, Column]:
+def file_time_columns(name: Column, parts: bool = False) -> dict[str, Column]:
     """Expressions for file_station, file_date, file_hour, year and month.
 
     Returned as a name -> column map so callers can add them with one
-    ``withColumns``.
+    ``withColumns``. With ``parts``, numbered parts of a compacted day have its
+    date too; stations never deliver such names.
     """
     hourly = name.rlike(HOURLY_NAME)
     digits = (F.when(hourly, F.substring_index(F.substring_index(name, "-", 3), "-", -1))
-              .when(name.rlike(DAILY_NAME), F.substring(name, 13, 8)))
+              .when(name.rlike(DAILY_PART_NAME if parts else DAILY_NAME), F.substring(name, 13, 8)))
     file_date = F.try_make_timestamp_ntz(
         F.substring(digits, 1, 4).cast("int"), F.substring(digits, 5, 2).cast("int"),
         F.substring(digits, 7, 2).cast("int"), F.lit(0), F.lit(0), F.lit(0)).cast("date")

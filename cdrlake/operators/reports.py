@@ -6,12 +6,13 @@ DataFrame; groups are exact text with NULL as a group of its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cdrlake.functions.periods import month_label, parse_month, parse_year
 from cdrlake.operators.topk import check_k, ranking_order, top_k
 
+
 def is_call() -> F.Column:
     return F.col("service_type") == "Call"
 
@@ -48,6 +49,14 @@ def in_month(cdr: DataFrame, month: str) -> DataFrame:
     return _name_prefilter(cdr, y + m).where((F.col("year") == y) & (F.col("month") == m))
 
 
+def measure_rows(df: DataFrame, key: str, **labels: Column | str | None) -> DataFrame:
+    """One row per group and measure: the labels, key (the group), measure (a column's name) and value (a DOUBLE)."""
+    measures = [c for c in df.columns if c != key and c not in labels]
+    pairs = F.array(*(F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in measures))
+    kept = [(v if isinstance(v, Column) else F.lit(v).cast("string")).alias(n) for n, v in labels.items()]
+    return df.select(*kept, F.col(key).alias("key"), F.inline(pairs))
+
+
 def top_callers(cdr: DataFrame, k: int = 10) -> DataFrame:
     """K callers with the most records of any service, with their voice-call count."""
     check_k(k)

@@ -6,14 +6,20 @@ header; saving again replaces the same report and period only.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cdrlake.functions.periods import parse_month, parse_year
 from cdrlake.operators import reports
-from cdrlake.operators.topk import check_k
+from cdrlake.operators.topk import check_k, ranking_order
 from cdrlake.plans.records import with_records
+from cdrlake.session import hadoop_path
+from cdrlake.sources.csv_files import read_cdr
 from cdrlake.sources.landing_log import records_from_dir
-from cdrlake.sources.report_files import show_whole, write_report
+from cdrlake.sources.report_files import read_report, report_path, show_whole, write_report
 from cdrlake.sources.warehouse import read_partitioned
 
 
@@ -30,11 +36,50 @@ def _source(spark: SparkSession, data_dir: str, table: str | None, year: str | N
     return read_partitioned(spark, table, year=year, month=month)
 
 
-def _save(df: DataFrame, report_root: str | None, name: str, period: str | None = None) -> DataFrame:
-    """Save the report, under the session's warehouse if no folder is given."""
+def _save(df: DataFrame, report_root: str | None, name: str, period: str | None = None,
+          ranked_by: str | None = None) -> DataFrame:
+    """Save the report, under the session's warehouse if no folder is given, and return what was saved.
+
+    Reading the few saved rows back spares a second pass over the records.
+    """
     root = report_root or df.sparkSession.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/reports"
-    write_report(df, root, name, period)
-    return df
+    saved = read_report(df.sparkSession, write_report(df, root, name, period), df.schema)
+    return saved.orderBy(*ranking_order([ranked_by], df.columns[:1])) if ranked_by else saved
+
+
+# Saved report -> folder name, group column with its measures, and the digits of its period.
+SAVED_REPORTS = {
+    "top_callers_report": (
+        "top_callers", "caller_prefix_full string, total_transactions bigint, total_calls bigint", 0),
+    "top_stations_report": (
+        "top_stations", "station_id string, total_records bigint, total_duration_sec bigint", 0),
+    "monthly_traffic_report": (
+        "traffic", "service_type string, total_records bigint, total_call_seconds bigint, "
+        "total_call_minutes double", 6),
+    "yearly_service_revenue_report": (
+        "revenue_by_service", "service_type string, total_revenue double, total_records bigint", 4),
+    "monthly_station_revenue_report": (
+        "revenue_by_station", "station_id string, total_revenue double, total_records bigint", 6),
+}
+
+
+def read_saved_reports(spark: SparkSession, report_root: str) -> DataFrame:
+    """All saved reports in one table of report, period ('YYYY', 'YYYY-MM' or NULL), key, measure and value."""
+    parts = []
+    for report, (folder, columns, digits) in SAVED_REPORTS.items():
+        path = report_path(report_root, folder, "[0-9]" * digits)
+        fs, found = hadoop_path(spark, path)
+        if not fs.globStatus(found):
+            continue
+        saved = read_report(spark, path, StructType.fromDDL(columns))
+        period = F.regexp_extract(F.col("_metadata.file_path"), r"_([0-9]+)/[^/]*\z", 1)
+        period = {0: F.lit(None).cast("string"), 4: period,
+                  6: F.concat(F.left(period, F.lit(4)), F.lit("-"), F.right(period, F.lit(2)))}[digits]
+        parts.append(reports.measure_rows(saved.withColumn("period", period), columns.split()[0], report=report,
+                                          period=F.col("period")))
+    if not parts:
+        return spark.createDataFrame([], "report string, period string, key string, measure string, value double")
+    return reduce(DataFrame.unionByName, parts)
 
 
 def top_callers_report(spark: SparkSession, data_dir: str, k: int = 10,
@@ -42,7 +87,7 @@ def top_callers_report(spark: SparkSession, data_dir: str, k: int = 10,
     """K callers with the most records of any service, with their voice-call count."""
     check_k(k)
     df = reports.top_callers(_source(spark, data_dir, table), k)
-    return _save(df, report_root, "top_callers")
+    return _save(df, report_root, "top_callers", ranked_by="total_transactions")
 
 
 TOP_CALLERS_REPORT_SQL = with_records("""
@@ -58,7 +103,7 @@ def top_stations_report(spark: SparkSession, data_dir: str, k: int = 10,
     """K stations with the most records, with the seconds of all their services."""
     check_k(k)
     df = reports.top_stations(_source(spark, data_dir, table), k)
-    return _save(df, report_root, "top_stations")
+    return _save(df, report_root, "top_stations", ranked_by="total_records")
 
 
 TOP_STATIONS_REPORT_SQL = with_records("""
@@ -91,7 +136,7 @@ def yearly_service_revenue_report(spark: SparkSession, data_dir: str, year: str
     """One year's revenue and record count per service, highest revenue first."""
     parse_year(year)
     df = reports.revenue_by_service(_source(spark, data_dir, table, year=year), year)
-    return _save(df, report_root, "revenue_by_service", year)
+    return _save(df, report_root, "revenue_by_service", year, "total_revenue")
 
 
 YEARLY_SERVICE_REVENUE_REPORT_SQL = with_records("""
@@ -107,7 +152,7 @@ def monthly_station_revenue_report(spark: SparkSession, data_dir: str, month: st
     """One month's revenue and record count per station, highest first, no limit."""
     y, m = parse_month(month)
     df = reports.revenue_by_station(_source(spark, data_dir, table, month=month), month)
-    return _save(df, report_root, "revenue_by_station", y + m)
+    return _save(df, report_root, "revenue_by_station", y + m, "total_revenue")
 
 
 MONTHLY_STATION_REVENUE_REPORT_SQL = with_records("""
@@ -117,6 +162,25 @@ GROUP BY station_id ORDER BY total_revenue DESC NULLS LAST, station_id ASC NULLS
 """)
 
 
+def station_folder_reports(spark: SparkSession, folder: str, k: int = 10, month: str = "2025-06",
+                           year: str = "2025", report_root: str | None = None) -> DataFrame:
+    """Save all five reports from a folder of station CSV files; one row per report, group and measure.
+
+    Only files directly in the folder are read whose names are ``Telecom-*.csv``.
+    """
+    cdr = read_cdr(spark, folder, glob="Telecom-*.csv")
+    made = {
+        "top_callers_report": (reports.top_callers(cdr, k), None),
+        "top_stations_report": (reports.top_stations(cdr, k), None),
+        "monthly_traffic_report": (reports.traffic_by_month(cdr, month), month),
+        "yearly_service_revenue_report": (reports.revenue_by_service(cdr, year), year),
+        "monthly_station_revenue_report": (reports.revenue_by_station(cdr, month), month),
+    }
+    return reduce(DataFrame.unionByName, (
+        reports.measure_rows(_save(df, report_root, SAVED_REPORTS[name][0], period and period.replace("-", "")),
+                             df.columns[0], report=name, period=period) for name, (df, period) in made.items()))
+
+
 def report_preview(spark: SparkSession, data_dir: str, month: str = "2025-06",
                    n: int = 20, show: bool = True) -> DataFrame:
     """Print the first ``n`` rows of one month's revenue-by-station report untruncated.

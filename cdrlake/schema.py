@@ -59,6 +59,15 @@ TARIFF_SCHEMA = T.StructType([
     T.StructField("unit_seconds", T.IntegerType()),
 ])
 
+# Register of station sites: place on a flat metric grid, and time in service.
+STATION_SITES_SCHEMA = T.StructType([
+    T.StructField("station_id", T.StringType()),
+    T.StructField("easting_m", T.IntegerType()),
+    T.StructField("northing_m", T.IntegerType()),
+    T.StructField("in_service_from", T.DateType()),
+    T.StructField("in_service_to", T.DateType()),
+])
+
 # Curated table: the seven fields plus string partition columns.
 PARTITIONED_SCHEMA = T.StructType(
     [T.StructField(n, t) for n, t in RECORD_FIELDS]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cdrlake.functions.fields import fields_from_parts, split_line
 from cdrlake.functions.names import file_time_columns, is_station_file
-from cdrlake.schema import CDR_LINES_SCHEMA, LANDED_FILES_SCHEMA, TARIFF_SCHEMA
+from cdrlake.schema import CDR_LINES_SCHEMA, LANDED_FILES_SCHEMA, STATION_SITES_SCHEMA, TARIFF_SCHEMA
 from cdrlake.session import hadoop_path
 from cdrlake.sources.csv_files import read_cdr
 from cdrlake.sources.warehouse import read_partitioned
@@ -57,6 +57,10 @@ def read_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tariff", TARIFF_SCHEMA)
 
 
+def read_station_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "station_sites", STATION_SITES_SCHEMA)
+
+
 def _newest_first() -> list[Column]:
     return [F.col("landed_at").desc(), F.col("delivery_id").desc()]
 
@@ -116,18 +120,19 @@ def loaded_lines(landed: DataFrame, lines: DataFrame,
     return station_lines.join(excluded, "delivery_id", "left_anti")
 
 
-def parse_records(lines: DataFrame) -> DataFrame:
+def parse_records(lines: DataFrame, *further: str) -> DataFrame:
     """Typed call records from raw lines: one row per non-empty line.
 
     Keeps malformed lines as rows with NULL in the fields that do not parse;
-    header lines and repeated lines are ordinary records.
+    header lines and repeated lines are ordinary records. Columns named in
+    ``further`` are kept.
     """
     name = F.col("src_file")
     # Splitting in its own projection makes Spark split each line once; the
     # optimizer keeps the two projections apart rather than repeat the split.
     split = (lines.where(F.col("line") != "")
-             .select("src_file", "line_no", split_line(F.col("line")).alias("_parts")))
-    return (split.select("src_file", "line_no", *fields_from_parts(F.col("_parts")))
+             .select("src_file", "line_no", *further, split_line(F.col("line")).alias("_parts")))
+    return (split.select("src_file", "line_no", *further, *fields_from_parts(F.col("_parts")))
             .withColumns(file_time_columns(name)))
 
 

@@ -20,11 +20,13 @@ from pyspark.sql.streaming import StreamingQuery
 from cdrlake.functions.names import file_time_columns, is_station_file
 from cdrlake.functions.periods import month_label
 from cdrlake.operators.topk import check_k, top_k
+from cdrlake.plans.reports import read_saved_reports
 from cdrlake.schema import CDR_LINES_SCHEMA, LANDED_FILES_SCHEMA
 from cdrlake.session import hadoop_path
-from cdrlake.sources.landing_log import loaded_deliveries, parse_records
-from cdrlake.streaming.feed import feed_stream, station_file_stream
-from cdrlake.streaming.state import DeltaLogTable, numbered_children
+from cdrlake.sources.landing_log import cdr_records, loaded_deliveries, parse_records
+from cdrlake.streaming.feed import feed_stream, numbered_lines, station_file_stream
+from cdrlake.streaming.saved_reports import SavedReports
+from cdrlake.streaming.state import DeltaLogTable, last_commit, numbered_children, replace_partitions
 
 DELIVERY_COLUMNS = ["delivery_id", "file_name", "landed_at", "line_end"]
 
@@ -39,6 +41,8 @@ class Batch:
     replaced_records: DataFrame     # records those deliveries replace in the store
     new_deliveries: DataFrame       # winning deliveries (loaded names only)
     replaced_deliveries: DataFrame  # store deliveries they replace
+    store: RawStore                 # with the batch in it
+    dates: list                     # file dates of the batch, None for undated names
 
     def signed_records(self) -> DataFrame:
         return (self.new_records.withColumn("sign", F.lit(1))
@@ -90,6 +94,10 @@ class RawStore:
               dates: list | None = None) -> DataFrame:
         return self._read(spark, self.lines_path, CDR_LINES_SCHEMA, before, dates)
 
+    def records(self, spark: SparkSession, before: int | None = None, dates: list | None = None) -> DataFrame:
+        """Typed call records of the latest delivery of every name."""
+        return cdr_records(self.deliveries(spark, before, dates), self.lines(spark, before, dates))
+
     def append(self, batch_id: int, deliveries: DataFrame, lines: DataFrame) -> None:
         for df, path, name in ((deliveries, self.deliveries_path, "file_name"),
                                (lines, self.lines_path, "src_file")):
@@ -125,7 +133,7 @@ def _prepare(spark: SparkSession, feed: DataFrame, batch_id: int, store: RawStor
         replaced.select("delivery_id"), "delivery_id", "left_semi")
     store.append(batch_id, deliveries, lines)
     return Batch(spark, batch_id, feed, parse_records(win_lines), parse_records(replaced_lines),
-                 winners, replaced)
+                 winners, replaced, store, dates)
 
 
 @dataclass
@@ -158,29 +166,79 @@ class View:
 
 @dataclass
 class Pipeline:
-    """The raw store plus views, advanced together by one streaming query."""
+    """The raw store plus views and saved reports, advanced together by one streaming query."""
     work_dir: str
     views: dict[str, View] = field(default_factory=dict)
+    archive_dir: str | None = None
+    report_root: str | None = None
+    k: int = 10  # length of the saved rankings
 
     @property
     def store(self) -> RawStore:
         return RawStore(f"{self.work_dir.rstrip('/')}/store")
 
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.work_dir.rstrip('/')}/checkpoint"
+
+    @property
+    def reports(self) -> SavedReports | None:
+        return self.report_root and SavedReports(self.store, _view_root(self.work_dir, "reports"), self.report_root, self.k)
+
     def process(self, feed: DataFrame, batch_id: int) -> None:
         spark = feed.sparkSession
-        feed = feed.persist()
+        self.archive_loaded(spark)
+        held = [feed.persist()]
+        if "line_no" not in feed.columns:
+            held.append(numbered_lines(feed).persist())
+        feed = held[-1]
         try:
             batch = _prepare(spark, feed, batch_id, self.store)
-            for view in self.views.values():
-                view.apply(batch)
+            for part in [*self.views.values(), self.reports]:
+                if part:
+                    part.apply(batch)
+            if self.archive_dir:
+                loaded = feed.groupBy("path").agg(F.bool_and(is_station_file(F.col("file_name"))).alias("loaded"))
+                (loaded.where("loaded").select("path").write.mode("overwrite")
+                 .text(f"{self.work_dir.rstrip('/')}/loaded/batch_id={batch_id}"))
         finally:
-            feed.unpersist()
-
-    def start(self, feed: DataFrame, checkpoint: str, once: bool = True,
-              interval: str | None = None) -> StreamingQuery:
+            for df in held:
+                df.unpersist()
+
+    def archive_loaded(self, spark: SparkSession) -> None:
+        """Move the landed files of all finished batches to the archive, under their full path.
+
+        Files with any name that isn't loaded stay. A batch counts as finished once
+        the query has recorded it, so a stop never archives what is still to be read.
+        """
+        if not self.archive_dir:
+            return
+        root, last = self.work_dir.rstrip("/"), last_commit(spark, self.checkpoint)
+        done = set(numbered_children(spark, f"{root}/archived", "batch_id="))
+        for batch_id in numbered_children(spark, f"{root}/loaded", "batch_id="):
+            if batch_id > last or batch_id in done:
+                continue
+            for (path,) in spark.read.text(f"{root}/loaded/batch_id={batch_id}").collect():
+                source = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(spark.sparkContext._jvm.java.net.URI(path))
+                fs, target = hadoop_path(spark, self.archive_dir.rstrip("/") + source.toUri().getPath())
+                if fs.exists(source):
+                    fs.mkdirs(target.getParent())
+                    if not fs.rename(source, target):
+                        raise OSError(f"{path} can't be moved to {target}")
+            fs, marker = hadoop_path(spark, f"{root}/archived/batch_id={batch_id}")
+            fs.mkdirs(marker)
+
+    def finish(self, query: StreamingQuery) -> None:
+        """Wait for the end of a one-shot run and archive its last batch."""
+        query.awaitTermination()
+        if query.exception():
+            raise query.exception()
+        self.archive_loaded(SparkSession.active())
+
+    def start(self, feed: DataFrame, once: bool = True, interval: str | None = None) -> StreamingQuery:
         """Run once over what has landed (``once``) or every ``interval``."""
         writer = feed.writeStream.foreachBatch(self.process).option(
-            "checkpointLocation", checkpoint)
+            "checkpointLocation", self.checkpoint)
         writer = writer.trigger(availableNow=True) if once else writer.trigger(
             processingTime=interval or "1 minute")
         return writer.start()
@@ -323,30 +381,31 @@ VIEWS = {
 }
 
 
-def pipeline(work_dir: str, views: list[str]) -> Pipeline:
-    return Pipeline(work_dir, {name: VIEWS[name](work_dir) for name in views})
+def _views(work_dir: str, views: list[str] | dict[str, View] | None) -> dict[str, View]:
+    """Views given by name, or as objects with ``apply`` and ``read``."""
+    return dict(views) if isinstance(views, dict) else {name: VIEWS[name](work_dir) for name in views or []}
 
 
-def ingest(spark: SparkSession, feed_dir: str, work_dir: str, views: list[str] | None = None,
+def ingest(spark: SparkSession, feed_dir: str, work_dir: str, views: list[str] | dict[str, View] | None = None,
            once: bool = True, interval: str | None = None,
            max_files_per_trigger: int | None = None,
-           archive_dir: str | None = None) -> tuple[Pipeline, StreamingQuery]:
+           archive_dir: str | None = None, **saved) -> tuple[Pipeline, StreamingQuery]:
     """Start loading the landing feed into the raw store under ``work_dir``.
 
     Progress lives in ``<work_dir>/checkpoint``: a restart resumes after the
-    last completed batch, and a run with nothing new changes nothing.
+    last completed batch, and a run with nothing new changes nothing. With
+    ``archive_dir``, loaded files move there once their batch is finished. With
+    ``report_root`` (and ``k``), every batch also updates the saved reports there.
     """
-    p = pipeline(work_dir, views or [])
-    stream = feed_stream(spark, feed_dir, max_files_per_trigger, archive_dir)
-    query = p.start(stream, f"{work_dir.rstrip('/')}/checkpoint", once, interval)
-    return p, query
+    p = Pipeline(work_dir, _views(work_dir, views), archive_dir, **saved)
+    return p, p.start(feed_stream(spark, feed_dir, max_files_per_trigger), once, interval)
 
 
 def ingest_station_files(spark: SparkSession, landing_dir: str, work_dir: str,
-                         views: list[str] | None = None, once: bool = True,
+                         views: list[str] | dict[str, View] | None = None, once: bool = True,
                          interval: str | None = None, glob: str = "Telecom-*.csv",
                          max_files_per_trigger: int | None = None,
-                         archive_dir: str | None = None) -> tuple[Pipeline, StreamingQuery]:
+                         archive_dir: str | None = None, **saved) -> tuple[Pipeline, StreamingQuery]:
     """Start loading station CSV files dropped in ``landing_dir`` (subfolders included
     when the path is a glob such as ``landing/*``).
 
@@ -355,10 +414,8 @@ def ingest_station_files(spark: SparkSession, landing_dir: str, work_dir: str,
     upload of a name must land under a new path (for example a new upload
     folder) to be seen as a re-send; it then replaces the earlier content.
     """
-    p = pipeline(work_dir, views or [])
-    stream = station_file_stream(spark, landing_dir, glob, max_files_per_trigger, archive_dir)
-    query = p.start(stream, f"{work_dir.rstrip('/')}/checkpoint", once, interval)
-    return p, query
+    p = Pipeline(work_dir, _views(work_dir, views), archive_dir, **saved)
+    return p, p.start(station_file_stream(spark, landing_dir, glob, max_files_per_trigger), once, interval)
 
 
 def load_station_files(spark: SparkSession, landing_dir: str, work_dir: str,
@@ -368,17 +425,32 @@ def load_station_files(spark: SparkSession, landing_dir: str, work_dir: str,
     Reports then run over ``<work_dir>/store``.
     """
     p, query = ingest_station_files(spark, landing_dir, work_dir, archive_dir=archive_dir)
-    query.awaitTermination()
+    p.finish(query)
     return p.store.deliveries(spark)
 
 
+def landing_to_reports(spark: SparkSession, landing_dir: str, work_dir: str, report_root: str,
+                       archive_dir: str | None = None, k: int = 10, interval: str | None = None,
+                       station_files: bool = True) -> DataFrame:
+    """The whole scheduled run: load what has landed, archive it, and update every saved report.
+
+    Runs once, or with ``interval`` (such as '10 minutes') until it is stopped. A
+    stop at any point loses and repeats nothing. Returns all saved reports in one
+    table (see ``plans.reports.read_saved_reports``). ``station_files`` tells
+    station CSV files from a Parquet landing feed.
+    """
+    start = ingest_station_files if station_files else ingest
+    p, query = start(spark, landing_dir, work_dir, once=interval is None, interval=interval,
+                     archive_dir=archive_dir, report_root=report_root, k=k)
+    p.finish(query)
+    return read_saved_reports(spark, report_root)
+
+
 def run_to_end(spark: SparkSession, feed_dir: str, work_dir: str,
-               views: list[str] | None = None, max_files_per_trigger: int | None = 1,
+               views: list[str] | dict[str, View] | None = None, max_files_per_trigger: int | None = 1,
                archive_dir: str | None = None) -> Pipeline:
     """One-shot run over everything that has landed; waits for the end."""
     p, q = ingest(spark, feed_dir, work_dir, views, once=True,
                   max_files_per_trigger=max_files_per_trigger, archive_dir=archive_dir)
-    q.awaitTermination()
-    if q.exception():
-        raise q.exception()
+    p.finish(q)
     return p

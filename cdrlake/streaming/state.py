@@ -37,6 +37,23 @@ def numbered_children(spark: SparkSession, root: str, prefix: str) -> list[int]:
     return sorted(ids)
 
 
+def last_commit(spark: SparkSession, checkpoint: str) -> int:
+    """Number of the last batch that a streaming query has finished; -1 before the first."""
+    fs, path = _fs(spark, f"{checkpoint.rstrip('/')}/commits")
+    names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+    return max((int(n) for n in names if n.isdigit()), default=-1)
+
+
+def replace_partitions(rows: DataFrame, touched: DataFrame, path: str) -> None:
+    """Replace the partitions listed in ``touched``, a small frame of partition values, by ``rows``.
+
+    A partition without rows gets one of NULLs, which takes the place of what was there.
+    """
+    keys = touched.columns
+    (rows.join(F.broadcast(touched), keys, "right").hint("rebalance", *keys)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path))
+
+
 class DeltaLogTable:
     """A keyed aggregate advanced by additive, signed per-batch deltas."""
 

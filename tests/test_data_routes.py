@@ -144,7 +144,7 @@ def test_only_days_over_the_limit_are_cut_and_no_line_is_doubled(spark):
         assert sorted(n for n in os.listdir(dst) if not n.startswith(".")) == [
             "Telecom-ALL-20250601.csv", "Telecom-ALL-20250602-1.csv", "Telecom-ALL-20250602-2.csv",
             "Telecom-ALL-20250603.csv"]
-        assert read_cdr(spark, dst).groupBy("file_date").count().orderBy("file_date").collect() == [
+        assert read_cdr(spark, dst, parts=True).groupBy("file_date").count().orderBy("file_date").collect() == [
             (dt.date(2025, 6, 1), 10), (dt.date(2025, 6, 2), 30), (dt.date(2025, 6, 3), 10)]
     with pytest.raises(FileExistsError, match="20250602-1"):
         W.compact_daily_csv(lines, dst, [])

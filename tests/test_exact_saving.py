@@ -21,8 +21,9 @@ def test_keys_with_spaces_read_back_unchanged(spark, tmp_root):
 def test_parts_of_a_day_keep_its_date(spark):
     names = ["Telecom-ALL-20250301.csv", "Telecom-ALL-20250301-2.csv", "Telecom-ALL-20250301.csv\n"]
     df = spark.createDataFrame([(n,) for n in names], "name string")
-    dates = df.select(file_time_columns(F.col("name"))["file_date"].alias("d")).collect()
-    assert [str(r.d) for r in dates] == ["2025-03-01", "2025-03-01", "None"]
+    for parts, second in ((True, "2025-03-01"), (False, "None")):
+        dates = df.select(file_time_columns(F.col("name"), parts)["file_date"].alias("d")).collect()
+        assert [str(r.d) for r in dates] == ["2025-03-01", second, "None"]
 
 
 def test_a_bound_no_sketch_can_keep_is_refused():

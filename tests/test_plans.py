@@ -11,6 +11,7 @@ from cdrlake.operators import reports
 from cdrlake.plans import analytics as AN
 from cdrlake.plans import reports as RP
 from cdrlake.sources.csv_files import read_cdr
+from cdrlake.sources.landing_log import records_from_dir
 from tests.builders import EDGE_FILES
 
 
@@ -19,10 +20,15 @@ def plan_text(df) -> str:
 
 
 def test_top_k_is_take_ordered(spark, sf001):
-    plan = plan_text(RP.top_callers_report(spark, sf001))
+    plan = plan_text(reports.top_callers(records_from_dir(spark, sf001)))
     assert "TakeOrderedAndProject" in plan
 
 
+def test_a_report_is_computed_once(spark, sf001):
+    plan = plan_text(RP.top_callers_report(spark, sf001))
+    assert "cdr_lines" not in plan and "Scan csv" in plan
+
+
 def test_per_station_limit_runs_before_the_shuffle(spark, sf001):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:

@@ -7,7 +7,7 @@ import os
 import tempfile
 
 from cdrlake.streaming.feed import FEED_SCHEMA
-from cdrlake.streaming.feed import station_file_stream
+from cdrlake.streaming.feed import numbered_lines, station_file_stream
 from cdrlake.streaming.jobs import run_to_end
 
 D = dt.datetime
@@ -86,7 +86,7 @@ def test_station_csv_folder_feeds_the_same_rows(spark):
         f.write(L3 + "\n")
     rows = []
     q = (station_file_stream(spark, landing).writeStream
-         .foreachBatch(lambda df, _: rows.extend(df.collect()))
+         .foreachBatch(lambda df, _: rows.extend(numbered_lines(df.persist()).collect()))
          .option("checkpointLocation", tempfile.mkdtemp(prefix="ckpt-"))
          .trigger(availableNow=True).start())
     q.awaitTermination()
