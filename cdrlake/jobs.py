@@ -23,6 +23,7 @@ JOBS: dict[str, Job] = {
     "hourly_arrivals": records.hourly_arrivals,
     # ingest
     "load_station_files": streaming.load_station_files,
+    "landing_to_reports": streaming.landing_to_reports,
     # reports
     "top_callers_report": reports.top_callers_report,
     "top_stations_report": reports.top_stations_report,
@@ -30,6 +31,7 @@ JOBS: dict[str, Job] = {
     "yearly_service_revenue_report": reports.yearly_service_revenue_report,
     "monthly_station_revenue_report": reports.monthly_station_revenue_report,
     "report_preview": reports.report_preview,
+    "station_folder_reports": reports.station_folder_reports,
     "traffic_dashboard_series": reports.traffic_dashboard_series,
     # breakdowns
     "station_hourly_load": analytics.station_hourly_load,
@@ -47,6 +49,8 @@ JOBS: dict[str, Job] = {
     "monthly_active_callers": analytics.monthly_active_callers,
     "distinct_callers_by_station_month": analytics.distinct_callers_by_station_month,
     "caller_churn_by_month": analytics.caller_churn_by_month,
+    "caller_roaming_paths": analytics.caller_roaming_paths,
+    "commuter_flows": analytics.commuter_flows,
     "service_rate_estimate": analytics.service_rate_estimate,
     # warehouse
     "monthly_partition_load": warehouse.monthly_partition_load,
@@ -60,6 +64,8 @@ JOBS: dict[str, Job] = {
     "daily_compaction": warehouse.daily_compaction,
     "file_inventory": warehouse.file_inventory,
     "warehouse_cross_check": warehouse.warehouse_cross_check,
+    "deduplicated_record_load": warehouse.deduplicated_record_load,
+    "sql_over_loaded_table": warehouse.sql_over_loaded_table,
     # quality
     "record_validation_quarantine": quality.record_validation_quarantine,
     "landing_rejects": quality.landing_rejects,
@@ -69,6 +75,7 @@ JOBS: dict[str, Job] = {
     "record_null_profile": quality.record_null_profile,
     "station_missing_hours": quality.station_missing_hours,
     "station_outage_spans": quality.station_outage_spans,
+    "station_hours_never_delivered": quality.station_hours_never_delivered,
     "station_sla_report": quality.station_sla_report,
     "late_month_files": quality.late_month_files,
     "resend_corrections": quality.resend_corrections,
@@ -85,11 +92,13 @@ JOBS: dict[str, Job] = {
     "station_hour_anomalies": models.station_hour_anomalies,
     "hourly_volume_forecast": models.hourly_volume_forecast,
     "caller_usage_segments": models.caller_usage_segments,
+    "caller_churn_risk": models.caller_churn_risk,
     # publishing
     "traffic_table_rows": publish.traffic_table_rows,
     "top_callers_table_rows": publish.top_callers_table_rows,
     "report_database_export": publish.report_database_export,
     "revenue_by_station_upsert": publish.revenue_by_station_upsert,
+    "pseudonymised_record_export": publish.pseudonymised_record_export,
 }
 
 

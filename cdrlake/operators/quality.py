@@ -229,3 +229,45 @@ def delivery_timeliness(landed: DataFrame, on_time_minutes: int = 60) -> DataFra
                  F.count_if(~on_time).alias("n_late"),
                  F.max(lateness).alias("max_late_minutes"))
             .withColumn("on_time_share", F.col("n_on_time") / F.col("n_hours")))
+
+
+WHOLE_DAY = (1 << 24) - 1
+
+
+def undelivered_hours(landed: DataFrame, cdr: DataFrame, sites: DataFrame, year: str) -> DataFrame:
+    """Hours of a year in which a station was in service and no delivery covers it, per station and month.
+
+    Each station and day is one bitmap of 24 hours. An hourly file delivers its hour,
+    lines or not. A merged day hides its hours, so it delivers the whole day for
+    every station on its records.
+    """
+    time = file_time_columns(F.col("file_name"))
+    hourly = landed.select(
+        F.format_string("BTS-%03d", time["file_station"]).alias("station_id"), time["file_date"].alias("day"),
+        F.call_function("shiftleft", F.lit(1), time["file_hour"]).alias("hours")).where("hours IS NOT NULL")
+    merged = cdr.where("file_hour IS NULL AND file_date IS NOT NULL AND station_id IS NOT NULL").select(
+        "station_id", F.col("file_date").alias("day"), F.lit(WHOLE_DAY).alias("hours"))
+    delivered = hourly.unionByName(merged).groupBy("station_id", "day").agg(F.bit_or("hours").alias("hours"))
+    first, last = (F.lit(f"{year}-{day}").cast("date") for day in ("01-01", "12-31"))
+    start, end = F.greatest("in_service_from", first), F.least("in_service_to", last)  # these skip NULL
+    days = sites.select("station_id", F.explode(F.when(start <= end, F.sequence(start, end))).alias("day"))
+    missing = days.join(delivered, ["station_id", "day"], "left").select(
+        "station_id", "day", F.bitwise_not(F.coalesce("hours", F.lit(0))).bitwiseAND(WHOLE_DAY).alias("missing"))
+    hours = F.filter(F.sequence(F.lit(0), F.lit(23)), lambda h: F.getbit("missing", h) == 1)
+    named = F.transform(hours, lambda h: F.concat(F.col("day").cast("string"), F.format_string(" %02d", h)))
+    return missing.groupBy("station_id", F.date_format("day", "yyyy-MM").alias("report_month")).agg(
+        (F.count(F.lit(1)) * 24).alias("hours_expected"), F.sum(F.bit_count("missing")).alias("hours_missing"),
+        F.sort_array(F.flatten(F.collect_list(named))).alias("missing_hours"))
+
+
+def one_per_record(lines: DataFrame) -> DataFrame:
+    """Of lines that are equal in text and file date, one copy and how many there were (``n_copies``).
+
+    An hourly file's copy comes before any other, then the smallest file name and
+    line number. Copies are combined before they are shuffled, so a very common
+    line isn't one task's work.
+    """
+    time = file_time_columns(F.col("src_file"))
+    return (lines.groupBy(time["file_date"].alias("day"), "line").agg(
+        F.min(F.struct(time["file_hour"].isNull().alias("merged"), "src_file", "line_no")).alias("first"),
+        F.count(F.lit(1)).alias("n_copies")).select("first.src_file", "first.line_no", "line", "n_copies"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cdrlake.operators import analytics as A
+from cdrlake.operators import movements
 from cdrlake.plans.records import with_records
-from cdrlake.sources.landing_log import records_from_dir
+from cdrlake.sources.landing_log import read_station_sites, records_from_dir
 
 
 def _records(spark, data_dir):
@@ -254,3 +255,48 @@ LEFT JOIN (SELECT report_month, count(*) AS n_churned, sum(revenue) AS churned_r
 WHERE strftime(CAST(a.report_month || '-01' AS DATE) + INTERVAL 1 MONTH, '%Y-%m') IN (SELECT report_month FROM months)
 ORDER BY a.report_month
 """)
+
+
+def caller_roaming_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calling number and day, the stations it used in order and how far apart they lie."""
+    return movements.roaming_paths(records_from_dir(spark, data_dir), read_station_sites(spark, data_dir))
+
+
+USES_SQL = """
+, uses AS (SELECT DISTINCT caller_prefix_full, file_date, file_hour, r.station_id, easting_m, northing_m
+  FROM records r LEFT JOIN station_sites s ON s.station_id = r.station_id
+  WHERE caller_prefix_full IS NOT NULL AND r.station_id IS NOT NULL AND file_hour IS NOT NULL)
+"""
+
+CALLER_ROAMING_PATHS_SQL = with_records(USES_SQL + """
+, moves AS (SELECT *, lag(station_id) OVER (
+    PARTITION BY caller_prefix_full, file_date ORDER BY file_hour, station_id) AS before FROM uses),
+spans AS (SELECT a.caller_prefix_full, a.file_date,
+    max(sqrt(power(a.easting_m - b.easting_m, 2) + power(a.northing_m - b.northing_m, 2))) / 1000 AS span_km
+  FROM uses a JOIN uses b ON a.caller_prefix_full = b.caller_prefix_full AND a.file_date = b.file_date GROUP BY 1, 2)
+SELECT caller_prefix_full, file_date,
+       list(station_id ORDER BY file_hour, station_id) FILTER (WHERE before IS DISTINCT FROM station_id) AS path,
+       count(DISTINCT station_id) AS n_stations, any_value(span_km) AS span_km
+FROM moves JOIN spans USING (caller_prefix_full, file_date) GROUP BY 1, 2
+""")
+
+
+def commuter_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many numbers commute between each pair of home and work station."""
+    return movements.commuter_flows(records_from_dir(spark, data_dir), read_station_sites(spark, data_dir))
+
+
+COMMUTER_FLOWS_SQL = with_records("""
+, placed AS (SELECT *, file_hour >= 20 OR file_hour < 6 AS night,
+                    file_hour BETWEEN 9 AND 16 AND isodow(file_date) < 6 AS working
+  FROM records WHERE caller_prefix_full IS NOT NULL AND station_id IS NOT NULL AND file_hour IS NOT NULL),
+home AS (SELECT caller_prefix_full, station_id AS home_station FROM placed WHERE night GROUP BY 1, 2
+  QUALIFY row_number() OVER (PARTITION BY caller_prefix_full ORDER BY count(*) DESC, station_id) = 1),
+work AS (SELECT caller_prefix_full, station_id AS work_station FROM placed WHERE working GROUP BY 1, 2
+  QUALIFY row_number() OVER (PARTITION BY caller_prefix_full ORDER BY count(*) DESC, station_id) = 1),
+flows AS (SELECT home_station, work_station, count(*) AS n_callers
+  FROM home JOIN work USING (caller_prefix_full) GROUP BY 1, 2)
+SELECT f.*, sqrt(power(h.easting_m - w.easting_m, 2) + power(h.northing_m - w.northing_m, 2)) / 1000 AS distance_km
+FROM flows f LEFT JOIN station_sites h ON h.station_id = home_station
+LEFT JOIN station_sites w ON w.station_id = work_station
+""")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,11 @@ from pyspark.sql import types as T
 
 from cdrlake.functions.periods import month_label, parse_month
 from cdrlake.operators import reports
+from cdrlake.operators.pseudonyms import Tokens
 from cdrlake.operators.topk import ranking_order
 from cdrlake.plans.records import with_records
 from cdrlake.schema import REPORT_TABLES
-from cdrlake.session import scratch_path
+from cdrlake.session import checkpoint_dir, scratch_path
 from cdrlake.sources import report_db
 from cdrlake.sources.landing_log import records_from_dir
 from cdrlake.sources.report_files import read_report, write_report
@@ -110,6 +112,8 @@ def revenue_by_station_upsert(spark: SparkSession, data_dir: str, target: str |
     report = (cdr.groupBy(month_label(F.col("file_date")).alias("report_month"), "station_id")
               .agg(F.sum("cost").alias("total_revenue"),
                    F.count(F.lit(1)).alias("total_records")))
+    checkpoint_dir(spark)
+    report = report.checkpoint()  # one row per month and station; each publication reads it twice
     for _ in range(runs):
         report_db.upsert_partitioned(spark, report, path, ["report_month", "station_id"],
                                      "report_month")
@@ -124,3 +128,26 @@ SELECT strftime(file_date, '%Y-%m') AS report_month, station_id, sum(cost) AS to
 FROM records WHERE file_date IS NOT NULL GROUP BY 1, 2
 ORDER BY 1, 3 DESC NULLS LAST, 2 ASC NULLS LAST
 """)
+
+
+def pseudonymised_record_export(spark: SparkSession, data_dir: str, key_file: str | None = None,
+                                target: str | None = None) -> DataFrame:
+    """Write a shareable copy of all records, with a token in place of each telephone number.
+
+    The secret key is the content of ``key_file``, a file on the machine that starts
+    the job. The same key gives the same tokens in every run. Without one, a new
+    key is made and forgotten, so nobody can link the copy to another. The key is
+    neither stored nor part of any plan. Returns the copy as read back.
+    """
+    if key_file is None:
+        key = secrets.token_bytes(32)
+    else:
+        with open(key_file, "rb") as f:
+            key = f.read()
+    tokens, path = Tokens(spark, key), target or scratch_path(spark, "shared_records")
+    (records_from_dir(spark, data_dir).select(
+        "src_file", "line_no", tokens.of(F.col("caller_prefix_full")).alias("caller_token"),
+        tokens.of(F.col("receiver_prefix_full")).alias("receiver_token"),
+        "duration", "service_type", "cost", "station_id", "file_date", "file_hour")
+     .write.mode("overwrite").parquet(path))
+    return spark.read.parquet(path)

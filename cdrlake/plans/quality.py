@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cdrlake.functions.periods import parse_year
 from cdrlake.operators import quality as Q
 from cdrlake.plans.records import with_records
+from cdrlake.session import scratch_path
 from cdrlake.sources import warehouse as W
 from cdrlake.sources.landing_log import (
     loaded_deliveries, loaded_lines, parse_records, read_cdr_lines, read_landed_files,
-    records_from_dir,
+    read_station_sites, records_from_dir,
 )
 
 LATEST_SQL = """
@@ -28,18 +30,19 @@ def record_validation_quarantine(spark: SparkSession, data_dir: str,
                                  quarantine: str | None = None) -> DataFrame:
     """Check every raw record against the delivery format.
 
-    With ``curated`` and ``quarantine`` folders, valid records are loaded into
-    the partitioned table and invalid lines are written with their reason,
-    file and line number; together they hold every non-empty line.
+    Valid records are loaded into the partitioned table ``curated``, and invalid
+    lines are written to ``quarantine`` with their reason, file and line number;
+    together they hold every non-empty line. Without these folders, new ones
+    under the session's warehouse are used.
     """
+    curated = curated or scratch_path(spark, "curated")
+    quarantine = quarantine or scratch_path(spark, "quarantine")
     lines = loaded_lines(read_landed_files(spark, data_dir), read_cdr_lines(spark, data_dir))
     checked = Q.validate_lines(lines)
-    if curated is not None:
-        W.load_partitioned(parse_records(checked.where("is_valid")), curated)
-    if quarantine is not None:
-        (checked.where(~F.col("is_valid"))
-         .select("src_file", "line_no", "reason", "line")
-         .write.mode("overwrite").partitionBy("reason").parquet(quarantine))
+    W.load_partitioned(parse_records(checked.where("is_valid")), curated)
+    (checked.where(~F.col("is_valid"))
+     .select("src_file", "line_no", "reason", "line")
+     .write.mode("overwrite").partitionBy("reason").parquet(quarantine))
     return checked.select("src_file", "line_no", "is_valid", "reason")
 
 
@@ -256,3 +259,32 @@ SELECT strftime(file_date, '%Y-%m') AS report_month, file_station, count(*) AS n
        (count(*) FILTER (WHERE late <= 60)) / count(*) AS on_time_share
 FROM d GROUP BY 1, 2
 """
+
+
+def station_hours_never_delivered(spark: SparkSession, data_dir: str, year: str = "2025") -> DataFrame:
+    """Per station site and month in service, the hours for which nothing was ever delivered."""
+    return Q.undelivered_hours(read_landed_files(spark, data_dir), records_from_dir(spark, data_dir),
+                               read_station_sites(spark, data_dir), parse_year(year))
+
+
+STATION_HOURS_NEVER_DELIVERED_SQL = with_records(r"""
+, expected AS (
+  SELECT s.station_id, t.ts FROM station_sites s,
+    (SELECT unnest(generate_series(TIMESTAMP '2025-01-01', TIMESTAMP '2025-12-31 23:00:00', INTERVAL 1 HOUR)) AS ts) t
+  WHERE CAST(t.ts AS DATE) BETWEEN coalesce(in_service_from, DATE '2025-01-01') AND coalesce(in_service_to, DATE '2025-12-31')),
+hourly AS (
+  SELECT DISTINCT 'BTS-' || CASE WHEN n < 1000 THEN lpad(CAST(n AS VARCHAR), 3, '0') ELSE CAST(n AS VARCHAR) END AS station_id, ts
+  FROM (SELECT TRY_CAST(regexp_extract(file_name, '^Telecom-([0-9]+)-', 1) AS INTEGER) AS n,
+               try_strptime(regexp_extract(file_name, '-([0-9]{8}-[0-9]{2})\.csv$', 1), '%Y%m%d-%H') AS ts
+        FROM landed_files
+        WHERE regexp_full_match(file_name, 'Telecom-[0-9]+-[0-9]{8}-([01][0-9]|2[0-3])\.csv'))),
+daily AS (SELECT DISTINCT station_id, file_date FROM records WHERE file_hour IS NULL AND file_date IS NOT NULL),
+seen AS (
+  SELECT e.station_id, e.ts, h.ts IS NOT NULL OR d.file_date IS NOT NULL AS delivered FROM expected e
+  LEFT JOIN hourly h ON h.station_id = e.station_id AND h.ts = e.ts
+  LEFT JOIN daily d ON d.station_id = e.station_id AND d.file_date = CAST(e.ts AS DATE))
+SELECT station_id, strftime(ts, '%Y-%m') AS report_month, count(*) AS hours_expected,
+       count(*) FILTER (WHERE NOT delivered) AS hours_missing,
+       coalesce(list(strftime(ts, '%Y-%m-%d %H') ORDER BY ts) FILTER (WHERE NOT delivered), []) AS missing_hours
+FROM seen GROUP BY 1, 2
+""")

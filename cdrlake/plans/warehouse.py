@@ -7,19 +7,22 @@ new folder under the session's warehouse (shared storage on a cluster).
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdrlake.functions.periods import next_month_start, parse_month, parse_year
+from cdrlake.operators.quality import one_per_record
 from cdrlake.operators.reconcile import long_form, reconcile
+from cdrlake.operators.reports import measure_rows
 from cdrlake.operators.topk import check_k
 from cdrlake.plans import reports
 from cdrlake.plans.records import records_sql, with_records
 from cdrlake.session import hadoop_path, scratch_path
 from cdrlake.sources import warehouse as W
 from cdrlake.sources.landing_log import (
-    loaded_deliveries, loaded_lines, read_cdr_lines, read_landed_files, records_from_dir,
+    loaded_deliveries, loaded_lines, parse_records, read_cdr_lines, read_landed_files, records_from_dir,
 )
 from cdrlake.sources.report_files import read_report, report_path
 from cdrlake.functions.names import file_time_columns
@@ -341,3 +344,73 @@ lf AS (
   UNION ALL SELECT 'service_revenue', key, 'total_records', CAST(n AS DOUBLE) FROM sr)
 SELECT check_name, key, measure, value AS report_value, value AS sql_value, 'match' AS status FROM lf
 """)
+
+
+CURATED_COLUMNS = ("src_file, line_no, call_id, caller_prefix_full, receiver_prefix_full, duration, service_type, "
+                   "cost, station_id, file_date, file_hour, year, month, n_copies")
+CURATED_SCHEMA = (
+    "src_file string, line_no int, call_id string, caller_prefix_full string, receiver_prefix_full string, "
+    "duration int, service_type string, cost double, station_id string, file_date date, file_hour int, "
+    "n_copies bigint, year string, month string")
+
+
+def deduplicated_record_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load a year/month table in which every record counts once, and read it back.
+
+    ``n_copies`` says how often the record was delivered. Loading again replaces the
+    months present and gives the same table.
+    """
+    path = _target(spark, target, "curated")
+    lines = loaded_lines(read_landed_files(spark, data_dir), read_cdr_lines(spark, data_dir))
+    rows = parse_records(one_per_record(lines.where(F.col("line") != "")), "n_copies")
+    (rows.select(*CURATED_COLUMNS.split(", ")).hint("rebalance", "year", "month")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(path))
+    return spark.read.schema(CURATED_SCHEMA).parquet(path).select(*CURATED_COLUMNS.split(", "))
+
+
+DEDUPLICATED_RECORD_LOAD_SQL = with_records(f"""
+, latest AS (SELECT delivery_id FROM landed_files
+  WHERE starts_with(file_name, 'Telecom-') AND ends_with(file_name, '.csv')
+  QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY landed_at DESC, delivery_id DESC) = 1),
+texts AS (SELECT r.*, c.line, count(*) OVER (PARTITION BY file_date, c.line) AS n_copies
+  FROM records r JOIN cdr_lines c ON c.src_file = r.src_file AND c.line_no = r.line_no
+  WHERE c.delivery_id IN (SELECT delivery_id FROM latest))
+SELECT {CURATED_COLUMNS} FROM texts
+QUALIFY row_number() OVER (PARTITION BY file_date, line ORDER BY file_hour IS NULL, src_file, line_no) = 1
+""")
+
+
+def open_table(spark: SparkSession, location: str, view: str = "cdr") -> str:
+    """Expose a table that was loaded earlier as a temporary view, as it is.
+
+    ``location`` is its name in the catalog or its folder. Nothing is loaded or
+    written; a table that isn't there is an error.
+    """
+    if "/" not in location and spark.catalog.tableExists(location):
+        spark.table(location).createOrReplaceTempView(view)
+    elif W.is_loaded(spark, location):
+        W.read_partitioned(spark, location).createOrReplaceTempView(view)
+    else:
+        raise FileNotFoundError(f"no loaded table at {location}")
+    return view
+
+
+def sql_over_loaded_table(spark: SparkSession, location: str, statement: str) -> DataFrame:
+    """Answer one SQL query over a table loaded earlier, which it sees as ``cdr``.
+
+    As part of a query of its own, the statement can't be a command, so it changes nothing.
+    """
+    open_table(spark, location)
+    return spark.sql(f"SELECT * FROM (\n{statement}\n)")
+
+
+def loaded_table_answers(spark: SparkSession, location: str, k: int = 10, year: str = "2025") -> DataFrame:
+    """The SQL reruns over a table loaded earlier: one row per query, group and measure."""
+    statements = {
+        "sql_top_stations": TOP_STATIONS_STATEMENT.format(k=check_k(k)),
+        "sql_top_callers": TOP_CALLERS_STATEMENT.format(k=k),
+        "sql_service_revenue": SERVICE_REVENUE_STATEMENT.replace(":year", f"'{parse_year(year)}'")}
+    answers = {name: sql_over_loaded_table(spark, location, text.replace("IDENTIFIER(:table)", "cdr"))
+               for name, text in statements.items()}
+    return reduce(DataFrame.unionByName, (
+        measure_rows(df, df.columns[0], query_name=name) for name, df in answers.items()))

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from cdrlake.session import RECOMMENDED_CONF
 
-TABLES = ["landed_files", "cdr_lines", "tariff"]
+TABLES = ["landed_files", "cdr_lines", "tariff", "station_sites"]
 
 
 def data_root() -> str:
