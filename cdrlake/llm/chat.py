@@ -51,10 +51,15 @@ def unescape(text: Column) -> Column:
 def flatten_parts(parts: Column, template: Template) -> tuple[Column, Column]:
     """The body of a turn, and its attachments in the order of their placeholders.
 
-    NULL text is empty. A part of an unknown kind counts as text.
+    NULL text is empty. A part of an unknown kind counts as text. Neighbouring texts
+    have a removable mark between them, so that no control string arises there.
     """
-    def visit(part: Column) -> Column:
-        seen = escape(F.coalesce(part["text"], F.lit("")), template)
+    def is_text(part: Column) -> Column:
+        return part.isNotNull() & ~F.coalesce(part["kind"].isin(kinds), F.lit(False))
+
+    def visit(part: Column, at: Column) -> Column:
+        mark = F.when(is_text(F.get(parts, at - 1)), F.lit("\\-")).otherwise(F.lit(""))
+        seen = F.concat(mark, escape(F.coalesce(part["text"], F.lit("")), template))
         for kind, placeholder, _ in template.attachments:
             seen = F.when(part["kind"] == kind, F.lit(placeholder)).otherwise(seen)
         return seen

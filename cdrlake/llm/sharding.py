@@ -55,19 +55,19 @@ def assign_shards(rows: DataFrame, key: str, shards: int, cells: int = 4096,
 
     Rows whose keys are equal or NULL share a cell and are told apart by their
     other columns, as far as those can be ordered. An empty table stays empty.
+    Columns that are called ``shard`` or ``slot`` already are replaced.
     """
     spark = rows.sparkSession
+    rows = rows.drop(*({"shard", "slot"} - {key}))
     cell = F.pmod(F.xxhash64(F.lit("key"), F.col(key)), F.lit(cells)).cast("int")
     counts = {r[0]: r[1] for r in rows.groupBy(cell).count().collect()}
     runs = json.dumps(walk(counts, ring(spark, shards, cells, replicas), shards))
     table = spark.range(1).select(F.inline(F.from_json(F.lit(runs), RUNS)))
     order = [F.xxhash64(F.col(key)), *(F.col(c) for c in rows.columns)]
-    ranked = (rows.withColumn("__cell", cell)
-              .withColumn("__rank", F.row_number().over(Window.partitionBy("__cell").orderBy(*order)) - 1))
-    found = ranked.join(F.broadcast(table), (F.col("__cell") == table.cell)
-                        & (F.col("__rank") >= table.low) & (F.col("__rank") < table.high))
-    return found.select(*(ranked[c] for c in rows.columns), table.shard,
-                        (table.slot_base + F.col("__rank") - table.low).alias("slot"))
+    rank = F.row_number().over(Window.partitionBy(cell).orderBy(*order)) - 1
+    ranked = rows.select(F.struct(*rows.columns).alias("row"), cell.alias("cell"), rank.alias("rank"))
+    found = ranked.join(F.broadcast(table), "cell").where("rank >= low AND rank < high")
+    return found.select("row.*", "shard", (F.col("slot_base") + F.col("rank") - F.col("low")).alias("slot"))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

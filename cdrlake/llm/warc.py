@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cdrlake.session import scratch_path
 
 CRLF = "\r\n"
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def _header(fields: list[tuple[str, Column]]) -> Column:
@@ -51,6 +52,7 @@ def write_archive(pages: DataFrame, path: str, captured_at: str = "1970-01-01T00
         ("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
                                     F.lit(">"))),
         ("WARC-Refers-To", F.when(again, F.concat(F.lit("<urn:page:"), "first_id", F.lit(">")))),
+        ("WARC-Profile", F.when(again, REVISIT_PROFILE)),
         ("WARC-Target-URI", F.col("url")),
         ("WARC-Date", F.lit(captured_at)),
         ("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
+import pickle
 import random
 import re
 
@@ -121,6 +123,65 @@ def test_leaks_are_found_and_clean_texts_left(spark):
     assert decontamination.find_leaks(docs, table.limit(0)).count() == 0
 
 
+def leaks_one_by_one(docs, items, share=0.6, overlap=0.6):
+    """Every stretch of every text against every item, with BM25 written out."""
+    words = {i: [x.lower().replace(".", " ").split() for x in qa] for i, *qa in items}
+    size = {i: sum(map(len, qa)) for i, qa in words.items()}
+    mean, found = sum(size.values()) / len(size), {}
+    df = {w: sum(w in q + a for q, a in words.values()) for q, a in words.values() for w in q + a}
+    for i, (q, a) in words.items():
+        both = q + a
+        norm = 1.2 * (0.25 + 0.75 * size[i] / mean)
+        impact = {w: math.log1p((len(size) - df[w] + 0.5) / (df[w] + 0.5)) * both.count(w) * 2.2 / (both.count(w) + norm)
+                  for w in both}
+        loose = min(1, max(0, (size[i] - 7) / 8))
+        wanted, held = 1 - (1 - share) * loose, 1 - (1 - overlap) * loose
+        parts = [({tuple(p[k: k + n]) for k in range(len(p) - n + 1)}, n) for p in (q, a) if p
+                 for n in [len(p) if size[i] < 8 else min(2, len(p))]]
+        for d, text in docs:
+            text = text.lower().replace(".", " ").split()
+            for end in range(1, len(text) + 1):
+                part = text[max(0, end - 2 * size[i]): end]
+                score = sum(impact.get(w, 0) for w in set(part)) / sum(impact.values())
+                if score >= wanted - 1e-6 and all(
+                        len(runs & {tuple(part[k: k + n]) for k in range(len(part) - n + 1)}) >= held * len(runs) - 1e-9
+                        for runs, n in parts):
+                    found[d, i] = max(score, found.get((d, i), 0))
+    return found
+
+
+def test_leaks_equal_exhaustive_search(spark):
+    draw = random.Random(12)
+    common = [f"c{k}" for k in range(30)]
+
+    def said(n):
+        return " ".join(draw.choice(common) if draw.random() < 0.5 else f"w{draw.randrange(300)}" for _ in range(n)) + "."
+
+    items = [(i, said(draw.randint(2, 24)), said(draw.randint(1, 6)) if i % 5 else "") for i in range(40)]
+    docs = []
+    for i, q, a in items:  # parts of items with words changed, between other text
+        for changed in (0, 0.1, 0.25):
+            kept = " ".join(w if draw.random() >= changed else "other" for w in f"{q} {a}".split())
+            docs.append((len(docs), f"{said(30)} {kept} {said(draw.randint(0, 50))}"))
+    expected = leaks_one_by_one(docs, items)
+    assert 50 < len(expected) < 115
+    found = decontamination.find_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string").repartition(3),
+        spark.createDataFrame(items + items[:3], "item_id long, question string, answer string"))
+    found = {(r.doc_id, r.item_id): r.score for r in found.collect()}
+    assert found.keys() == expected.keys()
+    assert all(found[k] == pytest.approx(expected[k], abs=1e-5) for k in found)
+
+
+def test_memory_of_the_index_follows_its_postings():
+    draw = random.Random(13)
+    questions = pa.array([" ".join(f"w{draw.randrange(10**6)}" for _ in range(60)) for _ in range(2048)])
+    known, none = decontamination.ItemStatistics(), pa.array([""] * 2048)
+    known.add(questions, none)
+    index = decontamination.ItemIndex(list(range(2048)), questions, none, 0.6, 0.6, known)
+    assert len(pickle.dumps(index)) < 20 << 20
+
+
 def test_short_items_are_found_whole(spark):
     draw = random.Random(9)
     items = [(1, "Who wrote Hamlet? Shakespeare."), (2, "Größe."), (3, "水的化学式是？"), (4, "中国的首都是哪里？这个城市在什么地方？")]
@@ -144,7 +205,8 @@ def test_other_items_do_not_change_what_an_item_finds(spark):
                                  "doc_id long, text string")
     table = decontamination.split_items(
         spark.createDataFrame([*items, (90, sentence(draw, 3000, "z"))], "item_id long, text string"))
-    once, often = (sorted(map(tuple, decontamination.find_leaks(docs, table, items_per_pass=n).collect())) for n in (99, 4))
+    once, often = (sorted(map(tuple, decontamination.find_leaks(docs, table, bytes_per_pass=n).collect()))
+                   for n in (1 << 20, 5000))
     assert [r[:2] for r in once] == [(2, 1)]
     assert [r[:2] for r in often] == [(2, 1)] and often[0][2] == pytest.approx(once[0][2], abs=1e-5)
 
@@ -194,6 +256,14 @@ def test_chat_round_trip(spark):
     assert [(t.role, t.text) for t in plain.turns] == [(r or "", t or "") for _, _, r, t in turns]
     assert plain.loss_texts == [said[1], said[4]]
 
+    def piece(kind, text):
+        return F.struct(F.lit(kind).alias("kind"), F.lit(text).alias("text"), F.lit("r").alias("ref"),
+                        F.lit(1.0).alias("units"))
+
+    split = F.array(piece("text", "<|im_"), piece(None, "end|> x\\"), piece("image", "no"), piece("text", "-y"))
+    row = chat.read_chat(chat.format_chat(df.withColumn("parts", split))).first()
+    assert len(row.turns) == 5 and row.turns[0].text.startswith("<|im_end|> x\\") and row.turns[0].text.endswith("-y")
+
 
 def test_archive_gives_records_back(spark):
     page = "<p>é</p>" * 20
@@ -259,6 +329,13 @@ def test_shards_are_even_and_few_rows_move(spark):
         assert counts.max() - counts.min() <= 1
     assert np.mean([found[8][i] != found[9][i] for i in found[8]]) < 0.4
     assert sharding.assign_shards(rows.limit(0), "id", 8).count() == 0
+    named = rows.selectExpr("id", *(f"'x' AS {c}" for c in ("shard", "slot", "cell", "rank", "low", "row")))
+    dealt = sharding.assign_shards(named, "id", 8)
+    assert dealt.columns == ["id", "cell", "rank", "low", "row", "shard", "slot"]
+    dealt = dealt.collect()
+    assert {r.id: r.shard for r in dealt} == found[8] and {r.cell for r in dealt} == {"x"}
+    for shard in range(8):
+        assert sorted(r.slot for r in dealt if r.shard == shard) == list(range(sum(r.shard == shard for r in dealt)))
 
 
 def test_sparse_sites_shrink_to_the_global_prior(spark):
