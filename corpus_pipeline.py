@@ -16,6 +16,8 @@ from cdrlake.session import scratch_path
 
 # Under this mean probability no language stands out.
 MIN_LANGUAGE_SCORE = 0.35
+# Names for two signs while a text is repaired: one that is looked for, and the first sign of every name.
+SIGNS = [("\ue000", "\ue000a"), ("\ufffd", "\ue000b")]
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +38,12 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     Halves of characters at the cuts go too. n_chars follows the new text.
     """
     cut = repeated_text.remove_repeats(docs, carried=F.struct(*[c for c in docs.columns if c != "text"]))
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
+    text = F.col("kept").cast("string")
+    for sign, name in SIGNS:  # halves will become U+FFFD, which a text may hold itself
+        text = F.replace(text, F.lit(sign), F.lit(name))
+    text = F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit(""))
+    for sign, name in SIGNS[::-1]:
+        text = F.replace(text, F.lit(name), F.lit(sign))
     text = F.when(F.col("n_removed") > 0, text).otherwise(F.col("kept").cast("string"))
     cut = cut.where("n_removed < n_bytes OR n_bytes = 0").select("carried.*", text.alias("text"))
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
