@@ -137,12 +137,14 @@ def test_reports_from_the_partitioned_table_read_one_month(spark, sf001):
 
     path = load_all(spark, sf001, tempfile.mkdtemp(prefix="wh-"))
     from_log = RP.monthly_station_revenue_report(spark, sf001, "2025-06").collect()
-    from_table = RP.monthly_station_revenue_report(spark, sf001, "2025-06", table=path)
-    assert from_table.collect() == from_log
-    plan = from_table._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "isnotnull(month" in plan
+    assert RP.monthly_station_revenue_report(spark, sf001, "2025-06", table=path).collect() == from_log
     assert RP.yearly_service_revenue_report(spark, sf001, "2025", table=path).collect() == \
         RP.yearly_service_revenue_report(spark, sf001, "2025").collect()
+    with open(f"{path}/year=2025/month=07/part-broken.parquet", "w") as f:  # made up: fails every read of July
+        f.write("not a table")
+    assert RP.monthly_station_revenue_report(spark, sf001, "2025-06", table=path).collect() == from_log
+    with pytest.raises(Exception, match="part-broken"):
+        RP.monthly_station_revenue_report(spark, sf001, "2025-07", table=path)
 
 
 def test_sized_conf_scales_with_input():
