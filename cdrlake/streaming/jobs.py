@@ -26,7 +26,7 @@ from cdrlake.session import hadoop_path
 from cdrlake.sources.landing_log import cdr_records, loaded_deliveries, parse_records
 from cdrlake.streaming.feed import feed_stream, numbered_lines, station_file_stream
 from cdrlake.streaming.saved_reports import SavedReports
-from cdrlake.streaming.state import DeltaLogTable, last_commit, numbered_children, replace_partitions
+from cdrlake.streaming.state import DeltaLogTable, last_commit, numbered_children
 
 DELIVERY_COLUMNS = ["delivery_id", "file_name", "landed_at", "line_end"]
 
