@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from cdrlake.plans import (
-    analytics, estimates, graphs, models, publish, quality, records, reports, warehouse,
+    analytics, estimates, graphs, models, publish, quality, records, reports, subscribers, synthetic, warehouse,
 )
 from cdrlake.streaming import jobs as streaming
 
@@ -93,6 +93,12 @@ JOBS: dict[str, Job] = {
     "hourly_volume_forecast": models.hourly_volume_forecast,
     "caller_usage_segments": models.caller_usage_segments,
     "caller_churn_risk": models.caller_churn_risk,
+    # single numbers and number ranges
+    "caller_bills_with_adjustments": subscribers.caller_bills_with_adjustments,
+    "number_history_lookup": subscribers.number_history_lookup,
+    "number_range_settlement": subscribers.number_range_settlement,
+    # invented data
+    "synthetic_station_files": synthetic.synthetic_station_files,
     # publishing
     "traffic_table_rows": publish.traffic_table_rows,
     "top_callers_table_rows": publish.top_callers_table_rows,
