@@ -321,6 +321,36 @@ def test_punctuation_of_all_scripts_ends_a_line(spark):
     assert row.clean_text.splitlines() == lines and row.kept
 
 
+def test_lines_all_over_the_corpus_go_but_copies_stay(spark):
+    draw = random.Random(6)
+    footer, copied = "Contact, help and more.", [sentence(draw, 30) for _ in range(4)]
+    own = {i: [sentence(draw, 40), sentence(draw, 40)] for i in range(30)}
+    rows = [(i, f"{a}\n  \n{footer}\n{b}") for i, (a, b) in own.items()]
+    rows += [(100 + i, "\n".join(copied)) for i in range(60)] + [(200, None), (201, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = {r.doc_id: r for r in line_cleaning.clean_lines(docs).collect()}
+    assert all(found[i].clean_text == f"{a}\n  \n{b}" and found[i].kept for i, (a, b) in own.items())
+    assert all(found[100 + i].clean_text == "\n".join(copied) and found[100 + i].kept for i in range(60))
+    assert all(r.clean_text == t for t, r in ((t or "", line) for line in line_cleaning.clean_lines(docs, least=31).collect()
+                                              for i, t in rows if i == line.doc_id))
+    assert line_cleaning.clean_lines(docs.limit(0)).count() == 0
+
+
+def test_measures_equal_a_plain_count(spark, texts):
+    draw = random.Random(9)
+    rows = [*texts, *((300 + i, " ".join(draw.choices(["a", "b", "#é", "c|\n", "$", "\n\n", "d\t<"], k=90))) for i in range(20))]
+    found = {r.doc_id: r for r in line_cleaning.clean_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows:
+        text = text or ""
+        words, lines = WORD.findall(text), [x for x in text.split("\n") if WORD.search(x)]
+        runs = [tuple(words[k: k + 3]) for k in range(len(words) - 2)]
+        inside = {k + j for k, run in enumerate(runs) if runs.count(run) > 1 for j in range(3)}
+        row = found[i]
+        assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == (
+            len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(inside))
+        assert row.base_failed == (len(words) < 50 or 100 * len(inside) > 50 * len(words))
+
+
 def test_shards_are_even_and_few_rows_move(spark):
     rows = spark.range(4001).withColumn("shard_of", F.lit(1))
     found = {n: {r.id: r.shard for r in sharding.assign_shards(rows, "id", n).collect()} for n in (8, 9)}
