@@ -95,6 +95,7 @@ JOBS: dict[str, Job] = {
     "caller_churn_risk": models.caller_churn_risk,
     # single numbers and number ranges
     "caller_bills_with_adjustments": subscribers.caller_bills_with_adjustments,
+    "caller_data_erasure": subscribers.caller_data_erasure,
     "number_history_lookup": subscribers.number_history_lookup,
     "number_range_settlement": subscribers.number_range_settlement,
     # invented data

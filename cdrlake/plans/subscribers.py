@@ -13,6 +13,7 @@ from cdrlake.operators.analytics import top_receivers
 from cdrlake.operators.billing import bill_changes, range_settlement
 from cdrlake.plans.records import with_records
 from cdrlake.session import hadoop_path, scratch_path
+from cdrlake.sources.erasure import erase_numbers
 from cdrlake.sources.landing_log import loaded_lines, read_cdr_lines, read_landed_files, records_from_dir
 from cdrlake.sources.number_history import arrange_by_number, number_history
 
@@ -89,13 +90,17 @@ def number_history_lookup(spark: SparkSession, data_dir: str, numbers: Iterable[
     return number_history(spark, path, [*numbers, *busy_numbers(cdr)])
 
 
-NUMBER_HISTORY_LOOKUP_SQL = with_records("""
-, busiest AS (SELECT receiver_prefix_full AS number FROM records WHERE receiver_prefix_full IS NOT NULL
+# The numbers looked up by default, in all ways they are written.
+LISTED_SQL = """
+busiest AS (SELECT receiver_prefix_full AS number FROM records WHERE receiver_prefix_full IS NOT NULL
   GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 10),
 listed AS (SELECT number FROM busiest WHERE regexp_full_match(number, '[0-9]{10}')
   UNION SELECT '0400000400' UNION SELECT '0000000000'),
 texts AS (SELECT number, number AS party FROM listed
-  UNION SELECT number, substr(number, 2) FROM listed WHERE number[1] = '0'),
+  UNION SELECT number, substr(number, 2) FROM listed WHERE number[1] = '0')
+"""
+
+NUMBER_HISTORY_LOOKUP_SQL = with_records(f""", {LISTED_SQL},
 sides AS (SELECT 'caller' AS role, caller_prefix_full AS party, receiver_prefix_full AS other_number, * FROM records
   UNION ALL SELECT 'receiver', receiver_prefix_full, caller_prefix_full, * FROM records)
 SELECT number, role, other_number, src_file, line_no, file_date, file_hour, service_type, duration, cost, station_id
@@ -103,6 +108,18 @@ FROM sides JOIN texts USING (party)
 """)
 
 
+def caller_data_erasure(spark: SparkSession, data_dir: str, numbers: Iterable[str], archive_dir: str | None = None,
+                        table: str | None = None) -> DataFrame:
+    """Erase every record from or to the numbers (a list, or text with commas), and return what is left of the store.
+
+    ``data_dir`` is an ingest store. The archive of its loaded files and the table loaded from it are
+    erased from as well, where given. Copies made by other jobs have to be made again.
+    """
+    erase_numbers(spark, numbers.split(",") if isinstance(numbers, str) else numbers, data_dir, archive_dir, table)
+    return (loaded_lines(read_landed_files(spark, data_dir), read_cdr_lines(spark, data_dir))
+            .select(F.col("src_file").alias("file_name"), "line_no", "line"))
+
+
 def number_range_settlement(spark: SparkSession, data_dir: str, digits: int = 3) -> DataFrame:
     """Per month, what every two number ranges owe each other for: call seconds and messages each way."""
     return range_settlement(loaded_lines(read_landed_files(spark, data_dir), read_cdr_lines(spark, data_dir)), digits)

@@ -13,6 +13,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cdrlake.functions.numbers import written_as
+
 RECORD = ["src_file", "line_no", "file_date", "file_hour", "service_type", "duration", "cost", "station_id"]
 SCHEMA = ("party string, role string, other_number string, src_file string, line_no int, file_date date, file_hour int, "
           "service_type string, duration int, cost double, station_id string, folders bigint, folder bigint")
@@ -37,7 +39,7 @@ def number_history(spark: SparkSession, location: str, numbers: Iterable[str]) -
     A number is found with or without its leading 0, which some stations drop. Other
     text is compared exactly. Numbers without records give no row.
     """
-    texts = sorted({(n, t) for n in numbers for t in (n, n.removeprefix("0") if n[:1] == "0" else n) if t})
+    texts = sorted({(n, t) for n in numbers for t in written_as(n)})
     wanted = spark.createDataFrame(texts, "number string, party string")
     written = sorted({t for _, t in texts})
     folders = [F.pmod(F.xxhash64(F.lit(t)), F.col("folders")) for t in written]

@@ -14,7 +14,9 @@ from cdrlake.sources.csv_files import read_cdr
 from cdrlake.sources.landing_log import records_from_dir
 from cdrlake.sources.number_history import number_history
 from tests.builders import log_frames
-from tests.test_data_routes import save_log
+from cdrlake.sources.warehouse import load_partitioned, read_partitioned
+from cdrlake.streaming import jobs as streaming
+from tests.test_data_routes import save_files, save_log
 
 
 def text(call, caller="0900000001", receiver="0320000009", seconds=60, service="Call", cost=300):
@@ -67,6 +69,37 @@ def test_history_reads_only_the_folders_of_its_numbers(spark):
     assert number_history(spark, f"{folder}/copy", []).count() == 0
 
 
+def test_numbers_are_erased_everywhere(spark):
+    folder = tempfile.mkdtemp(prefix="cdrlake-erasure-")
+    gone = [text(1), text(2, caller="900000001"), text(3, receiver="0900000001")]
+    kept = [text(4, caller="0900000002"), "", "x", text(5, caller="00900000001"), "0900000001,a,b"]
+    landing = save_files([(1, "Telecom-1-20250110-08.csv", D(2025, 1, 10), "CRLF", [gone[0], kept[0], gone[1], *kept[1:], gone[2]]),
+                          (2, "Telecom-2-20250211-00.csv", D(2025, 2, 11), "LF", [gone[0]]),
+                          (3, "Telecom-2-20250312-00.csv", D(2025, 3, 12), "LF", kept)])
+    streaming.load_station_files(spark, landing, f"{folder}/work", f"{folder}/archive")
+    store, table = f"{folder}/work/store", f"{folder}/table"
+    load_partitioned(records_from_dir(spark, store), table)
+
+    def files():
+        return {f"{d}/{n}": os.stat(f"{d}/{n}").st_mtime_ns for root in (f"{store}/cdr_lines", f"{folder}/archive", table)
+                for d, _, names in os.walk(root) for n in names if n[0] not in "._"}
+
+    before = files()
+    left = subscribers.caller_data_erasure(spark, store, ["0900000001", "0900000001", "0777777777"], f"{folder}/archive", table)
+    assert {tuple(r) for r in left.collect()} == {
+        *(("Telecom-1-20250110-08.csv", i, t) for i, t in zip((2, 4, 5, 6, 7), kept, strict=True)),
+        *(("Telecom-2-20250312-00.csv", i, t) for i, t in enumerate(kept, 1))}
+    assert sorted(r.call_id for r in read_partitioned(spark, table).collect()) == sorted(
+        r.call_id for r in records_from_dir(spark, store).collect())
+    after = files()
+    archived = {os.path.basename(n): open(n, newline="").read() for n in after if n.endswith(".csv")}
+    assert archived["Telecom-1-20250110-08.csv"] == "\r\n".join(["", kept[0], "", *kept[1:], "", ""])
+    assert archived["Telecom-2-20250211-00.csv"] == "\n" and len(archived) == 3
+    assert {n for n in before if "20250312" in n or "2025-03" in n or "month=03" in n} <= {n for n in after if before.get(n) == after[n]}
+    subscribers.caller_data_erasure(spark, store, "0900000001", f"{folder}/archive", table)
+    assert files() == after
+
+
 def test_exchanged_callers_exchange_the_directions(spark):
     rows = [("0900000001", "0320000009", 60, "Call"), ("0320000009", "0900000001", 5, "SMS"),
             ("0900000001", "0900000002", 9, "Call"), ("900000001", "0320000009", 9, "Call")]
