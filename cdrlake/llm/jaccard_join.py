@@ -136,8 +136,8 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80,
     Two texts link when their sets' Jaccard similarity is at least ``percent``
     hundredths. Returns doc_id, n_shingles and component_id, the smallest
     doc_id that can be reached. Texts without words (or NULL) link with nothing,
-    nor do rows without an id, whose component is NULL. Other columns are left
-    out. A task compares texts of about twice ``max_shingles`` shingles at most.
+    nor do rows without an id, whose component is NULL. Repeated rows stay, and rows
+    that share an id share a component. Other columns are left out. A task compares texts of about twice ``max_shingles`` shingles at most.
     """
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):

@@ -125,8 +125,8 @@ def fit_languages(labelled: DataFrame, max_texts: int = 4000, max_windows: int =
 def identify_languages(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     """Add lang_pred and score to all columns of ``docs``, which must hold ``text``.
 
-    ``und`` with score 0 where text is NULL or has no letter. Columns of these
-    names are replaced.
+    ``und`` with score 0 where text is NULL or has no letter. Repeated rows stay.
+    Columns of these names are replaced.
     """
     docs = docs.drop("lang_pred", "score")
 

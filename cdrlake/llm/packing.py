@@ -72,7 +72,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: i
 
     Returns doc_id, start, length, ids (binary, little-endian unsigned 32-bit)
     and doc_tokens. NULL text is empty, so its document is the end id alone.
-    Other columns are left out. ``tokenizer`` is the path of a ``tokenizers``
+    Repeated rows are documents of their own. Other columns are left out. ``tokenizer`` is the path of a ``tokenizers``
     file on every machine.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

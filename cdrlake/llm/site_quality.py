@@ -99,7 +99,7 @@ def score_sites(docs: DataFrame, evidence: WordEvidence) -> DataFrame:
 
     Returns doc_id, evidence (the text alone), site_prior (its section's other
     documents) and quality, all from 0 to 1. A NULL host or path is a group of
-    its own, and NULL text an empty one.
+    its own, and NULL text an empty one. Repeated rows stay and count one by one.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
