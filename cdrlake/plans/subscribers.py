@@ -70,24 +70,30 @@ FROM changes JOIN runs USING (run) GROUP BY ALL HAVING sum(amount) <> 0
 """
 
 
+def _listed(numbers: Iterable[str]) -> list[str]:
+    return numbers.split(",") if isinstance(numbers, str) else list(numbers)
+
+
 def busy_numbers(cdr: DataFrame, k: int = 10) -> list[str]:
     """Those of the K most-contacted numbers that are whole telephone numbers."""
     return [r[0] for r in top_receivers(cdr, k).collect() if re.fullmatch("[0-9]{10}", r[0])]
 
 
 def number_history_lookup(spark: SparkSession, data_dir: str, numbers: Iterable[str] = ("0400000400", "0000000000"),
-                          location: str | None = None) -> DataFrame:
-    """The whole history of the given numbers and of the most-contacted ones.
+                          busiest: int = 10, location: str | None = None) -> DataFrame:
+    """The whole history of the given numbers (a list, or text with commas) and of the ``busiest`` receivers.
 
     Answers from the copy of the records that is arranged by number at ``location``, which
-    is written first if there is none.
+    is written first if there is none. With ``busiest`` 0, later lookups read nothing but
+    that copy's folders of the numbers.
     """
-    path = location or scratch_path(spark, "by_number")
+    path, numbers = location or scratch_path(spark, "by_number"), _listed(numbers)
     fs, done = hadoop_path(spark, f"{path.rstrip('/')}/_SUCCESS")
-    cdr = records_from_dir(spark, data_dir)
     if not fs.exists(done):
-        arrange_by_number(cdr, path)
-    return number_history(spark, path, [*numbers, *busy_numbers(cdr)])
+        arrange_by_number(records_from_dir(spark, data_dir), path)
+    if busiest:
+        numbers += busy_numbers(records_from_dir(spark, data_dir), busiest)
+    return number_history(spark, path, numbers)
 
 
 # The numbers looked up by default, in all ways they are written.
@@ -115,7 +121,7 @@ def caller_data_erasure(spark: SparkSession, data_dir: str, numbers: Iterable[st
     ``data_dir`` is an ingest store. The archive of its loaded files and the table loaded from it are
     erased from as well, where given. Copies made by other jobs have to be made again.
     """
-    erase_numbers(spark, numbers.split(",") if isinstance(numbers, str) else numbers, data_dir, archive_dir, table)
+    erase_numbers(spark, _listed(numbers), data_dir, archive_dir, table)
     return (loaded_lines(read_landed_files(spark, data_dir), read_cdr_lines(spark, data_dir))
             .select(F.col("src_file").alias("file_name"), "line_no", "line"))
 

@@ -56,7 +56,10 @@ def test_history_reads_only_the_folders_of_its_numbers(spark):
     lines = [text(1), text(2, caller="900000001"), text(3, caller="0320000009"), text(4, receiver="00900000001"),
              text(5, caller="0900000003", receiver="0900000004"), "x,0900000001"]
     log = save_log(spark, [(1, "Telecom-1-20250110-08.csv", D(2025, 1, 10), "LF", lines)])
-    subscribers.number_history_lookup(spark, log, (), f"{folder}/copy")
+    first = subscribers.number_history_lookup(spark, log, "0900000004,0900000003", 0, f"{folder}/copy")
+    assert {(r.number, r.role) for r in first.collect()} == {("0900000004", "receiver"), ("0900000003", "caller")}
+    nowhere = f"{folder}/none"  # later lookups don't need the log
+    assert subscribers.number_history_lookup(spark, nowhere, ["0900000004"], 0, f"{folder}/copy").count() == 1
     found = number_history(spark, f"{folder}/copy", ["0900000001", "0900000001", "0320000009", "0111111111", "0"])
     rows = {(r.number, r.role, r.line_no) for r in found.collect()}
     assert rows == {("0900000001", "caller", i) for i in (1, 2, 4, 6)} | {
