@@ -7,12 +7,13 @@ The session takes its master and settings from the environment (for
 example ``spark-defaults.conf`` or ``PYSPARK_SUBMIT_ARGS``).
 
 ``--param`` values are passed as strings, except whole numbers, which become
-ints. Without ``--out`` the first rows are shown untruncated.
+ints unless they begin with a 0. Without ``--out`` the first rows are shown untruncated.
 """
 
 from __future__ import annotations
 
 import argparse
+import re
 import sys
 
 from cdrlake.jobs import JOBS, run
@@ -20,7 +21,7 @@ from cdrlake.session import build_session
 
 
 def _value(text: str):
-    return int(text) if text.lstrip("-").isdigit() and not text.startswith("0") else text
+    return int(text) if re.fullmatch("0|-?[1-9][0-9]*", text) else text
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -8,7 +8,7 @@ import os
 import tempfile
 
 from cdrlake import jobs
-from cdrlake.__main__ import main
+from cdrlake.__main__ import _value, main
 
 
 def test_registry_names_match_functions():
@@ -16,6 +16,11 @@ def test_registry_names_match_functions():
         assert job.__name__ == name
 
 
+def test_telephone_numbers_stay_text():
+    assert [_value(t) for t in ("0", "10", "-3", "0900000001", "0900000001,12", "2025-06")] == [
+        0, 10, -3, "0900000001", "0900000001,12", "2025-06"]
+
+
 def test_command_line_writes_a_job_result(spark, sf001):
     out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "stations")
     assert main(["top_stations_report", sf001, "--param", "k=3", "--out", out,
