@@ -6,9 +6,11 @@ this gram deals them out: neighbouring strings with one smallest gram form a
 segment, and equal strings lie in segments of the same bucket. Grams that occur
 in one document only are left out before any text moves.
 
-For each bucket, a run-length index of its different segments is built, and the
-segments are streamed against it. Where the longest match reaches ``length``,
-the smallest document of that match decides.
+For each bucket, run-length indexes of its different segments are built, and the
+segments are streamed against them. Where the longest match reaches ``length``,
+the smallest document of that match decides. An index holds whole groups of
+segments with one gram, and ``BLOCK`` segments at most: those of a gram that is
+more common are dealt out anew by longer grams.
 
 Numbers go between tasks as arrays, one row per batch and bucket, which costs a
 tenth of a row for each number. What a batch can settle alone isn't sent to the
@@ -31,20 +33,23 @@ from cdrlake.llm.words import RangeHash, mixed, small_batches, utf8
 from cdrlake.session import checkpoint_dir
 
 GRAM = 20
+BLOCK = 1 << 14  # segments in one index, which takes some 10 kB for each
+BUCKET_BYTES = 16 << 20  # text whose grams meet in one bucket
 SPAN = "i8,i8"
 SENT = "bucket int, doc binary, value binary"
 
 
-def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+def segments(data: np.ndarray, offsets: np.ndarray, length: int, width: int = GRAM) -> tuple[np.ndarray, ...]:
     """Text number, first byte, number of strings and gram of each segment.
 
-    A gram is a number of 48 bits. A segment has at most ``length - GRAM + 1`` strings, one starting at each byte.
+    A gram is a number of 48 bits for ``width`` bytes. A segment has at most ``length - width + 1``
+    strings, one starting at each byte.
     """
-    most = length - GRAM + 1
+    most = length - width + 1
     sizes = np.diff(offsets)
     if not (sizes >= length).any():
         return tuple(np.zeros(0, np.int64) for _ in range(3)) + (np.zeros(0, np.uint64),)
-    least, span = RangeHash(data).every(GRAM), 1
+    least, span = RangeHash(data).every(width), 1
     while span < most:
         step = min(span, most - span)
         least = np.minimum(least[:-step], least[step:])
@@ -139,44 +144,70 @@ def shared_grams(table: pa.Table, buckets: int) -> pa.Table:
     return by_document(doc[keep], gram[keep], buckets)
 
 
-def repeats_in_bucket(table: pa.Table, length: int, buckets: int) -> pa.Table:
-    """For each document, the (start, end) of runs of strings that a smaller document has too."""
-    doc, start = _gathered(table["doc"], np.int64), _gathered(table["start"], np.int64)
-    size, data = _gathered(table["size"], np.uint8).astype(np.int64), _gathered(table["bytes"], np.uint8)
-    known = _gathered(table["known"], np.uint8) > 0
-    strings = size[known] - length + 1
-    settled = np.repeat(doc[known], strings), np.repeat(start[known] - np.cumsum(strings) + strings, strings)
-    settled = settled[0], settled[1] + np.arange(len(settled[1]))
-    doc, start, size = doc[~known], start[~known], size[~known]
-    ends = np.cumsum(size)
-    _, chosen, same = np.unique(RangeHash(data)(ends - size, ends), return_index=True, return_inverse=True)
-    sizes, width = size[chosen], 2 * length - GRAM + 1
+def _each(start: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``counts`` numbers from each ``start`` on, one after another."""
+    return np.repeat(start - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
+def smallest_owners(data: np.ndarray, begin: np.ndarray, size: np.ndarray, doc: np.ndarray, length: int,
+                    width: int = GRAM) -> np.ndarray:
+    """For every string of every segment in turn, the smallest document that has it in any of the segments."""
+    pieces, ends, start = [], np.cumsum(size), 0
+    while start < len(size):  # hashes take many times the memory of their bytes
+        stop = max(start + 1, int(np.searchsorted(ends, ends[start] - size[start] + (2 << 20), "right")))
+        part = slice(start, stop)
+        text, offsets = data[_each(begin[part], size[part])], np.append(0, np.cumsum(size[part]))
+        row, at, strings, gram = segments(text, offsets, length, width)
+        pieces.append((row + start, begin[part][row] + at - offsets[row], strings, gram,
+                       RangeHash(text)(at, at + strings + length - 1)))
+        start = stop
+    if not pieces:
+        return np.zeros(0, np.int64)
+    row, at, strings, gram, hashes = map(np.concatenate, zip(*pieces, strict=True))
+    _, chosen, same = np.unique(hashes, return_index=True, return_inverse=True)
     smallest = np.full(len(chosen), np.iinfo(np.int64).max)
-    np.minimum.at(smallest, same, doc)
-    found = np.repeat(smallest[:, None], length - GRAM + 1, 1)
-    found[np.arange(length - GRAM + 1) > (sizes - length)[:, None]] = np.iinfo(np.int64).max
+    np.minimum.at(smallest, same, doc[row])
+    at, gram, sizes = at[chosen], gram[chosen], strings[chosen] + length - 1
+    found = np.repeat(smallest[:, None], length - width + 1, 1)
 
     # Only segments that have their gram in common can have strings in common. What a smaller
     # document may have is streamed, against all segments of such grams.
-    pairs = np.stack([ends - size, ends - GRAM + 1], 1).ravel()
-    gram = np.minimum.reduceat(np.append(RangeHash(data).every(GRAM), np.uint64(0)), pairs)[::2] if len(size) else data
-    low, high = _first_last(gram[chosen], smallest)
-    indexed = np.flatnonzero(low < high)
-    if len(indexed):
-        rows = np.full((len(indexed), width), END, np.uint8)
-        place = np.arange(width) < sizes[indexed][:, None]
-        rows[place] = data[((ends - size)[chosen[indexed]][:, None] + np.arange(width))[place]]
-        index = RunLengthIndex(rows, sizes[indexed], length)
+    low, high = _first_last(gram, smallest)
+    shared = np.flatnonzero(low < high)
+    shared = shared[np.argsort(gram[shared], kind="stable")]
+    ends, start = np.append(np.flatnonzero(np.diff(gram[shared])) + 1, len(shared)), 0
+    while start < len(shared):
+        stop = ends[max(np.searchsorted(ends, start + BLOCK, "right") - 1, np.searchsorted(ends, start, "right"))]
+        block, start = shared[start:stop], stop
+        if len(block) > BLOCK and width < length:
+            row, position = np.nonzero(np.arange(length - width + 1) <= (sizes[block] - length)[:, None])
+            found[block[row], position] = smallest_owners(
+                data, at[block], sizes[block], smallest[block], length, min(length, width + 10))
+            continue
+        rows = np.full((len(block), 2 * length - width + 1), END, np.uint8)
+        rows[np.arange(rows.shape[1]) < sizes[block][:, None]] = data[_each(at[block], sizes[block])]
+        index = RunLengthIndex(rows, sizes[block], length)
         groups = np.flatnonzero(np.diff(index.group, prepend=-1))
-        group_doc = np.minimum.reduceat(smallest[indexed][index.row_of], groups)
-        later = np.flatnonzero((low < smallest)[indexed])
-        for row, position, rank, matched in index.matches(rows[later], sizes[indexed][later]):
+        group_doc = np.minimum.reduceat(smallest[block][index.row_of], groups)
+        later = np.flatnonzero((low < smallest)[block])
+        for row, position, rank, matched in index.matches(rows[later], sizes[block][later]):
             far = matched >= length
             if far.any():
-                found[indexed[later[row[far]]], position] = group_doc[index.group[rank[far]]]
+                found[block[later[row[far]]], position] = group_doc[index.group[rank[far]]]
+    return found[same][np.arange(length - width + 1) < strings[:, None]]
+
 
-    hit, at = np.nonzero(found[same] < doc[:, None])
-    doc, at = np.concatenate([doc[hit], settled[0]]), np.concatenate([start[hit] + at, settled[1]])
+def repeats_in_bucket(table: pa.Table, length: int, buckets: int) -> pa.Table:
+    """For each document, the (start, end) of runs of strings that a smaller document has too."""
+    doc, start = _gathered(table["doc"], np.int64), _gathered(table["start"], np.int64)
+    size, data = _gathered(table["size"], np.uint8).astype(np.int64), _gathered(table["bytes"], np.uint8)
+    known = _gathered(table["known"], np.uint8) > 0
+    strings = size - length + 1
+    sent = size[~known]
+    owners = smallest_owners(data, np.cumsum(sent) - sent, sent, doc[~known], length)
+    doc, at, repeated = np.repeat(doc, strings), _each(start, strings), np.repeat(known, strings)
+    repeated[~repeated] = owners < doc[~repeated]
+    doc, at = doc[repeated], at[repeated]
     order = np.lexsort((at, doc))
     doc, at = doc[order], at[order]
     new = np.ones(len(at) + 1, bool)
@@ -210,6 +241,11 @@ def _cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
+def buckets_for(text_bytes: int, least: int) -> int:
+    """Number of buckets for the grams of a text of this size: a bucket is held in memory, so it must not grow."""
+    return max(least, -(-text_bytes // BUCKET_BYTES))
+
+
 def remove_repeats(docs: DataFrame, length: int = 50, carried: Column | None = None) -> DataFrame:
     """Remove from each text all bytes of ``length``-byte strings that start in a smaller doc_id too.
 
@@ -222,8 +258,6 @@ def remove_repeats(docs: DataFrame, length: int = 50, carried: Column | None = N
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = 4 * buckets  # an index takes some hundred times the memory of its text
     extra = [] if carried is None else [carried.alias("carried")]
     if docs.schema["doc_id"].dataType.simpleString() != "bigint":
         docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
@@ -231,6 +265,11 @@ def remove_repeats(docs: DataFrame, length: int = 50, carried: Column | None = N
     # Both joins below read this frame with the same columns, so its texts are shuffled once.
     named = docs.where("doc_id IS NOT NULL")
 
+    hashed = named.where(F.octet_length("text") >= length).select(
+        "doc_id", F.sha2("text", 256).alias("digest"), F.octet_length("text").alias("size")).checkpoint()
+    buckets = buckets_for(hashed.agg(F.sum("size")).first()[0] or 0, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    parts = 4 * buckets  # segments are several times as long as their grams
+
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             text, _, _, gram = segments(*utf8(batch["text"]), length)
@@ -256,8 +295,6 @@ def remove_repeats(docs: DataFrame, length: int = 50, carried: Column | None = N
             ends = np.concatenate([[0], ends]).astype(np.int64)
             yield out.append_column("bytes", _blobs(data[first + np.arange(len(first))], ends))
 
-    hashed = named.where(F.octet_length("text") >= length).select("doc_id", F.sha2("text", 256).alias("digest"))
-    hashed = hashed.checkpoint()
     firsts = hashed.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
     copies = hashed.join(firsts, "digest").where("doc_id > first_id").select("doc_id").distinct()
 

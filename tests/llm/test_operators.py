@@ -96,6 +96,35 @@ def test_repeats_equal_brute_force(docs, texts):
     assert [r.n_removed for r in rows if r.doc_id is None] == [0]
 
 
+def test_common_grams_are_indexed_in_parts(monkeypatch):
+    draw = random.Random(4)
+    common, passages = b"a line that many texts contain", [bytes(draw.choices(b"abc", k=24)) for _ in range(6)]
+    texts = [draw.choice(passages) + common + draw.choice(passages)[:draw.randint(10, 24)] for _ in range(300)]
+    texts += [bytes(draw.choices(b"xyz", k=24)) + common + draw.choice(passages) for _ in range(200)]
+    size, doc = np.array([len(x) for x in texts]), np.array(draw.sample(range(1000), len(texts)))
+    strings = [x[i: i + 50] for x in texts for i in range(len(x) - 49)]
+    owner = {}
+    for x, i in zip(strings, np.repeat(doc, size - 49).tolist(), strict=True):
+        owner[x] = min(i, owner.get(x, i))
+    built = []
+
+    class Index(RunLengthIndex):
+        def __init__(self, rows, sizes, depth):
+            built.append(len(rows))
+            super().__init__(rows, sizes, depth)
+
+    monkeypatch.setattr(repeated_text, "BLOCK", 20)
+    monkeypatch.setattr(repeated_text, "RunLengthIndex", Index)
+    found = repeated_text.smallest_owners(
+        np.frombuffer(b"".join(texts), np.uint8), np.cumsum(size) - size, size, doc, 50)
+    assert found.tolist() == [owner[x] for x in strings]
+    assert built and max(built) <= 20
+
+
+def test_buckets_follow_the_text():
+    assert [repeated_text.buckets_for(n, 12) for n in (0, 100 << 20, 16 << 30)] == [12, 12, 1024]
+
+
 def test_matching_statistics_equal_brute_force():
     draw = random.Random(3)
     strings = [bytes(draw.choices(b"abc", k=draw.randint(1, 24))) for _ in range(40)]
