@@ -13,6 +13,7 @@ from cdrlake.plans import subscribers, synthetic
 from cdrlake.sources.csv_files import read_cdr
 from cdrlake.sources.landing_log import records_from_dir
 from cdrlake.sources.number_history import number_history
+from cdrlake.sources.station_files import write_station_files
 from tests.builders import log_frames
 from cdrlake.sources.warehouse import load_partitioned, read_partitioned
 from cdrlake.streaming import jobs as streaming
@@ -51,6 +52,18 @@ def test_issued_bills_stay(spark):
         assert {r for r in after if r.bill_month < "2025-03"} == set(before) and len(after) == 4
 
 
+def test_station_files_keep_names_and_bytes(spark):
+    folder = tempfile.mkdtemp(prefix="cdrlake-files-")
+    rows = [("50%.csv", 2, "b\r"), ("50%.csv", 1, "\u00e4"), ("50%.csv", 3, ""), ("a.csv", 1, "x")]
+    lines = spark.createDataFrame(rows, "src_file string, line_no int, line string")
+    assert write_station_files(lines, folder) == 2
+    found = {name: open(f"{folder}/{name}", "rb").read() for name in os.listdir(folder) if not name.startswith(".")}
+    assert found == {"50%.csv": "\u00e4\nb\r\n\n".encode(), "a.csv": b"x\n"}
+    with pytest.raises(FileExistsError, match="a.csv"):
+        write_station_files(lines.where("src_file = 'a.csv'"), folder)
+    assert len([name for name in os.listdir(folder) if not name.startswith(".")]) == 2
+
+
 def test_history_reads_only_the_folders_of_its_numbers(spark):
     folder = tempfile.mkdtemp(prefix="cdrlake-history-")
     lines = [text(1), text(2, caller="900000001"), text(3, caller="0320000009"), text(4, receiver="00900000001"),
