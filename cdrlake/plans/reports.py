@@ -16,7 +16,7 @@ from cdrlake.functions.periods import parse_month, parse_year
 from cdrlake.operators import reports
 from cdrlake.operators.topk import check_k, ranking_order
 from cdrlake.plans.records import with_records
-from cdrlake.session import hadoop_path
+from cdrlake.session import hadoop_path, scratch_path
 from cdrlake.sources.csv_files import read_cdr
 from cdrlake.sources.landing_log import records_from_dir
 from cdrlake.sources.report_files import read_report, report_path, show_whole, write_report
@@ -166,9 +166,12 @@ def station_folder_reports(spark: SparkSession, folder: str, k: int = 10, month:
                            year: str = "2025", report_root: str | None = None) -> DataFrame:
     """Save all five reports from a folder of station CSV files; one row per report, group and measure.
 
-    Only files directly in the folder are read whose names are ``Telecom-*.csv``.
+    Only files directly in the folder are read whose names are ``Telecom-*.csv``. There may be
+    very many, so each is opened once: the reports are made from a columnar copy of the records.
     """
-    cdr = read_cdr(spark, folder, glob="Telecom-*.csv")
+    copy = scratch_path(spark, "station_records")
+    read_cdr(spark, folder, glob="Telecom-*.csv").write.parquet(copy)
+    cdr = spark.read.parquet(copy)
     made = {
         "top_callers_report": (reports.top_callers(cdr, k), None),
         "top_stations_report": (reports.top_stations(cdr, k), None),
