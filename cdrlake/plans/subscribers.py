@@ -8,9 +8,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cdrlake.functions.names import file_time_columns
 from cdrlake.functions.periods import month_label
 from cdrlake.operators.analytics import top_receivers
 from cdrlake.operators.billing import bill_changes, range_settlement
+from cdrlake.operators.quality import violation
 from cdrlake.plans.records import with_records
 from cdrlake.session import hadoop_path, scratch_path
 from cdrlake.sources.erasure import erase_numbers
@@ -18,17 +20,33 @@ from cdrlake.sources.landing_log import loaded_lines, read_cdr_lines, read_lande
 from cdrlake.sources.number_history import arrange_by_number, number_history
 
 
-def issue_bill(spark: SparkSession, data_dir: str, ledger: str, month: str) -> bool:
-    """Write one month's bill to the ledger; False if it was issued before, which leaves it as it is."""
+def issue_bill(spark: SparkSession, data_dir: str, ledger: str, month: str, lines: DataFrame | None = None) -> bool:
+    """Write one month's bill to the ledger; False if it was issued before, which leaves it as it is.
+
+    ``lines`` can give the lines of the days touched, where they have been set apart.
+    """
     folder = f"{ledger.rstrip('/')}/bill_month={month}"
-    fs, done = hadoop_path(spark, f"{folder}/_SUCCESS")
-    if fs.exists(done):
+    if _issued(spark, ledger, month):
         return False
-    changes = bill_changes(read_landed_files(spark, data_dir), read_cdr_lines(spark, data_dir), month)
-    changes.write.mode("overwrite").parquet(folder)
+    lines = read_cdr_lines(spark, data_dir) if lines is None else lines
+    bill_changes(read_landed_files(spark, data_dir), lines, month).write.mode("overwrite").parquet(folder)
     return True
 
 
+def _issued(spark: SparkSession, ledger: str, month: str) -> bool:
+    fs, done = hadoop_path(spark, f"{ledger.rstrip('/')}/bill_month={month}/_SUCCESS")
+    return fs.exists(done)
+
+
+def _lines_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of all valid lines, in one folder per month of their file's date."""
+    copy = scratch_path(spark, "lines_by_month")
+    month = month_label(file_time_columns(F.col("src_file"))["file_date"])
+    (read_cdr_lines(spark, data_dir).where(violation(F.col("line")).isNull())
+     .select("delivery_id", "line", month.alias("file_month")).write.partitionBy("file_month").parquet(copy))
+    return spark.read.schema("delivery_id bigint, line string, file_month string").parquet(copy)
+
+
 def caller_bills_with_adjustments(spark: SparkSession, data_dir: str, ledger: str | None = None,
                                   through: str | None = None) -> DataFrame:
     """Issue the bills that are due, month by month, and return all bills of the ledger.
@@ -39,9 +57,16 @@ def caller_bills_with_adjustments(spark: SparkSession, data_dir: str, ledger: st
     something landed are billed.
     """
     path = ledger or scratch_path(spark, "bills")
-    months = read_landed_files(spark, data_dir).select(month_label(F.col("landed_at")).alias("m")).distinct()
-    for month in sorted(r.m for r in months.collect() if r.m and (through is None or r.m <= through)):
-        issue_bill(spark, data_dir, path, month)
+    landed, file_date = F.col("landed_at"), file_time_columns(F.col("file_name"))["file_date"]
+    touched = read_landed_files(spark, data_dir).select(
+        month_label(landed).alias("landed"), month_label(file_date).alias("file")).distinct().collect()
+    due = [m for m in sorted({r.landed for r in touched} - {None})
+           if (through is None or m <= through) and not _issued(spark, path, m)]
+    lines = _lines_by_month(spark, data_dir) if len(due) > 1 else None  # the log is read once for all bills
+    for month in due:
+        near = [r.file for r in touched if r.landed == month and r.file]
+        issue_bill(spark, data_dir, path, month, lines if lines is None else lines.where(
+            F.col("file_month").isin(near) | F.col("file_month").isNull()).drop("file_month"))
     bills = "caller_prefix_full string, usage_month string, amount bigint, bill_month string"
     return spark.read.schema(bills).parquet(path).select("bill_month", "caller_prefix_full", "usage_month", "amount")
 

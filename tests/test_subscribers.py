@@ -11,7 +11,7 @@ import pytest
 from cdrlake.operators.billing import bill_changes, range_settlement
 from cdrlake.plans import subscribers, synthetic
 from cdrlake.sources.csv_files import read_cdr
-from cdrlake.sources.landing_log import records_from_dir
+from cdrlake.sources.landing_log import read_cdr_lines, records_from_dir
 from cdrlake.sources.number_history import number_history
 from cdrlake.sources.station_files import write_station_files
 from tests.builders import log_frames
@@ -52,6 +52,18 @@ def test_issued_bills_stay(spark):
         assert {r for r in after if r.bill_month < "2025-03"} == set(before) and len(after) == 4
 
 
+def test_bills_of_several_months_read_the_log_once(spark, monkeypatch):
+    log, reads = save_log(spark, FILES), []
+
+    def read(*args):
+        reads.append(args)
+        return read_cdr_lines(*args)
+
+    monkeypatch.setattr(subscribers, "read_cdr_lines", read)
+    assert subscribers.caller_bills_with_adjustments(spark, log).count() == 4
+    assert len(reads) == 1
+
+
 def test_station_files_keep_names_and_bytes(spark):
     folder = tempfile.mkdtemp(prefix="cdrlake-files-")
     rows = [("50%.csv", 2, "b\r"), ("50%.csv", 1, "\u00e4"), ("50%.csv", 3, ""), ("a.csv", 1, "x")]
