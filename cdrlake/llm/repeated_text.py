@@ -4,7 +4,10 @@ Wanted is every string of ``length`` bytes that also starts in a document with
 a smaller doc_id. Strings that are equal have the same smallest byte gram, so
 this gram deals them out: neighbouring strings with one smallest gram form a
 segment, and equal strings lie in segments of the same bucket. Grams that occur
-in one document only are left out before any text moves.
+in one document only are left out before any text moves. Grams that occur very
+often, such as those of a licence line, count as larger than all others: what
+stands around the line then decides, not the line, and one bucket doesn't get
+the segments of all its copies.
 
 For each bucket, run-length indexes of its different segments are built, and the
 segments are streamed against them. Where the longest match reaches ``length``,
@@ -35,21 +38,36 @@ from cdrlake.session import checkpoint_dir
 GRAM = 20
 BLOCK = 1 << 14  # segments in one index, which takes some 10 kB for each
 BUCKET_BYTES = 16 << 20  # text whose grams meet in one bucket
+SAMPLE_BYTES = 32 << 20  # text in which common grams are counted, in parts of a quarter
+COMMON = np.uint64(1) << np.uint64(63)
 SPAN = "i8,i8"
 SENT = "bucket int, doc binary, value binary"
 
 
-def segments(data: np.ndarray, offsets: np.ndarray, length: int, width: int = GRAM) -> tuple[np.ndarray, ...]:
+def _ordered(grams: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Hashes of grams as numbers to compare, the common ones after all others."""
+    grams = grams >> np.uint64(1)
+    if len(common):
+        low = np.uint64((1 << 20) - 1)
+        maybe = np.zeros(1 << 20, bool)  # spares most grams the search
+        maybe[common & low] = True
+        at = np.flatnonzero(maybe[grams & low])
+        grams[at[np.isin(grams[at], common)]] |= COMMON
+    return grams
+
+
+def segments(data: np.ndarray, offsets: np.ndarray, length: int, width: int = GRAM,
+             common: np.ndarray = np.zeros(0, np.uint64)) -> tuple[np.ndarray, ...]:
     """Text number, first byte, number of strings and gram of each segment.
 
-    A gram is a number of 48 bits for ``width`` bytes. A segment has at most ``length - width + 1``
-    strings, one starting at each byte.
+    A gram is a number of 48 bits for ``width`` bytes; one of ``common`` is taken only where a
+    string has no other. A segment has at most ``length - width + 1`` strings, one starting at each byte.
     """
     most = length - width + 1
     sizes = np.diff(offsets)
     if not (sizes >= length).any():
         return tuple(np.zeros(0, np.int64) for _ in range(3)) + (np.zeros(0, np.uint64),)
-    least, span = RangeHash(data).every(width), 1
+    least, span = _ordered(RangeHash(data).every(width), common), 1
     while span < most:
         step = min(span, most - span)
         least = np.minimum(least[:-step], least[step:])
@@ -71,6 +89,32 @@ def segments(data: np.ndarray, offsets: np.ndarray, length: int, width: int = GR
     return text, begin, np.minimum(most, last[row] + 1 - begin), mixed(least[start] + np.uint64(1))[row] >> np.uint64(16)
 
 
+def common_grams(texts: DataFrame, text_bytes: int) -> np.ndarray:
+    """Grams that occur some ``BLOCK`` times or more, counted in a part of the texts.
+
+    They only settle which bucket a segment goes to: a gram that is missed makes a larger bucket, and
+    the same result.
+    """
+    if text_bytes <= BUCKET_BYTES:
+        return np.zeros(0, np.uint64)
+    share, tasks = min(1, SAMPLE_BYTES / text_bytes), 4
+    enough = BLOCK * share / 2  # half, as the part may hold fewer than its share
+    least = max(2, int(enough / (2 * tasks)))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [RangeHash(utf8(batch["text"])[0]).every(GRAM) >> np.uint64(1)
+                 for batch in small_batches(batches, "text")]
+        gram = np.sort(np.concatenate([np.zeros(0, np.uint64), *found]))
+        often = np.unique(gram[least - 1:][gram[least - 1:] == gram[: max(0, len(gram) - least + 1)]])
+        n = np.searchsorted(gram, often, "right") - np.searchsorted(gram, often)
+        yield pa.RecordBatch.from_arrays([pa.array(often.astype(np.int64)), pa.array(n)], names=["gram", "n"])
+
+    part = texts.where(F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    found = (part.select("text").repartition(tasks).mapInArrow(count, "gram long, n long")
+             .groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= enough).toArrow())
+    return np.sort(found["gram"].to_numpy()).astype(np.uint64)
+
+
 def dealt(bucket: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
     """One row per bucket that has values, with each column's values for it as bytes."""
     order = np.argsort(bucket.astype(np.int32), kind="stable")
@@ -267,18 +311,20 @@ def remove_repeats(docs: DataFrame, length: int = 50, carried: Column | None = N
 
     hashed = named.where(F.octet_length("text") >= length).select(
         "doc_id", F.sha2("text", 256).alias("digest"), F.octet_length("text").alias("size")).checkpoint()
-    buckets = buckets_for(hashed.agg(F.sum("size")).first()[0] or 0, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    text_bytes = hashed.agg(F.sum("size")).first()[0] or 0
+    buckets = buckets_for(text_bytes, int(spark.conf.get("spark.sql.shuffle.partitions")))
     parts = 4 * buckets  # segments are several times as long as their grams
+    common = common_grams(named, text_bytes)
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
-            text, _, _, gram = segments(*utf8(batch["text"]), length)
+            text, _, _, gram = segments(*utf8(batch["text"]), length, common=common)
             yield from send_grams(gram, batch["doc_id"].to_numpy()[text], buckets)
 
     def shared_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             data, offsets = utf8(batch["text"])
-            text, begin, strings, gram = segments(data, offsets, length)
+            text, begin, strings, gram = segments(data, offsets, length, common=common)
             wanted = [np.frombuffer(x, np.uint64) for x in batch["found"].to_pylist()]
             owner = np.repeat(np.arange(len(wanted)), [len(x) for x in wanted]).astype(np.uint64)
             keep = np.isin(mixed(gram ^ mixed(text.astype(np.uint64))), mixed(np.concatenate(wanted) ^ mixed(owner)))

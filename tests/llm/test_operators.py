@@ -121,6 +121,34 @@ def test_common_grams_are_indexed_in_parts(monkeypatch):
     assert built and max(built) <= 20
 
 
+def test_segments_around_a_common_phrase_are_spread(spark, monkeypatch):
+    draw = random.Random(6)  # the texts are made up for the test
+    phrase = "printed under the usual terms of this licence, and of no other one"
+    ends = ["".join(draw.choices("abcdefghijklmnop", k=60)) for _ in range(900)]
+    texts = {i: f"{draw.choice(ends)}{phrase}{draw.choice(ends)}" for i in range(2000)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    whole = {r.doc_id: bytes(r.kept) for r in repeated_text.remove_repeats(docs).collect()}
+    for name, value in (("BLOCK", 1000), ("BUCKET_BYTES", 1 << 16), ("SAMPLE_BYTES", 1 << 17)):
+        monkeypatch.setattr(repeated_text, name, value)
+    common = repeated_text.common_grams(docs, sum(map(len, texts.values())))
+
+    data = np.frombuffer("".join(texts.values()).encode(), np.uint8)
+    offsets = np.cumsum([0, *map(len, texts.values())])
+    most = []
+    for known in (common[:0], common):
+        _, begin, strings, gram = repeated_text.segments(data, offsets, 50, common=known)
+        held, keys = {}, {}
+        for a, n, g in zip(begin.tolist(), strings.tolist(), gram.tolist(), strict=True):
+            held.setdefault(g, set()).add(bytes(data[a: a + n + 49]))
+            for p in range(a, a + n):
+                keys.setdefault(bytes(data[p: p + 50]), set()).add(g)
+        assert all(len(x) == 1 for x in keys.values())  # equal strings meet
+        assert strings.sum() == sum(len(t) - 49 for t in texts.values())
+        most.append(max(map(len, held.values())))
+    assert 4 * most[1] < most[0]  # different segments that meet
+    assert {r.doc_id: bytes(r.kept) for r in repeated_text.remove_repeats(docs).collect()} == whole
+
+
 def test_buckets_follow_the_text():
     assert [repeated_text.buckets_for(n, 12) for n in (0, 100 << 20, 16 << 30)] == [12, 12, 1024]
 
